@@ -448,3 +448,40 @@ u AS (SELECT entry_id, {_host('chosen_url')} AS host, md5('42|' || coalesce(key,
 r AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY h, entry_id) AS round FROM u)
 SELECT entry_id, host, round, row_number() OVER (ORDER BY round, h, entry_id) AS position FROM r"""
 )
+
+WRITE_CONTACTS_PARQUET_SQL = CONTACT_EXTRACTION_BATCH_SQL
+
+CONTACT_EXTRACTION_JOB_SQL = CONTACT_EXTRACTION_BATCH_SQL
+
+KEY_SHEET_VALIDATION_JOB_SQL = KEY_SHEET_VALIDATION_SQL
+
+ELAPSED_TEXT_SQL = _ITEMS + """
+SELECT entry_id,
+  CASE WHEN download_s IS NULL THEN 'Não baixou' ELSE printf('%.2fs', round(CAST(CAST(download_s AS VARCHAR) AS DECIMAL(38, 12)), 2)) END AS download_text,
+  CASE WHEN processing_s IS NULL THEN 'Não processou' ELSE printf('%.2fs', round(CAST(CAST(processing_s AS VARCHAR) AS DECIMAL(38, 12)), 2)) END AS processing_text,
+  CASE WHEN total_s IS NULL THEN 'Não processou' ELSE printf('%.2fs', round(CAST(CAST(total_s AS VARCHAR) AS DECIMAL(38, 12)), 2)) END AS total_text
+FROM io"""
+
+_STREAM_ITEMS = (
+    "WITH" + _LINES + "," + _FIRST_SUCCESS + "," + _CLASSIFY
+    + f""",
+si AS (
+  SELECT l.entry_id, l.key, fs.deciding_fetch_id AS fetch_id, CASE WHEN fs.used_retry THEN 'pdf fallback' ELSE 'pdf normal' END AS origin
+  FROM lines l JOIN fs ON l.key = fs.doi AND l.chosen_url = fs.url JOIN cr d ON d.fetch_id = fs.deciding_fetch_id
+  WHERE l.resolved AND l.parsed AND l.pub IS NOT NULL AND NOT contains(l.pub, 'Elsevier') AND d.word = 'pdf'),
+sp AS (SELECT DISTINCT * FROM pdf_pages WHERE error IS NULL),
+sm AS (
+  SELECT fetch_id, page_no, extracted_at, unnest(m) AS email, generate_subscripts(m, 1) AS match_no
+  FROM (SELECT fetch_id, page_no, extracted_at, regexp_extract_all(coalesce(text, ''), '{_EMAIL}') AS m FROM sp))
+"""
+)
+
+CONTACT_EXTRACTION_STREAM_SQL = _STREAM_ITEMS + """
+SELECT si.entry_id, si.key, sm.email, si.origin, sm.fetch_id, sm.page_no, sm.match_no FROM sm JOIN si ON si.fetch_id = sm.fetch_id"""
+
+STREAM_DEDUP_CONTACTS_SQL = _STREAM_ITEMS + """
+SELECT si.key, lower(sm.email) AS address, min(sm.extracted_at) AS first_seen
+FROM sm JOIN si ON si.fetch_id = sm.fetch_id GROUP BY 1, 2"""
+
+WINDOWED_FETCH_COUNTS_SQL = "WITH" + _CLASSIFY + """
+SELECT time_bucket(INTERVAL 1 HOUR, started_at) AS window_start, word, count(*) AS attempts FROM cr GROUP BY 1, 2"""

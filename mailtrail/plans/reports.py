@@ -296,3 +296,68 @@ def approx_distinct_addresses(spark, data_dir):
 
 def approx_domain_heavy_hitters(spark, data_dir, share: float = 0.01):
     return C.domain_heavy_hitters(batch_contacts(_t(spark, data_dir)), share)
+
+
+# --- jobs ------------------------------------------------------------------------------------
+
+def host_interleave(spark, data_dir, seed: int = 42):
+    from mailtrail.plans.jobs import host_interleave as run
+
+    return run(_t(spark, data_dir), seed)
+
+
+def sequential_capped_run(spark, data_dir, n: int = 20, environment: str = "residential"):
+    """Runs the sequential job (one sheet written below the checkpoint folder) and returns its rows in order."""
+    from mailtrail.plans.jobs import materialize, sequential_capped_run as run
+
+    rows = run(_t(spark, data_dir), n, environment)
+    return materialize(rows.coalesce(1), "sequential-run")
+
+
+def shuffled_capped_run(spark, data_dir, n: int = 50, seed: int = 42):
+    from mailtrail.plans.jobs import run_shuffled_capped
+    from mailtrail.session import scratch_path
+
+    return run_shuffled_capped(
+        spark, _t(spark, data_dir), scratch_path(spark, "shuffled-sheet"), scratch_path(spark, "shuffled-outcomes"), n, seed
+    )
+
+
+def resolved_cap_run(spark, data_dir, n: int = 50):
+    from mailtrail.plans.jobs import resolved_cap_run as run
+
+    return run(_t(spark, data_dir), n)
+
+
+def key_sheet_validation_job(spark, data_dir):
+    from mailtrail.plans.jobs import validate_key_sheet
+    from mailtrail.session import scratch_path
+
+    return validate_key_sheet(_t(spark, data_dir).doi_list, scratch_path(spark, "key-checks"), scratch_path(spark, "key-quarantine"))
+
+
+def metadata_snapshot_ingest(spark, data_dir):
+    from mailtrail.plans.jobs import ingest_metadata_snapshot
+    from mailtrail.session import scratch_path
+
+    return ingest_metadata_snapshot(
+        _t(spark, data_dir).oa_metadata, scratch_path(spark, "metadata-snapshot"), scratch_path(spark, "metadata-quarantine")
+    )
+
+
+def write_contacts_parquet(spark, data_dir):
+    from mailtrail.plans.jobs import write_contacts
+    from mailtrail.session import scratch_path
+
+    return write_contacts(batch_contacts(_t(spark, data_dir)), scratch_path(spark, "contacts"))
+
+
+def contact_extraction_job(spark, data_dir):
+    """The batch job end to end: writes contacts, outcomes and masked contacts; returns the contacts read back."""
+    from mailtrail.plans.jobs import run_batch
+    from mailtrail.session import scratch_path
+
+    r = run_batch(
+        spark, _t(spark, data_dir), scratch_path(spark, "contacts"), scratch_path(spark, "outcomes"), scratch_path(spark, "masked")
+    )
+    return r.contacts

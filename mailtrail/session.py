@@ -19,6 +19,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh private folder serves.
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="mailtrail-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder (HDFS, S3, ...) that all executors can reach"
