@@ -19,9 +19,9 @@ def duration_text(seconds: Column, fallback: str) -> Column:
 def clock_text(seconds: Column) -> Column:
     """Whole seconds (fraction dropped) modulo one day, as HH:MM:SS."""
     whole = F.pmod(F.floor(seconds).cast("long"), F.lit(86400))
-    return F.format_string(
+    return F.when(seconds.isNotNull(), F.format_string(
         "%02d:%02d:%02d", (whole / 3600).cast("int"), ((whole % 3600) / 60).cast("int"), (whole % 60).cast("int")
-    )
+    ))
 
 
 def utc_date(ts: Column) -> Column:

@@ -485,3 +485,5 @@ FROM sm JOIN si ON si.fetch_id = sm.fetch_id GROUP BY 1, 2"""
 
 WINDOWED_FETCH_COUNTS_SQL = "WITH" + _CLASSIFY + """
 SELECT time_bucket(INTERVAL 1 HOUR, started_at) AS window_start, word, count(*) AS attempts FROM cr GROUP BY 1, 2"""
+
+INCREMENTAL_CONTACTS_MERGE_SQL = CONTACT_EXTRACTION_BATCH_SQL

@@ -361,3 +361,21 @@ def contact_extraction_job(spark, data_dir):
         spark, _t(spark, data_dir), scratch_path(spark, "contacts"), scratch_path(spark, "outcomes"), scratch_path(spark, "masked")
     )
     return r.contacts
+
+
+def incremental_contacts_merge(spark, data_dir):
+    from mailtrail.plans.incremental import incremental_contacts_merge as run
+
+    return run(spark, data_dir)
+
+
+def coauthor_components(spark, data_dir):
+    from mailtrail.operators.graph import coauthor_components as run
+
+    return run(batch_contacts(_t(spark, data_dir)))
+
+
+def fetch_success_model(spark, data_dir):
+    from mailtrail.operators.fetch_model import fetch_success_model as run
+
+    return run(_t(spark, data_dir).fetch_log)
