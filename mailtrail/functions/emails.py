@@ -26,8 +26,14 @@ SAFE_EMAIL_PATTERN = r"(?:(?<![a-zA-Z0-9._%+-])|\G)[a-zA-Z0-9._%+-]++@[a-zA-Z0-9
 
 
 def find_emails(text: Column) -> Column:
-    """Array of every match in ``text``, in order, duplicates kept; empty for null or empty text."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SAFE_EMAIL_PATTERN), 0)
+    """Array of every match in ``text``, in order, duplicates kept; empty for null or empty text.
+
+    Every match holds an '@', and most pages hold none: a plain byte search for '@' decides
+    first, so the pattern runs only on the few pages that can match.
+    """
+    t = F.coalesce(text, F.lit(""))
+    found = F.regexp_extract_all(t, F.lit(SAFE_EMAIL_PATTERN), 0)
+    return F.when(F.contains(t, F.lit("@")), found).otherwise(F.array().cast("array<string>"))
 
 
 def email_domain(email: Column) -> Column:
