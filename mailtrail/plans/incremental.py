@@ -14,7 +14,7 @@ the batch cuts, so a batch only touches the partitions of its own lines:
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,7 +102,7 @@ def batch_bounds(cuts: list[datetime]) -> list[tuple[datetime | None, datetime |
 def sheet_thirds(doi_list: DataFrame) -> list[datetime]:
     """Two added_at instants splitting the sheet into three batches of about equal size."""
     q = doi_list.agg(F.percentile_approx(F.unix_micros(F.col("added_at")), [1 / 3, 2 / 3], 1000).alias("q")).first()
-    return [datetime.utcfromtimestamp(v / 1e6) for v in (q["q"] or [])]
+    return [datetime.fromtimestamp(v / 1e6, timezone.utc) for v in (q["q"] or [])]
 
 
 def incremental_contacts_merge(spark: SparkSession, data_dir: str, cuts: list[datetime] | None = None) -> DataFrame:
