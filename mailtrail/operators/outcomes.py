@@ -183,3 +183,43 @@ def contacts_per_publisher(items_with_counts: DataFrame) -> DataFrame:
         F.count_if(F.col("n_emails") > 0).alias("with_contacts"),
         F.sum("n_emails").cast("long").alias("contact_rows"),
     )
+
+
+# Status words of the runs' per-item log line, by outcome status.
+LOG_WORDS = {
+    "pdf_ok": "pdf normal",
+    "pdf_retry_ok": "pdf fallback",
+    "not_found": "página vazia",
+    "not_pdf": "não é pdf",
+    "bad_status": "inválido",
+    "retry_failed": "fallback falhou",
+    "processing_failed": "processamento falhou",
+}
+
+
+def outcome_log(items_with_counts: DataFrame, ordinals: DataFrame) -> DataFrame:
+    """entry_id, ordinal, line: the runs' log line for every line that reached the fetch stage.
+
+    A line reaches the fetch stage when it resolved, parsed, passed the publisher rule and has a
+    chosen URL; the others never had a log line. The text is
+    ``[DOI <ordinal>] | Status: <word> | Emails encontrados: <n> | Host: <host or None> |
+    Download: <s> | Processamento: <s> | Total: <s> | DOI: <key>`` with the durations as in
+    elapsed_text. ``ordinals`` holds entry_id, ordinal (the global line number).
+    """
+    reached = items_with_counts.where(
+        F.col("publisher").isNotNull()
+        & F.col("chosen_url").isNotNull()
+        & ~F.col("status").isin("key_not_found", "publisher_excluded", "no_url")
+    )
+    word = F.coalesce(*[F.when(F.col("status") == k, F.lit(v)) for k, v in LOG_WORDS.items()], F.col("status"))
+    j = reached.join(ordinals.select("entry_id", "ordinal"), "entry_id", "inner")
+    line = F.concat(
+        F.lit("[DOI "), F.col("ordinal").cast("string"), F.lit("] | Status: "), word,
+        F.lit(" | Emails encontrados: "), F.col("n_emails").cast("string"),
+        F.lit(" | Host: "), F.coalesce(F.col("host"), F.lit("None")),
+        F.lit(" | Download: "), duration_text(F.col("download_s"), NOT_DOWNLOADED),
+        F.lit(" | Processamento: "), duration_text(F.col("processing_s"), NOT_PROCESSED),
+        F.lit(" | Total: "), duration_text(F.col("total_s"), NOT_PROCESSED),
+        F.lit(" | DOI: "), F.col("key"),
+    )
+    return j.select("entry_id", "ordinal", line.alias("line"))

@@ -228,6 +228,11 @@ def elapsed_text(spark, data_dir):
     return O.elapsed_text(O.decide_items(t.doi_list, t.oa_metadata, t.fetch_log, t.pdf_pages))
 
 
+def outcome_log(spark, data_dir):
+    t = _t(spark, data_dir)
+    return O.outcome_log(outcomes_with_counts(t), S.ordinal_keys(t.doi_list))
+
+
 def outcome_rollup(spark, data_dir):
     return O.outcome_rollup(item_outcomes(spark, data_dir))
 
@@ -378,4 +383,12 @@ def coauthor_components(spark, data_dir):
 def fetch_success_model(spark, data_dir):
     from mailtrail.operators.fetch_model import fetch_success_model as run
 
-    return run(_t(spark, data_dir).fetch_log)
+    t = _t(spark, data_dir)
+    return run(t.fetch_log, t.oa_metadata)
+
+
+def fetch_model_evaluation(spark, data_dir):
+    from mailtrail.operators.fetch_model import evaluate, first_attempts
+
+    t = _t(spark, data_dir)
+    return evaluate(first_attempts(t.fetch_log, t.oa_metadata))
