@@ -126,6 +126,22 @@ def sequential_capped_run(
     )
 
 
+def run_sequential_capped(
+    t: Tables, path: str, n: int = 20, environment: str = "residential", needle: str = ME.DEFAULT_NEEDLE
+) -> DataFrame:
+    """Write the sequential run's rows as one table, replacing the target, and return them in row order.
+
+    The table has no index column: its part files follow the row order (the rows are range
+    partitioned by the sort), so no single task has to hold a line with very many rows. The
+    returned frame restores the order from the item label, which carries the line's ordinal.
+    """
+    rows = sequential_capped_run(t, n, environment, needle)
+    rows.write.mode("overwrite").parquet(path)
+    back = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    ordinal = F.regexp_extract(F.col("item"), r"^([0-9]+)", 1).cast("long")
+    return back.orderBy(ordinal, F.col("page_no").asc_nulls_first(), "match_no")
+
+
 def shuffled_capped_run(t: Tables, n: int = 50, seed: int = 42, needle: str = ME.DEFAULT_NEEDLE):
     """The latest run: seeded order, first n lines, document branch only; (contacts, outcomes)."""
     lines = S.first_n_shuffled(t.doi_list, n, seed)

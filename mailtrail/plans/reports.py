@@ -312,11 +312,11 @@ def host_interleave(spark, data_dir, seed: int = 42):
 
 
 def sequential_capped_run(spark, data_dir, n: int = 20, environment: str = "residential"):
-    """Runs the sequential job (one sheet written below the checkpoint folder) and returns its rows in order."""
-    from mailtrail.plans.jobs import materialize, sequential_capped_run as run
+    """Runs the sequential job (one table written below the checkpoint folder) and returns its rows in order."""
+    from mailtrail.plans.jobs import run_sequential_capped
+    from mailtrail.session import scratch_path
 
-    rows = run(_t(spark, data_dir), n, environment)
-    return materialize(rows.coalesce(1), "sequential-run")
+    return run_sequential_capped(_t(spark, data_dir), scratch_path(spark, "sequential-run"), n, environment)
 
 
 def shuffled_capped_run(spark, data_dir, n: int = 50, seed: int = 42):
