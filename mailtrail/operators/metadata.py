@@ -12,16 +12,26 @@ DEFAULT_NEEDLE = "Elsevier"
 ENVIRONMENTS = ("institutional", "residential")
 
 
+def latest_lookups(oa_metadata: DataFrame) -> DataFrame:
+    """doi, lookup_id, looked_up_at, http_status of the lookup with the greatest (looked_up_at, lookup_id).
+
+    Narrow: the body stays out of the shuffle. A grouped max over a struct ordered by
+    (looked_up_at, lookup_id), combined on the map side, so a key looked up many times costs one
+    row per task in the shuffle.
+    """
+    latest = oa_metadata.groupBy("doi").agg(F.max(F.struct("looked_up_at", "lookup_id", "http_status")).alias("_m"))
+    return latest.select("doi", "_m.lookup_id", "_m.looked_up_at", "_m.http_status")
+
+
 def latest_metadata(oa_metadata: DataFrame) -> DataFrame:
-    """One row per doi: the lookup with the greatest (looked_up_at, lookup_id).
+    """One row per doi: the lookup with the greatest (looked_up_at, lookup_id), all its columns.
 
-    A grouped max over a struct ordered by (looked_up_at, lookup_id): partial aggregation on the
-    map side, so a key looked up many times costs one row per partition in the shuffle.
+    The choice is made on narrow columns; the chosen rows' bodies are joined back by lookup id.
     """
-    latest = oa_metadata.groupBy("doi").agg(
-        F.max(F.struct("looked_up_at", "lookup_id", "http_status", "body")).alias("_m")
+    bodies = oa_metadata.select("lookup_id", "body")
+    return latest_lookups(oa_metadata).join(bodies, "lookup_id", "inner").select(
+        "doi", "lookup_id", "looked_up_at", "http_status", "body"
     )
-    return latest.select("doi", "_m.lookup_id", "_m.looked_up_at", "_m.http_status", "_m.body")
 
 
 def parse_fields(df: DataFrame, body: str = "body") -> DataFrame:
@@ -51,26 +61,51 @@ def parse_fields(df: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
+FIELD_COLUMNS = ["parsed", "publisher_state", "publisher", "location_state", "pdf_url", "landing_url", "chosen_url"]
+
+
+def latest_found_fields(oa_metadata: DataFrame) -> DataFrame:
+    """doi, lookup_id, looked_up_at and the parsed fields of every key whose latest lookup is found.
+
+    Same rows as parsing ``latest_metadata`` where http_status = 200, but the JSON body is parsed
+    on the map side, before the shuffle, and only the narrow fields travel through the grouped
+    max: the body text never enters an exchange. Bodies of 404 answers are not parsed at all.
+    """
+    found = F.col("http_status") == 200
+    narrow = parse_fields(
+        oa_metadata.select("doi", "lookup_id", "looked_up_at", "http_status", F.when(found, F.col("body")).alias("body"))
+    )
+    latest = narrow.groupBy("doi").agg(
+        F.max(F.struct("looked_up_at", "lookup_id", "http_status", *FIELD_COLUMNS)).alias("_m")
+    )
+    return latest.where(F.col("_m.http_status") == 200).select(
+        "doi", "_m.lookup_id", "_m.looked_up_at", *[F.col(f"_m.{c}").alias(c) for c in FIELD_COLUMNS]
+    )
+
+
 def metadata_fields(oa_metadata: DataFrame) -> DataFrame:
     """Parsed fields of the latest found lookup of every doi."""
-    found = latest_metadata(oa_metadata).where(F.col("http_status") == 200)
-    return parse_fields(found).select(
-        "doi", "parsed", "publisher_state", "publisher", "location_state", "pdf_url", "landing_url", "chosen_url"
-    )
+    return latest_found_fields(oa_metadata).select("doi", *FIELD_COLUMNS)
+
+
+def resolved_lines(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
+    """entry_id, key, lookup_id for every line whose key has a latest lookup with status 200."""
+    found = latest_lookups(oa_metadata).where(F.col("http_status") == 200).select(F.col("doi").alias("key"), "lookup_id")
+    keys = sheet_keys(doi_list).where(F.col("key").isNotNull())
+    return keys.join(found, "key", "inner").select("entry_id", "key", "lookup_id")
 
 
 def resolve_keys(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
-    """entry_id, key, lookup_id, body for every line whose key has a latest lookup with status 200."""
-    found = latest_metadata(oa_metadata).where(F.col("http_status") == 200).select(
-        F.col("doi").alias("key"), "lookup_id", "body"
+    """entry_id, key, lookup_id, body: resolved lines with the body of their latest lookup."""
+    bodies = oa_metadata.select("lookup_id", "body")
+    return resolved_lines(doi_list, oa_metadata).join(bodies, "lookup_id", "inner").select(
+        "entry_id", "key", "lookup_id", "body"
     )
-    keys = sheet_keys(doi_list).where(F.col("key").isNotNull())
-    return keys.join(found, "key", "inner").select("entry_id", "key", "lookup_id", "body")
 
 
 def missed_keys(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
     """entry_id, key, reason ('no_key', 'never_looked_up', 'not_found') for lines that do not resolve."""
-    latest = latest_metadata(oa_metadata).select(F.col("doi").alias("key"), "http_status")
+    latest = latest_lookups(oa_metadata).select(F.col("doi").alias("key"), "http_status")
     joined = sheet_keys(doi_list).join(latest, "key", "left")
     reason = (
         F.when(F.col("key").isNull(), "no_key")
@@ -86,18 +121,7 @@ def line_metadata(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
     Columns: entry_id, key, resolved, lookup_id, parsed, publisher_state, publisher, location_state,
     pdf_url, landing_url, chosen_url. Unresolved lines carry nulls.
     """
-    latest = latest_metadata(oa_metadata).where(F.col("http_status") == 200)
-    fields = parse_fields(latest).select(
-        F.col("doi").alias("key"),
-        "lookup_id",
-        "parsed",
-        "publisher_state",
-        "publisher",
-        "location_state",
-        "pdf_url",
-        "landing_url",
-        "chosen_url",
-    )
+    fields = latest_found_fields(oa_metadata).select(F.col("doi").alias("key"), "lookup_id", *FIELD_COLUMNS)
     joined = sheet_keys(doi_list).join(fields, "key", "left")
     return joined.withColumn("resolved", F.col("lookup_id").isNotNull())
 
@@ -167,7 +191,7 @@ def error_isolation(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
 
 def attempted_count(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
     """One row: all_lines (every sheet line) and resolved_lines (lines of resolve_keys)."""
-    resolved = resolve_keys(doi_list, oa_metadata).agg(F.count(F.lit(1)))
+    resolved = resolved_lines(doi_list, oa_metadata).agg(F.count(F.lit(1)))
     total = doi_list.agg(F.count(F.lit(1)).alias("all_lines"))
     # Both counts are partial/final aggregates; the second enters as a scalar subquery.
     return total.select("all_lines", resolved.scalar().alias("resolved_lines"))
@@ -175,7 +199,7 @@ def attempted_count(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
 
 def first_n_resolved(doi_list: DataFrame, oa_metadata: DataFrame, n: int = 50) -> DataFrame:
     """The n resolving lines with the smallest entry_id, numbered 1..n among resolving lines only."""
-    top = resolve_keys(doi_list, oa_metadata).select("entry_id", "key").orderBy("entry_id").limit(n)
+    top = resolved_lines(doi_list, oa_metadata).select("entry_id", "key").orderBy("entry_id").limit(n)
     return top.select("entry_id", F.row_number().over(Window.orderBy("entry_id")).cast("long").alias("ordinal"), "key")
 
 
@@ -227,9 +251,11 @@ def metadata_snapshot(oa_metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
     snapshot: doi, looked_up_at, publisher ('' when missing, null when JSON null), pdf_url,
     landing_url, chosen_url. quarantine: lookup_id, doi, body.
     """
-    found = parse_fields(latest_metadata(oa_metadata).where(F.col("http_status") == 200))
+    found = latest_found_fields(oa_metadata)
     snapshot = found.where(F.col("parsed")).select(
         "doi", "looked_up_at", publisher_text().alias("publisher"), "pdf_url", "landing_url", "chosen_url"
     )
-    quarantine = found.where(~F.col("parsed")).select("lookup_id", "doi", "body")
+    # Only the few unparsable bodies are fetched back, by lookup id.
+    bad = found.where(~F.col("parsed")).select("lookup_id")
+    quarantine = oa_metadata.join(bad, "lookup_id", "left_semi").select("lookup_id", "doi", "body")
     return snapshot, quarantine

@@ -17,7 +17,10 @@ from mailtrail.functions.emails import find_emails
 def page_facts(pdf_pages: DataFrame) -> DataFrame:
     """One row per distinct (fetch_id, page_no): failed, blank, emails (array), n_chars.
 
-    The hot proceedings volume has many pages, but they spread over (fetch_id, page_no) hashes.
+    Pages delivered twice are identical rows, so their facts are identical too and a plain
+    ``distinct`` over the narrow facts removes the copies: a hash aggregate with map-side
+    combining, keyed by every column, so the many pages of the hot proceedings volume spread
+    over all tasks.
     """
     text = F.col("text")
     facts = pdf_pages.select(
@@ -28,7 +31,7 @@ def page_facts(pdf_pages: DataFrame) -> DataFrame:
         find_emails(text).alias("emails"),
         F.length(F.coalesce(text, F.lit(""))).cast("long").alias("n_chars"),
     )
-    return facts.dropDuplicates(["fetch_id", "page_no"])
+    return facts.distinct()
 
 
 def document_stats(facts: DataFrame) -> DataFrame:
