@@ -87,7 +87,9 @@ def landing_page_contacts(
     chosen = routed.join(latest_captures(landing_pages, environment), routed["key"] == F.col("doi"), "inner").select(
         "entry_id", "key", "capture_id"
     )
-    wanted = landing_pages.join(chosen.select("capture_id").distinct(), "capture_id", "left_semi")
+    # Markup is the wide column: only the environment's captures, two columns, enter the semi-join.
+    markup = landing_pages.where(F.col("environment") == environment).select("capture_id", "html")
+    wanted = markup.join(chosen.select("capture_id").distinct(), "capture_id", "left_semi")
     contacts = selector_text(wanted)
     return chosen.join(contacts, "capture_id", "inner").select(
         "entry_id",
