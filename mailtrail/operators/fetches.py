@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mailtrail.functions.times import seconds_between
 from mailtrail.functions.urls import effective_port, url_host, url_port, url_scheme
-from mailtrail.operators.ranking import running_total, rank_within
+from mailtrail.operators.ranking import rank_within
 
 CERTIFICATE_FAILURE = "certificate_verify_failed"
 
@@ -210,26 +210,38 @@ def host_fetch_sessions(fetch_log: DataFrame, gap_seconds: float = 600.0) -> Dat
     """Bursts of fetch attempts per requested host, split by pauses longer than the gap.
 
     Scales with a hot host: the attempts are ranked within host by a range-partitioned sort (no
-    task holds a whole host), each attempt is paired with its predecessor by an equi-join on
-    (host, rank), and session numbers are a running count of session starts, again range
-    partitioned. Sessions are then plain grouped aggregates.
+    task holds a whole host). Each attempt is paired with its neighbours by equi-joins on
+    (host, rank +- 1), which marks session starts (long pause before) and ends (long pause
+    after). Starts and ends alternate, so the k-th start and the k-th end of a host bound its
+    k-th session: both are ranked among their own kind and joined on (host, k). The attempts of
+    a session are the rank difference plus one (rows are distinct fetches).
     """
     rows = distinct_fetches(fetch_log.select("fetch_id", "url", "started_at")).select(
         "fetch_id", url_host(F.col("url")).alias("host"), "started_at"
     )
     ranked = rank_within(rows, ["host"], ["started_at", "fetch_id"], "_r")
-    prev = ranked.select(
-        F.col("host").alias("_ph"), (F.col("_r") + 1).alias("_pr"), F.col("started_at").alias("_prev_start")
-    )
-    paired = ranked.join(prev, ranked["host"].eqNullSafe(prev["_ph"]) & (ranked["_r"] == prev["_pr"]), "left")
-    gap_micros = int(round(gap_seconds * 1_000_000))
-    starts = F.col("_prev_start").isNull() | (
-        (F.unix_micros(F.col("started_at")) - F.unix_micros(F.col("_prev_start"))) > F.lit(gap_micros)
-    )
-    flagged = paired.select("fetch_id", "host", "started_at", "_r", starts.cast("long").alias("_new"))
-    numbered = running_total(flagged, ["host"], ["_r"], "_session", weight=F.col("_new"))
-    return numbered.groupBy("host", "_session").agg(
-        F.min("started_at").alias("session_start"),
-        F.max("started_at").alias("session_end"),
-        F.count_distinct("fetch_id").alias("attempts"),
-    ).drop("_session")
+    prev = ranked.select(F.col("host").alias("_ph"), (F.col("_r") + 1).alias("_pr"), F.col("started_at").alias("_prev"))
+    nxt = ranked.select(F.col("host").alias("_nh"), (F.col("_r") - 1).alias("_nr"), F.col("started_at").alias("_next"))
+    j = ranked.join(prev, ranked["host"].eqNullSafe(prev["_ph"]) & (ranked["_r"] == prev["_pr"]), "left")
+    j = j.join(nxt, j["host"].eqNullSafe(nxt["_nh"]) & (j["_r"] == nxt["_nr"]), "left")
+    gap = F.lit(int(round(gap_seconds * 1_000_000)))
+    t = F.unix_micros(F.col("started_at"))
+    is_start = F.col("_prev").isNull() | ((t - F.unix_micros(F.col("_prev"))) > gap)
+    is_end = F.col("_next").isNull() | ((F.unix_micros(F.col("_next")) - t) > gap)
+    flagged = j.select("host", "started_at", "_r", is_start.alias("_s"), is_end.alias("_e"))
+    starts = rank_within(
+        flagged.where("_s").select("host", F.col("_r").alias("_sr"), F.col("started_at").alias("session_start")),
+        ["host"],
+        ["_sr"],
+        "_k",
+    )
+    ends = rank_within(
+        flagged.where("_e").select(F.col("host").alias("_eh"), F.col("_r").alias("_er"), F.col("started_at").alias("session_end")),
+        ["_eh"],
+        ["_er"],
+        "_ek",
+    )
+    sessions = starts.join(ends, starts["host"].eqNullSafe(ends["_eh"]) & (starts["_k"] == ends["_ek"]), "inner")
+    return sessions.select(
+        "host", "session_start", "session_end", (F.col("_er") - F.col("_sr") + F.lit(1)).cast("long").alias("attempts")
+    )

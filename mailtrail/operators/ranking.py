@@ -1,40 +1,38 @@
-"""Running totals and ranks in a total order, without funnelling rows into one task.
+"""Ranks in a total order, without funnelling rows into one task.
 
 ``row_number()`` over a window with no partition (or partitioned by a hot key) moves every row of
 the window into a single task. Here the rows are range-partitioned on (group, order) instead, so
 the sort is spread over all tasks and even a group holding a third of all rows is split across
 many partitions:
 
-1. ``repartitionByRange`` + ``sortWithinPartitions`` on group and order columns;
-2. one ``mapInPandas`` pass per partition computes the running total of the weight inside each
-   group, restarting where the group changes (per-partition sequential logic, Arrow batches);
-3. the result is checkpointed to the reliable checkpoint folder, so the partition numbers seen by
-   the next two steps come from one evaluation;
-4. per (partition, group) totals form a small table (at most groups + partitions rows); a window
-   over it, partitioned by group, gives each partition the total of the same group in earlier
-   partitions;
-5. a join on (partition, group) adds that offset back.
-
-The order columns must make the order total within a group (end with a unique id).
+1. ``repartitionByRange`` + ``sortWithinPartitions`` on the group and order columns;
+2. in the same pass every row gets its partition number and its position inside the partition
+   (``monotonically_increasing_id`` counts the rows of a partition in the order the sort produced
+   them). The result is checkpointed to the reliable checkpoint folder, so the two following
+   steps see one evaluation of the sampled range boundaries;
+3. per (partition, group): the first position and the row count. A range partition holds a
+   contiguous run of groups, so this table has at most groups + partitions - 1 rows. A window
+   over it, partitioned by group and ordered by partition, gives each piece the number of rows
+   of the same group in earlier partitions;
+4. a join on (partition, group) turns each position into the rank.
+
+Everything runs in the JVM under generated code; no row goes through Python. The order columns
+must make the order total within a group (end with a unique id).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from mailtrail.session import checkpoint_root, ship_package_to_workers
 
-ship_package_to_workers()
+from mailtrail.session import checkpoint_root
 
-_PART = "_rt_part"
-_LOCAL = "_rt_local"
-_W = "_rt_w"
+_PART = "_rk_part"
+_POS = "_rk_pos"
+# monotonically_increasing_id() puts the partition index in the bits above bit 33.
+_PARTITION_SHIFT = 1 << 33
 
 
 def _partitions(df: DataFrame, requested: int | None) -> int:
@@ -43,95 +41,45 @@ def _partitions(df: DataFrame, requested: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _local_scan(group_cols: Sequence[str]):
-    """Per-partition running sum of the weight within consecutive equal groups."""
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        last_key: tuple | None = None
-        carry = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            w = pdf[_W].astype("int64")
-            if group_cols:
-                changed = pd.Series(False, index=pdf.index)
-                for c in group_cols:
-                    s = pdf[c]
-                    prev = s.shift(1)
-                    same = (s == prev) | (s.isna() & prev.isna())
-                    changed |= ~same
-                first_key = tuple(None if pd.isna(v) else v for v in pdf.iloc[0][list(group_cols)])
-                continues = last_key is not None and first_key == last_key
-                changed.iloc[0] = not continues
-                seg = changed.cumsum()
-                local = w.groupby(seg).cumsum()
-                if continues:
-                    local = local + (seg == seg.iloc[0]) * carry
-                last_key = tuple(None if pd.isna(v) else v for v in pdf.iloc[-1][list(group_cols)])
-            else:
-                local = w.cumsum() + carry
-            carry = int(local.iloc[-1])
-            out = pdf.copy()
-            out[_PART] = part
-            out[_LOCAL] = local.astype("int64")
-            yield out
-
-    return scan
-
-
-def running_total(
+def rank_within(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[str | Column],
     out: str,
-    weight: Column | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``out`` = running sum of ``weight`` (default 1, i.e. a 1-based rank) within each group.
+    """Add ``out``: the 1-based gapless rank inside each group in a total order.
 
-    Pass narrow frames (keys and the columns needed afterwards); join wide columns back by id.
-    Null group values form their own group.
+    Hot groups are split across tasks. Null group values form their own group. Pass narrow
+    frames (keys and the columns needed afterwards) and join wide columns back by id.
     """
     checkpoint_root(df.sparkSession)
     group_cols = list(group_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     keys = [F.col(c) for c in group_cols] + order
-    base = df.withColumn(_W, (weight if weight is not None else F.lit(1)).cast("long"))
     n = _partitions(df, num_partitions)
-    ranged = base.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    schema = T.StructType(
-        list(base.schema.fields) + [T.StructField(_PART, T.IntegerType()), T.StructField(_LOCAL, T.LongType())]
+    seq = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn(_PART, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id() - F.col(_PART).cast("long") * F.lit(_PARTITION_SHIFT))
+        .checkpoint(eager=True)
     )
-    seq = ranged.mapInPandas(_local_scan(group_cols), schema).checkpoint(eager=True)
-
-    totals = seq.groupBy(_PART, *group_cols).agg(F.sum(_W).alias("_rt_total"))
+    pieces = seq.groupBy(_PART, *group_cols).agg(F.min(_POS).alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n"))
     before = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        F.col(_PART).alias("_rt_opart"),
-        *[F.col(c).alias(f"_rt_g{i}") for i, c in enumerate(group_cols)],
-        F.coalesce(F.sum("_rt_total").over(before), F.lit(0)).alias("_rt_offset"),
+    offsets = pieces.select(
+        F.col(_PART).alias("_rk_opart"),
+        *[F.col(c).alias(f"_rk_g{i}") for i, c in enumerate(group_cols)],
+        (F.coalesce(F.sum("_rk_n").over(before), F.lit(0)) - F.col("_rk_first")).alias("_rk_shift"),
     )
-    cond = [seq[_PART] == offsets["_rt_opart"]] + [
-        seq[c].eqNullSafe(offsets[f"_rt_g{i}"]) for i, c in enumerate(group_cols)
+    cond = [seq[_PART] == offsets["_rk_opart"]] + [
+        seq[c].eqNullSafe(offsets[f"_rk_g{i}"]) for i, c in enumerate(group_cols)
     ]
     joined = seq.join(offsets, cond, "inner")
-    result = joined.withColumn(out, (F.col("_rt_offset") + F.col(_LOCAL)).cast("long"))
-    drop = [_PART, _LOCAL, _W, "_rt_opart", "_rt_offset"] + [f"_rt_g{i}" for i in range(len(group_cols))]
-    return result.drop(*drop)
+    ranked = joined.withColumn(out, (F.col(_POS) + F.col("_rk_shift") + F.lit(1)).cast("long"))
+    return ranked.drop(_PART, _POS, "_rk_opart", "_rk_shift", *[f"_rk_g{i}" for i in range(len(group_cols))])
 
 
 def global_rank(df: DataFrame, order_cols: Sequence[str | Column], out: str, num_partitions: int | None = None) -> DataFrame:
     """1-based gapless rank over the whole frame in a total order."""
-    return running_total(df, [], order_cols, out, num_partitions=num_partitions)
-
-
-def rank_within(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_cols: Sequence[str | Column],
-    out: str,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """1-based gapless rank inside each group in a total order; hot groups are split across tasks."""
-    return running_total(df, group_cols, order_cols, out, num_partitions=num_partitions)
+    return rank_within(df, [], order_cols, out, num_partitions=num_partitions)
