@@ -24,6 +24,8 @@ from mailtrail.operators import contacts as C
 from mailtrail.operators import outcomes as O
 from mailtrail.operators import pages as P
 from mailtrail.operators.metadata import DEFAULT_NEEDLE
+from mailtrail.operators.sheet import sheet_keys
+from mailtrail.plans.jobs import materialize
 from mailtrail.session import scratch_path
 from mailtrail.sources import Tables
 
@@ -34,16 +36,25 @@ def process_lines(t: Tables, lines: DataFrame, needle: str = DEFAULT_NEEDLE) ->
     """(contacts, outcomes) of the sheet lines in ``lines``, both with the line's added_day.
 
     Only the pages of the batch's deciding fetches are read for matching: the page table is
-    semi-joined on those fetch ids before the pattern runs.
+    semi-joined on those fetch ids before the pattern runs. The batch's item decisions and page
+    facts (narrow: ids, flags, match arrays) are written once below the checkpoint folder, so
+    both outputs and both merges read them instead of deciding and matching again.
     """
     sheet = t.doi_list.join(lines.select("entry_id"), "entry_id", "left_semi")
-    items = O.decide_items(sheet, t.oa_metadata, t.fetch_log, t.pdf_pages, needle)
+    days = sheet.select("entry_id", utc_date(F.col("added_at")).alias(PARTITION))
+    # Lookups and fetches of the batch's keys only: a batch parses and decides its own share of
+    # the metadata, not the whole history. The semi-join shuffles on doi, which the grouping by
+    # doi that follows reuses.
+    keys = sheet_keys(sheet).where(F.col("key").isNotNull()).select(F.col("key").alias("doi")).distinct()
+    meta = t.oa_metadata.join(keys, "doi", "left_semi")
+    fetches = t.fetch_log.join(keys, "doi", "left_semi")
+    decided = O.decide_items(sheet, meta, fetches, t.pdf_pages, needle).join(days, "entry_id")
+    items = materialize(decided, "batch-items")
     fetch_ids = items.where(F.col("deciding_fetch_id").isNotNull()).select(F.col("deciding_fetch_id").alias("fetch_id"))
     pages = t.pdf_pages.join(fetch_ids.distinct(), "fetch_id", "left_semi")
-    facts = P.page_facts(pages)
-    days = sheet.select("entry_id", utc_date(F.col("added_at")).alias(PARTITION))
-    contacts = C.document_contacts(items, facts).join(days, "entry_id", "inner")
-    outcomes = O.with_email_counts(items, facts).select(*O.OUTCOME_COLUMNS).join(days, "entry_id", "inner")
+    facts = materialize(P.page_facts(pages), "batch-page-facts")
+    contacts = C.document_contacts(items, facts).join(items.select("entry_id", PARTITION), "entry_id", "inner")
+    outcomes = O.with_email_counts(items, facts).select(*O.OUTCOME_COLUMNS, PARTITION)
     return contacts, outcomes
 
 
@@ -55,14 +66,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def merge_into(spark: SparkSession, rows: DataFrame, batch_ids: DataFrame, target: str) -> None:
     """Replace the rows of the batch's lines in ``target``, touching only the batch's day partitions."""
-    touched = rows.select(PARTITION).union(batch_ids.select(PARTITION)).distinct()
+    # Every row of the batch belongs to one of its lines, so the lines alone name the touched days.
+    touched = batch_ids.select(PARTITION).distinct()
     new = rows
     if _exists(spark, target):
         current = spark.read.schema(rows.schema).parquet(target)
         keep = current.join(touched, PARTITION, "left_semi").join(batch_ids.select("entry_id"), "entry_id", "left_anti")
         new = keep.unionByName(rows)
     staging = scratch_path(spark, "merge-staging")
-    new.write.partitionBy(PARTITION).parquet(staging)
+    # Range-partitioned on (day, line): each task writes one or a few neighbouring days, so the
+    # file count stays near tasks + days, and a day holding a third of the lines still spans many
+    # tasks (a hash on the day alone would put it into one).
+    new.repartitionByRange(PARTITION, "entry_id").write.partitionBy(PARTITION).parquet(staging)
     (
         spark.read.schema(rows.schema).parquet(staging)
         .write.mode("overwrite")
