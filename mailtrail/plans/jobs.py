@@ -206,3 +206,60 @@ def host_interleave(t: Tables, seed: int = 42, needle: str = ME.DEFAULT_NEEDLE)
     )
     rounds = rank_within(rows, ["host"], ["_h", "entry_id"], "round")
     return global_rank(rounds, ["round", "_h", "entry_id"], "position").select("entry_id", "host", "round", "position")
+
+
+def _adjacent_same_host(positions: DataFrame, order: str) -> DataFrame:
+    """order, items, pairs, same_host_pairs of one numbered order (entry_id, host, position).
+
+    Neighbours meet in an equi-join of position p with position p + 1 (hash-partitioned on the
+    position, no global window). A pair shares a host only when both hosts are known and equal.
+    """
+    a = positions.select(F.col("position").alias("_p"), F.col("host").alias("_h1"))
+    b = positions.select((F.col("position") - 1).alias("_p"), F.col("host").alias("_h2"))
+    pairs = a.join(b, "_p").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if(F.coalesce(F.col("_h1") == F.col("_h2"), F.lit(False))).alias("same")
+    )
+    items = positions.agg(F.count(F.lit(1)).alias("items"))
+    return items.select(
+        F.lit(order).alias("order"), "items", pairs.select("pairs").scalar().alias("pairs"),
+        pairs.select("same").scalar().alias("same_host_pairs"),
+    )
+
+
+def shuffle_host_spread(t: Tables, seed: int = 42, needle: str = ME.DEFAULT_NEEDLE) -> DataFrame:
+    """How often neighbouring usable items share a host, in three orders of the same items.
+
+    Columns: order ('sheet', 'seeded', 'interleave'), items, pairs (items - 1), same_host_pairs,
+    share (same_host_pairs / pairs), random_share, fewest_same_host_pairs. The seeded order is
+    meant to keep neighbours on different hosts; random_share is the share a uniformly random
+    order gives on average, sum over hosts of c(c - 1) / (n(n - 1)); fewest_same_host_pairs is the
+    least any order can reach, max(0, 2m - n - 1) for a largest host of m items (its items split
+    by all others). Items without a host count as hosts of their own. When one host holds most
+    items, the interleave ends in a run of that host and can do worse than a random order.
+    """
+    usable = ME.usable_items(t.doi_list, t.oa_metadata, needle)
+    rows = materialize(
+        usable.select("entry_id", url_host(F.col("chosen_url")).alias("host"), hex_md5_order(seed, F.col("key")).alias("_h")),
+        "spread-items",
+    )
+    sheet = global_rank(rows, ["entry_id"], "position")
+    seeded = global_rank(rows, ["_h", "entry_id"], "position")
+    interleave = global_rank(rank_within(rows, ["host"], ["_h", "entry_id"], "_round"), ["_round", "_h", "entry_id"], "position")
+    per_host = rows.where(F.col("host").isNotNull()).groupBy("host").agg(F.count(F.lit(1)).alias("c"))
+    host_stats = per_host.agg(F.sum(F.col("c") * (F.col("c") - 1)).cast("double").alias("s"), F.max("c").alias("m"))
+    same_random, largest = host_stats.select("s").scalar(), host_stats.select("m").scalar()
+    both = (
+        _adjacent_same_host(sheet, "sheet")
+        .unionByName(_adjacent_same_host(seeded, "seeded"))
+        .unionByName(_adjacent_same_host(interleave, "interleave"))
+    )
+    n = F.col("items").cast("double")
+    return both.select(
+        "order",
+        F.col("items").cast("long").alias("items"),
+        F.coalesce(F.col("pairs"), F.lit(0)).cast("long").alias("pairs"),
+        F.coalesce(F.col("same_host_pairs"), F.lit(0)).cast("long").alias("same_host_pairs"),
+        F.try_divide(F.col("same_host_pairs"), F.col("pairs")).alias("share"),
+        F.when(n > 1, F.coalesce(same_random, F.lit(0.0)) / (n * (n - 1))).alias("random_share"),
+        F.greatest(F.lit(0), F.coalesce(largest, F.lit(0)) * 2 - F.col("items") - 1).cast("long").alias("fewest_same_host_pairs"),
+    )

@@ -1,4 +1,4 @@
-"""Reference SQL of the reports, for DuckDB over the same tables registered as views.
+"""SQL statements of the reports, for DuckDB over the same tables registered as views.
 
 Each constant states, in plain SQL with row_number windows and joins, what one report returns.
 The tests run the report in Spark and the SQL in DuckDB and compare the rows. The e-mail pattern
@@ -449,6 +449,28 @@ r AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY h, entry_id) AS ro
 SELECT entry_id, host, round, row_number() OVER (ORDER BY round, h, entry_id) AS position FROM r"""
 )
 
+SHUFFLE_HOST_SPREAD_SQL = (
+    "WITH" + _LINES
+    + f""",
+u AS (SELECT entry_id, {_host('chosen_url')} AS host, md5('42|' || coalesce(key, '')) AS h
+      FROM lines WHERE resolved AND parsed AND pub IS NOT NULL AND NOT contains(pub, 'Elsevier') AND chosen_url IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY h, entry_id) AS round FROM u),
+o AS (SELECT 'sheet' AS ord, host, row_number() OVER (ORDER BY entry_id) AS position FROM u
+      UNION ALL SELECT 'seeded', host, row_number() OVER (ORDER BY h, entry_id) FROM u
+      UNION ALL SELECT 'interleave', host, row_number() OVER (ORDER BY round, h, entry_id) FROM r),
+ords(ord) AS (VALUES ('sheet'), ('seeded'), ('interleave')),
+n AS (SELECT ords.ord, count(o.position) AS items FROM ords LEFT JOIN o ON o.ord = ords.ord GROUP BY ords.ord),
+p AS (SELECT a.ord, count(*) AS pairs, count(*) FILTER (WHERE a.host = b.host) AS same
+      FROM o a JOIN o b ON b.ord = a.ord AND b.position = a.position + 1 GROUP BY a.ord),
+hc AS (SELECT host, count(*) AS c FROM u WHERE host IS NOT NULL GROUP BY host),
+hs AS (SELECT coalesce(sum(c * (c - 1)), 0)::DOUBLE AS s, coalesce(max(c), 0) AS m FROM hc)
+SELECT n.ord AS "order", n.items, coalesce(p.pairs, 0) AS pairs, coalesce(p.same, 0) AS same_host_pairs,
+       CASE WHEN coalesce(p.pairs, 0) > 0 THEN p.same / p.pairs END AS share,
+       CASE WHEN n.items > 1 THEN hs.s / (n.items * (n.items - 1)) END AS random_share,
+       greatest(0, 2 * hs.m - n.items - 1) AS fewest_same_host_pairs
+FROM n LEFT JOIN p ON p.ord = n.ord, hs"""
+)
+
 WRITE_CONTACTS_PARQUET_SQL = CONTACT_EXTRACTION_BATCH_SQL
 
 CONTACT_EXTRACTION_JOB_SQL = CONTACT_EXTRACTION_BATCH_SQL

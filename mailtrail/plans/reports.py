@@ -311,6 +311,13 @@ def host_interleave(spark, data_dir, seed: int = 42):
     return run(_t(spark, data_dir), seed)
 
 
+def shuffle_host_spread(spark, data_dir, seed: int = 42):
+    """Neighbours sharing a host in the sheet, seeded and interleaved orders of the usable items."""
+    from mailtrail.plans.jobs import shuffle_host_spread as run
+
+    return run(_t(spark, data_dir), seed)
+
+
 def sequential_capped_run(spark, data_dir, n: int = 20, environment: str = "residential"):
     """Runs the sequential job (one table written below the checkpoint folder) and returns its rows in order."""
     from mailtrail.plans.jobs import run_sequential_capped

@@ -97,7 +97,7 @@ def test_stream_restart_loses_and_repeats_nothing(spark):
     pq.write_table(pa.concat_tables([parts[3], parts[0].slice(0, 50)]), os.path.join(src, "p3.parquet"))
     start_contact_stream(spark, t, src, out, ckpt).awaitTermination()
     got = spark_rows(spark.read.parquet(out).select("entry_id", "key", "email", "origin", "fetch_id", "page_no", "match_no"))
-    from mailtrail.plans.reference_sql import CONTACT_EXTRACTION_STREAM_SQL
+    from mailtrail.plans.report_sql import CONTACT_EXTRACTION_STREAM_SQL
 
     want = duck_rows(duck(folder), CONTACT_EXTRACTION_STREAM_SQL)
     assert 0 < first < len(got)

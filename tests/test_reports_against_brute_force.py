@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from mailtrail.functions.html import select_texts
-from mailtrail.plans import reference_sql as Q
+from mailtrail.plans import report_sql as Q
 from mailtrail.plans import reports as R
 from tests.conftest import duck, scale_dir
 
@@ -142,3 +142,36 @@ WHERE (io.status IN ('pdf_ok', 'pdf_retry_ok') OR (io.status = 'processing_faile
     assert sorted(got, key=str) == sorted(want, key=str)
     order = [(first[r.entry_id], r.page_no is not None, r.page_no or 0, r.match_no) for r in rows]
     assert order == sorted(order)
+
+
+def test_shuffle_host_spread_equals_a_row_by_row_count(spark, folder):
+    """Every order rebuilt in plain Python from the items and hosts, then its neighbours counted."""
+    import hashlib
+
+    rows = [(r.entry_id, r.host, r.key) for r in R.host_interleave(spark, folder).join(R.usable_items(spark, folder), "entry_id").collect()]
+    h = {e: hashlib.md5(f"42|{k}".encode()).hexdigest() for e, _, k in rows}
+    host = {e: hs for e, hs, _ in rows}
+    rnd: dict = {}
+    by_host: dict = {}
+    for e in sorted(h, key=lambda e: (h[e], e)):
+        by_host.setdefault(host[e], 0)
+        by_host[host[e]] += 1
+        rnd[e] = by_host[host[e]]
+    orders = {
+        "sheet": sorted(h),
+        "seeded": sorted(h, key=lambda e: (h[e], e)),
+        "interleave": sorted(h, key=lambda e: (rnd[e], h[e], e)),
+    }
+    counts = {}
+    for hs in host.values():
+        if hs is not None:
+            counts[hs] = counts.get(hs, 0) + 1
+    n = len(h)
+    got = {r.order: r for r in R.shuffle_host_spread(spark, folder).collect()}
+    assert set(got) == set(orders)
+    for name, seq in orders.items():
+        same = sum(1 for a, b in zip(seq, seq[1:]) if host[a] is not None and host[a] == host[b])
+        r = got[name]
+        assert (r.items, r.pairs, r.same_host_pairs) == (n, max(n - 1, 0), same)
+        assert r.random_share == pytest.approx(sum(c * (c - 1) for c in counts.values()) / (n * (n - 1)))
+        assert r.fewest_same_host_pairs == max(0, 2 * max(counts.values(), default=0) - n - 1)

@@ -1,15 +1,15 @@
-"""Every report that has reference SQL returns the same rows in Spark as the SQL does in DuckDB."""
+"""Every report that has a SQL statement returns the same rows in Spark as the SQL does in DuckDB."""
 
 from __future__ import annotations
 
 import pytest
 
-from mailtrail.plans import reference_sql, reports
+from mailtrail.plans import report_sql, reports
 from tests.conftest import duck, duck_rows, scale_dir, spark_rows
 
 PAIRS = sorted(
     name[: -len("_SQL")].lower()
-    for name in dir(reference_sql)
+    for name in dir(report_sql)
     if name.endswith("_SQL") and hasattr(reports, name[: -len("_SQL")].lower())
 )
 
@@ -27,6 +27,6 @@ def con(folder):
 @pytest.mark.parametrize("name", PAIRS)
 def test_report_matches_sql(spark, folder, con, name):
     got = spark_rows(getattr(reports, name)(spark, folder))
-    want = duck_rows(con, getattr(reference_sql, name.upper() + "_SQL"))
+    want = duck_rows(con, getattr(report_sql, name.upper() + "_SQL"))
     assert len(got) == len(want)
     assert got == want
