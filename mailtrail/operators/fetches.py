@@ -177,6 +177,38 @@ def host_fetch_quality(fetch_log: DataFrame) -> DataFrame:
     )
 
 
+# Request time limits of the runs, in seconds: 20 on the sequential runs' retry, 30 on the concurrent runs.
+REQUEST_LIMITS_S = (20, 30)
+
+
+def host_download_times(fetch_log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per requested host: fetches, downloaded, p50_s, p90_s, p99_s, over_20s, over_30s.
+
+    Download time is downloaded_at - started_at of every distinct fetch (all attempts);
+    ``downloaded`` counts fetches with both times. The quantiles are percentile_approx (rank error
+    at most 1/accuracy of the host's downloads; a mergeable summary per task, so a host with a
+    third of all fetches is still aggregated in parallel). over_Ns counts downloads that took longer
+    than the N-second request limit: fetches a run with that limit would have cut off.
+    """
+    f = distinct_fetches(fetch_log.select("fetch_id", "url", "started_at", "downloaded_at"))
+    secs = seconds_between(F.col("started_at"), F.col("downloaded_at"))
+    g = f.groupBy(url_host(F.col("url")).alias("host")).agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count(secs).alias("downloaded"),
+        F.percentile_approx(secs, [0.5, 0.9, 0.99], accuracy).alias("_q"),
+        *[F.count_if(secs > F.lit(float(s))).alias(f"over_{s}s") for s in REQUEST_LIMITS_S],
+    )
+    return g.select(
+        "host",
+        "fetches",
+        "downloaded",
+        F.col("_q")[0].alias("p50_s"),
+        F.col("_q")[1].alias("p90_s"),
+        F.col("_q")[2].alias("p99_s"),
+        *[f"over_{s}s" for s in REQUEST_LIMITS_S],
+    )
+
+
 def host_redirects(fetch_log: DataFrame) -> DataFrame:
     """host, final_host, fetches over fetches that got a response (final_url not null)."""
     f = distinct_fetches(fetch_log.where(F.col("final_url").isNotNull()).select("fetch_id", "url", "final_url"))

@@ -172,6 +172,37 @@ def documents_without_contacts(items_with_counts: DataFrame, facts: DataFrame) -
     )
 
 
+def first_contact_pages(items: DataFrame, facts: DataFrame) -> DataFrame:
+    """first_page, documents, share, cumulative_share over the deciding PDF documents.
+
+    first_page is the 1-based position, among the document's pages, of the first page holding an
+    address (null when none does), so documents numbering pages from 0 or from 1 agree. It shows
+    how deep into a document contact addresses sit. Each document counts once even when several
+    lines share it. cumulative_share runs in first_page order with the null group last.
+
+    Per-document work is grouped aggregates and a join on fetch_id (the pages of a long document
+    are split over tasks); only the final table, one row per distinct first_page, is ordered
+    in one window.
+    """
+    from pyspark.sql import Window
+
+    docs = items.where(F.col("status").isin(*PDF_STATUSES)).select(F.col("deciding_fetch_id").alias("fetch_id")).distinct()
+    first = facts.where(F.size("emails") > 0).groupBy("fetch_id").agg(F.min("page_no").alias("_first"))
+    depth = (
+        facts.select("fetch_id", "page_no")
+        .join(first, "fetch_id")
+        .where(F.col("page_no") <= F.col("_first"))
+        .groupBy("fetch_id")
+        .agg(F.count(F.lit(1)).cast("int").alias("first_page"))
+    )
+    g = docs.join(depth, "fetch_id", "left").groupBy("first_page").agg(F.count(F.lit(1)).alias("documents"))
+    total = F.sum("documents").over(Window.partitionBy())
+    running = F.sum("documents").over(
+        Window.orderBy(F.col("first_page").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return g.select("first_page", "documents", (F.col("documents") / total).alias("share"), (running / total).alias("cumulative_share"))
+
+
 def contacts_per_publisher(items_with_counts: DataFrame) -> DataFrame:
     """publisher, lines, with_contacts, contact_rows over lines that resolved.
 

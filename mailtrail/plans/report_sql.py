@@ -471,6 +471,18 @@ SELECT n.ord AS "order", n.items, coalesce(p.pairs, 0) AS pairs, coalesce(p.same
 FROM n LEFT JOIN p ON p.ord = n.ord, hs"""
 )
 
+FIRST_CONTACT_PAGE_SQL = _ITEMS + """,
+docs AS (SELECT DISTINCT deciding_fetch_id AS fetch_id FROM io WHERE status IN ('pdf_ok', 'pdf_retry_ok')),
+fm AS (SELECT fetch_id, min(page_no) AS p FROM em GROUP BY fetch_id),
+dp AS (SELECT pg.fetch_id, count(*) AS first_page
+       FROM (SELECT DISTINCT fetch_id, page_no FROM pp) pg JOIN fm ON fm.fetch_id = pg.fetch_id
+       WHERE pg.page_no <= fm.p GROUP BY pg.fetch_id),
+g AS (SELECT dp.first_page, count(*) AS documents FROM docs LEFT JOIN dp ON dp.fetch_id = docs.fetch_id GROUP BY dp.first_page)
+SELECT first_page, documents, documents / sum(documents) OVER () AS share,
+       sum(documents) OVER (ORDER BY first_page NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+         / sum(documents) OVER () AS cumulative_share
+FROM g"""
+
 WRITE_CONTACTS_PARQUET_SQL = CONTACT_EXTRACTION_BATCH_SQL
 
 CONTACT_EXTRACTION_JOB_SQL = CONTACT_EXTRACTION_BATCH_SQL

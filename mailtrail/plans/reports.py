@@ -162,6 +162,10 @@ def host_redirects(spark, data_dir):
     return FE.host_redirects(_t(spark, data_dir).fetch_log)
 
 
+def host_download_times(spark, data_dir):
+    return FE.host_download_times(_t(spark, data_dir).fetch_log)
+
+
 def stage_elapsed(spark, data_dir):
     return FE.stage_elapsed(_t(spark, data_dir).fetch_log)
 
@@ -251,6 +255,11 @@ def documents_without_contacts(spark, data_dir):
     return O.documents_without_contacts(outcomes_with_counts(t), P.page_facts(t.pdf_pages))
 
 
+def first_contact_page(spark, data_dir):
+    t = _t(spark, data_dir)
+    return O.first_contact_pages(outcomes_with_counts(t), P.page_facts(t.pdf_pages))
+
+
 def contacts_per_publisher(spark, data_dir):
     return O.contacts_per_publisher(outcomes_with_counts(_t(spark, data_dir)))
 

@@ -175,3 +175,29 @@ def test_shuffle_host_spread_equals_a_row_by_row_count(spark, folder):
         assert (r.items, r.pairs, r.same_host_pairs) == (n, max(n - 1, 0), same)
         assert r.random_share == pytest.approx(sum(c * (c - 1) for c in counts.values()) / (n * (n - 1)))
         assert r.fewest_same_host_pairs == max(0, 2 * max(counts.values(), default=0) - n - 1)
+
+
+def test_host_download_times_against_exact_counts_and_ranks(spark, folder, con):
+    """Counts are exact; each quantile is a real download time whose rank brackets the quantile."""
+    host = {r.fetch_id: r.host for r in R.url_parts(spark, folder).collect()}
+    times: dict = {}
+    fetches: dict = {}
+    for fid, start, done in con.execute(
+        "SELECT DISTINCT fetch_id, epoch_us(started_at), epoch_us(downloaded_at) FROM fetch_log"
+    ).fetchall():
+        h = host[fid]
+        fetches[h] = fetches.get(h, 0) + 1
+        if start is not None and done is not None:
+            times.setdefault(h, []).append((done - start) / 1e6)
+    got = {r.host: r for r in R.host_download_times(spark, folder).collect()}
+    assert set(got) == set(fetches)
+    for h, r in got.items():
+        xs = sorted(times.get(h, []))
+        assert (r.fetches, r.downloaded) == (fetches[h], len(xs))
+        assert (r.over_20s, r.over_30s) == (sum(x > 20 for x in xs), sum(x > 30 for x in xs))
+        for p, v in ((0.5, r.p50_s), (0.9, r.p90_s), (0.99, r.p99_s)):
+            if not xs:
+                assert v is None
+                continue
+            assert any(abs(v - x) < 1e-6 for x in xs)
+            assert sum(x < v - 1e-9 for x in xs) <= p * len(xs) <= sum(x <= v + 1e-9 for x in xs)
