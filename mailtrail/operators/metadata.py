@@ -126,36 +126,50 @@ def line_metadata(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
     return joined.withColumn("resolved", F.col("lookup_id").isNotNull())
 
 
-def publisher_text() -> F.Column:
-    """The publisher as the runs test it: its text, '' when missing, null when JSON null or unparsed."""
+# What a body without a publisher field means: "keep" reads it as '' (the item goes on, as in most
+# runs), "fail" as an error (the item fails, as in the oldest run).
+MISSING_PUBLISHER = ("keep", "fail")
+
+
+def publisher_text(on_missing: str = "keep") -> F.Column:
+    """The publisher as the runs test it: its text; '' when missing (null with on_missing='fail');
+    null when JSON null or unparsed. A null publisher makes the line fail."""
+    if on_missing not in MISSING_PUBLISHER:
+        raise ValueError(f"on_missing must be one of {MISSING_PUBLISHER}")
+    if on_missing == "fail":
+        return F.when(F.col("publisher_state") != "missing", F.col("publisher"))
     return F.when(F.col("publisher_state") == "missing", F.lit("")).otherwise(F.col("publisher"))
 
 
-def exclude_publisher(doi_list: DataFrame, oa_metadata: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+def exclude_publisher(
+    doi_list: DataFrame, oa_metadata: DataFrame, needle: str = DEFAULT_NEEDLE, on_missing: str = "keep"
+) -> DataFrame:
     """Resolved, parsed lines whose publisher does not contain the needle (case-sensitive, no trim).
 
-    A missing publisher is '' and kept; a JSON-null publisher or an unparsed body drops the line.
-    The filter runs on metadata only, before anything is fetched.
+    A missing publisher is '' and kept (dropped with on_missing='fail'); a JSON-null publisher or an
+    unparsed body drops the line. The filter runs on metadata only, before anything is fetched.
     """
     lines = line_metadata(doi_list, oa_metadata).where(F.col("resolved") & F.col("parsed"))
-    pub = publisher_text()
+    pub = publisher_text(on_missing)
     return lines.where(pub.isNotNull() & ~F.contains(pub, F.lit(needle))).select(
         "entry_id", "key", pub.alias("publisher"), "chosen_url"
     )
 
 
-def usable_items(doi_list: DataFrame, oa_metadata: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+def usable_items(
+    doi_list: DataFrame, oa_metadata: DataFrame, needle: str = DEFAULT_NEEDLE, on_missing: str = "keep"
+) -> DataFrame:
     """entry_id, key, chosen_url: not excluded and with a document URL."""
-    return exclude_publisher(doi_list, oa_metadata, needle).where(F.col("chosen_url").isNotNull()).select(
+    return exclude_publisher(doi_list, oa_metadata, needle, on_missing).where(F.col("chosen_url").isNotNull()).select(
         "entry_id", "key", "chosen_url"
     )
 
 
-def route(needle: str = DEFAULT_NEEDLE, environment: str = "residential") -> F.Column:
+def route(needle: str = DEFAULT_NEEDLE, environment: str = "residential", on_missing: str = "keep") -> F.Column:
     """Branch of a resolved line: null (unparsed / JSON-null publisher), 'page_<env>', 'document' or 'none'."""
     if environment not in ENVIRONMENTS:
         raise ValueError(f"environment must be one of {ENVIRONMENTS}")
-    pub = publisher_text()
+    pub = publisher_text(on_missing)
     return (
         F.when(~F.col("parsed") | pub.isNull(), F.lit(None).cast("string"))
         .when(F.contains(pub, F.lit(needle)), F.lit("page_" + environment))
@@ -165,11 +179,15 @@ def route(needle: str = DEFAULT_NEEDLE, environment: str = "residential") -> F.C
 
 
 def route_items(
-    doi_list: DataFrame, oa_metadata: DataFrame, needle: str = DEFAULT_NEEDLE, environment: str = "residential"
+    doi_list: DataFrame,
+    oa_metadata: DataFrame,
+    needle: str = DEFAULT_NEEDLE,
+    environment: str = "residential",
+    on_missing: str = "keep",
 ) -> DataFrame:
     """entry_id, key, branch for every resolved line; the publisher test comes before the URL choice."""
     lines = line_metadata(doi_list, oa_metadata).where(F.col("resolved"))
-    return lines.select("entry_id", "key", route(needle, environment).alias("branch"))
+    return lines.select("entry_id", "key", route(needle, environment, on_missing).alias("branch"))
 
 
 def error_isolation(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:

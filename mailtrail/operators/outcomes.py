@@ -41,11 +41,13 @@ def decide_items(
     fetch_log: DataFrame,
     pdf_pages: DataFrame,
     needle: str = DEFAULT_NEEDLE,
+    on_missing: str = "keep",
 ) -> DataFrame:
     """Every sheet line with its status and the deciding fetch.
 
     Columns: entry_id, key, status, publisher, chosen_url, deciding_fetch_id, used_retry, word,
     host, first_failed_page, pdf_with_failed_page, download_s, processing_s, total_s.
+    ``on_missing`` says what a body without a publisher field means (see ``publisher_text``).
     """
     lines = line_metadata(doi_list, oa_metadata)
     fs = first_success(fetch_log)
@@ -55,7 +57,7 @@ def decide_items(
     fails = page_failures(pdf_pages).withColumnRenamed("fetch_id", "_ff")
     d = with_fetch.join(fails, with_fetch["deciding_fetch_id"] == fails["_ff"], "left").drop("_ff")
 
-    pub = publisher_text()
+    pub = publisher_text(on_missing)
     word = response_word(F.col("d_status"), F.col("d_content_type"))
     used_retry = F.coalesce(F.col("used_retry"), F.lit(False))
     has_failed = F.col("first_failed_page").isNotNull()

@@ -8,6 +8,7 @@ import tempfile
 from datetime import datetime, timedelta
 
 import duckdb
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -188,3 +189,52 @@ def test_fetch_model_does_not_overfit_the_log(spark):
     t = Tables.read(spark, scale_dir("sf0.1"))
     model_brier, base_brier = _held_out_brier(first_attempts(t.fetch_log))
     assert model_brier <= 1.01 * base_brier
+
+
+def test_missing_publisher_is_kept_or_fails_by_setting(spark):
+    """A body without a publisher field: '' and kept by default, a failed line with on_missing='fail'.
+
+    The keys, bodies and URLs are made up for the test.
+    """
+    from mailtrail.operators.metadata import exclude_publisher, route_items
+    from mailtrail.sources.tables import DOI_LIST, FETCH_LOG, OA_METADATA, PDF_PAGES
+
+    t0 = datetime(2026, 1, 5)
+    sheet = spark.createDataFrame(
+        [(1, "10.1000/a", None, None, "s", t0), (2, "10.1000/b", None, None, "s", t0), (3, "10.1000/c", None, None, "s", t0)],
+        DOI_LIST,
+    )
+    loc = '"best_oa_location": {"url_for_pdf": "https://x.example/p.pdf"}'
+    meta = spark.createDataFrame(
+        [
+            (11, "10.1000/a", t0, 200, '{"publisher": "Acme", ' + loc + "}"),
+            (12, "10.1000/b", t0, 200, "{" + loc + "}"),
+            (13, "10.1000/c", t0, 200, '{"publisher": null, ' + loc + "}"),
+        ],
+        OA_METADATA,
+    )
+    url = "https://x.example/p.pdf"
+    fetched = spark.createDataFrame(
+        [(20 + i, k, 1, url, url, 200, "application/pdf", None, t0, t0, t0, 10) for i, k in enumerate("abc")],
+        FETCH_LOG,
+    ).withColumn("doi", F.concat(F.lit("10.1000/"), F.col("doi")))
+    no_pages = spark.createDataFrame([], PDF_PAGES)
+
+    def kept(on_missing):
+        return sorted((r.entry_id, r.publisher) for r in exclude_publisher(sheet, meta, on_missing=on_missing).collect())
+
+    def statuses(on_missing):
+        items = O.decide_items(sheet, meta, fetched, no_pages, on_missing=on_missing)
+        return {r.entry_id: r.status for r in items.collect()}
+
+    def branches(on_missing):
+        return {r.entry_id: r.branch for r in route_items(sheet, meta, on_missing=on_missing).collect()}
+
+    assert kept("keep") == [(1, "Acme"), (2, "")]
+    assert kept("fail") == [(1, "Acme")]
+    assert statuses("keep") == {1: "pdf_ok", 2: "pdf_ok", 3: "processing_failed"}
+    assert statuses("fail") == {1: "pdf_ok", 2: "processing_failed", 3: "processing_failed"}
+    assert branches("keep") == {1: "document", 2: "document", 3: None}
+    assert branches("fail") == {1: "document", 2: None, 3: None}
+    with pytest.raises(ValueError):
+        kept("drop")
