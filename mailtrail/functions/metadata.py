@@ -17,8 +17,12 @@ def parse_body(body: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when the parsed body is a JSON object (false for arrays, scalars and unparsed text)."""
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when the parsed body is a JSON object (false for arrays, scalars and unparsed text).
+
+    A cast to the empty struct succeeds for objects only, and reads no field: cheaper than
+    describing the whole body with schema_of_variant.
+    """
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
 def field_state(v: Column, path: str) -> Column:

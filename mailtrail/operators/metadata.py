@@ -37,27 +37,26 @@ def latest_metadata(oa_metadata: DataFrame) -> DataFrame:
 def parse_fields(df: DataFrame, body: str = "body") -> DataFrame:
     """Add parsed, publisher_state, publisher, location_state, pdf_url, landing_url, chosen_url.
 
-    Unparsed bodies (not a JSON object) get parsed = false and all other columns null.
+    Unparsed bodies (not a JSON object) get parsed = false and all other columns null. Each body
+    is parsed once into a VARIANT column that every field reads.
     """
-    v = M.parse_body(F.col(body))
-    ok = M.is_object(v)
-    loc_is_obj = F.schema_of_variant(F.variant_get(v, "$.best_oa_location", "variant")).startswith("OBJECT")
+    v, loc = F.col("_v"), F.col("_loc")
 
     def when_ok(c):
-        return F.when(ok, c)
+        return F.when(F.col("parsed"), c)
 
-    pdf_url = when_ok(F.when(loc_is_obj, M.string_field(v, "$.best_oa_location.url_for_pdf")))
-    landing_url = when_ok(F.when(loc_is_obj, M.string_field(v, "$.best_oa_location.url")))
+    loc_is_obj = M.is_object(loc)
     return (
-        df.withColumn("_v", v)
-        .withColumn("parsed", M.is_object(F.col("_v")))
-        .withColumn("publisher_state", F.when(F.col("parsed"), M.field_state(F.col("_v"), "$.publisher")))
-        .withColumn("publisher", F.when(F.col("parsed"), M.string_field(F.col("_v"), "$.publisher")))
-        .withColumn("location_state", F.when(F.col("parsed"), M.field_state(F.col("_v"), "$.best_oa_location")))
-        .withColumn("pdf_url", pdf_url.cast("string"))
-        .withColumn("landing_url", landing_url.cast("string"))
+        df.withColumn("_v", M.parse_body(F.col(body)))
+        .withColumn("parsed", M.is_object(v))
+        .withColumn("_loc", F.variant_get(v, "$.best_oa_location", "variant"))
+        .withColumn("publisher_state", when_ok(M.field_state(v, "$.publisher")))
+        .withColumn("publisher", when_ok(M.string_field(v, "$.publisher")))
+        .withColumn("location_state", when_ok(M.field_state(v, "$.best_oa_location")))
+        .withColumn("pdf_url", when_ok(F.when(loc_is_obj, M.string_field(loc, "$.url_for_pdf"))).cast("string"))
+        .withColumn("landing_url", when_ok(F.when(loc_is_obj, M.string_field(loc, "$.url"))).cast("string"))
         .withColumn("chosen_url", M.first_usable_url(F.col("pdf_url"), F.col("landing_url")))
-        .drop("_v")
+        .drop("_v", "_loc")
     )
 
 
@@ -195,13 +194,13 @@ def error_isolation(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
 
     check: 'not_json' (not a JSON object), 'publisher_null', 'location_not_object', else 'ok'.
     """
-    resolved = resolve_keys(doi_list, oa_metadata)
-    v = M.parse_body(F.col("body"))
+    resolved = resolve_keys(doi_list, oa_metadata).withColumn("_v", M.parse_body(F.col("body")))
+    v = F.col("_v")
     loc = F.variant_get(v, "$.best_oa_location", "variant")
     check = (
         F.when(~M.is_object(v), "not_json")
         .when(M.field_state(v, "$.publisher") == "null", "publisher_null")
-        .when(loc.isNotNull() & ~F.is_variant_null(loc) & ~F.coalesce(F.schema_of_variant(loc).startswith("OBJECT"), F.lit(False)), "location_not_object")
+        .when(loc.isNotNull() & ~F.is_variant_null(loc) & ~M.is_object(loc), "location_not_object")
         .otherwise("ok")
     )
     return resolved.select("entry_id", "key", check.alias("check"))
