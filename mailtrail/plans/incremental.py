@@ -26,13 +26,15 @@ from mailtrail.operators import pages as P
 from mailtrail.operators.metadata import DEFAULT_NEEDLE
 from mailtrail.operators.sheet import sheet_keys
 from mailtrail.plans.jobs import materialize
-from mailtrail.session import scratch_path
+from mailtrail.session import Scratch, scratch_path
 from mailtrail.sources import Tables
 
 PARTITION = "added_day"
 
 
-def process_lines(t: Tables, lines: DataFrame, needle: str = DEFAULT_NEEDLE) -> tuple[DataFrame, DataFrame]:
+def process_lines(
+    t: Tables, lines: DataFrame, needle: str = DEFAULT_NEEDLE, scratch: Scratch | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(contacts, outcomes) of the sheet lines in ``lines``, both with the line's added_day.
 
     Only the pages of the batch's deciding fetches are read for matching: the page table is
@@ -49,10 +51,10 @@ def process_lines(t: Tables, lines: DataFrame, needle: str = DEFAULT_NEEDLE) ->
     meta = t.oa_metadata.join(keys, "doi", "left_semi")
     fetches = t.fetch_log.join(keys, "doi", "left_semi")
     decided = O.decide_items(sheet, meta, fetches, t.pdf_pages, needle).join(days, "entry_id")
-    items = materialize(decided, "batch-items")
+    items = materialize(decided, "batch-items", scratch)
     fetch_ids = items.where(F.col("deciding_fetch_id").isNotNull()).select(F.col("deciding_fetch_id").alias("fetch_id"))
     pages = t.pdf_pages.join(fetch_ids.distinct(), "fetch_id", "left_semi")
-    facts = materialize(P.page_facts(pages), "batch-page-facts")
+    facts = materialize(P.page_facts(pages), "batch-page-facts", scratch)
     contacts = C.document_contacts(items, facts).join(items.select("entry_id", PARTITION), "entry_id", "inner")
     outcomes = O.with_email_counts(items, facts).select(*O.OUTCOME_COLUMNS, PARTITION)
     return contacts, outcomes
@@ -64,7 +66,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def merge_into(spark: SparkSession, rows: DataFrame, batch_ids: DataFrame, target: str) -> None:
+def merge_into(
+    spark: SparkSession, rows: DataFrame, batch_ids: DataFrame, target: str, scratch: Scratch | None = None
+) -> None:
     """Replace the rows of the batch's lines in ``target``, touching only the batch's day partitions."""
     # Every row of the batch belongs to one of its lines, so the lines alone name the touched days.
     touched = batch_ids.select(PARTITION).distinct()
@@ -73,7 +77,7 @@ def merge_into(spark: SparkSession, rows: DataFrame, batch_ids: DataFrame, targe
         current = spark.read.schema(rows.schema).parquet(target)
         keep = current.join(touched, PARTITION, "left_semi").join(batch_ids.select("entry_id"), "entry_id", "left_anti")
         new = keep.unionByName(rows)
-    staging = scratch_path(spark, "merge-staging")
+    staging = scratch.path("merge-staging") if scratch is not None else scratch_path(spark, "merge-staging")
     # Range-partitioned on (day, line): each task writes one or a few neighbouring days, so the
     # file count stays near tasks + days, and a day holding a third of the lines still spans many
     # tasks (a hash on the day alone would put it into one).
@@ -103,9 +107,10 @@ def run_batch_increment(
     if end is not None:
         cond = cond & (F.col("added_at") < F.lit(end))
     lines = t.doi_list.where(cond).select("entry_id", utc_date(F.col("added_at")).alias(PARTITION))
-    contacts, outcomes = process_lines(t, lines, needle)
-    merge_into(spark, outcomes, lines, outcomes_path)
-    merge_into(spark, contacts, lines, contacts_path)
+    with Scratch(spark) as scratch:
+        contacts, outcomes = process_lines(t, lines, needle, scratch)
+        merge_into(spark, outcomes, lines, outcomes_path, scratch)
+        merge_into(spark, contacts, lines, contacts_path, scratch)
 
 
 def batch_bounds(cuts: list[datetime]) -> list[tuple[datetime | None, datetime | None]]:

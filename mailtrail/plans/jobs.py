@@ -21,16 +21,19 @@ from mailtrail.operators import sheet as S
 from mailtrail.operators.ranking import global_rank, rank_within
 from mailtrail.functions.keys import hex_md5_order
 from mailtrail.functions.urls import url_host
-from mailtrail.session import scratch_path
+from mailtrail.session import Scratch, scratch_path
 from mailtrail.sources import Tables
 
 # Header of the contacts sheet the runs write: address, origin, item.
 CSV_HEADER = ("emails", "origem", "ordem doi")
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write a narrow intermediate table below the checkpoint folder and read it back (cuts lineage)."""
-    path = scratch_path(df.sparkSession, name)
+def materialize(df: DataFrame, name: str, scratch: Scratch | None = None) -> DataFrame:
+    """Write a narrow intermediate table below the checkpoint folder and read it back (cuts lineage).
+
+    With ``scratch`` the folder is removed when that job's scratch set closes.
+    """
+    path = scratch.path(name) if scratch is not None else scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -42,7 +45,9 @@ class BatchResult:
     masked: DataFrame | None
 
 
-def extraction_frames(t: Tables, needle: str = ME.DEFAULT_NEEDLE, materialize_pages: bool = True):
+def extraction_frames(
+    t: Tables, needle: str = ME.DEFAULT_NEEDLE, materialize_pages: bool = True, scratch: Scratch | None = None
+):
     """(items, facts): per-line decisions and per-page facts, the shared inputs of every output.
 
     With materialize_pages the page facts (ids, flags and the match arrays; no text) are written
@@ -50,7 +55,7 @@ def extraction_frames(t: Tables, needle: str = ME.DEFAULT_NEEDLE, materialize_pa
     """
     facts = P.page_facts(t.pdf_pages)
     if materialize_pages:
-        facts = materialize(facts, "page-facts")
+        facts = materialize(facts, "page-facts", scratch)
     items = O.decide_items(t.doi_list, t.oa_metadata, t.fetch_log, t.pdf_pages, needle)
     return items, facts
 
@@ -65,14 +70,16 @@ def run_batch(
 ) -> BatchResult:
     """The batch extraction job: contacts with provenance, one outcome per sheet line, masked contacts.
 
-    Targets are replaced, never appended to.
+    Targets are replaced, never appended to. The intermediate page facts and item decisions are
+    removed once the outputs are written.
     """
-    items, facts = extraction_frames(tables, needle)
-    items = materialize(items, "items")
-    contacts = C.document_contacts(items, facts)
-    outcomes = O.with_email_counts(items, facts).select(*O.OUTCOME_COLUMNS)
-    contacts.write.mode("overwrite").parquet(contacts_path)
-    outcomes.write.mode("overwrite").parquet(outcomes_path)
+    with Scratch(spark) as scratch:
+        items, facts = extraction_frames(tables, needle, scratch=scratch)
+        items = materialize(items, "items", scratch)
+        contacts = C.document_contacts(items, facts)
+        outcomes = O.with_email_counts(items, facts).select(*O.OUTCOME_COLUMNS)
+        contacts.write.mode("overwrite").parquet(contacts_path)
+        outcomes.write.mode("overwrite").parquet(outcomes_path)
     masked = None
     if masked_path:
         C.masked_contacts(spark.read.parquet(contacts_path)).write.mode("overwrite").parquet(masked_path)

@@ -38,6 +38,36 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/mailtrail/{name}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """The intermediate folders of one job, named below the checkpoint root and removed at its end.
+
+    Use it as a context manager around a job whose results do not read its intermediates. Only
+    folders this object named are ever removed, and only after the job wrote them.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def path(self, name: str) -> str:
+        p = scratch_path(self.spark, name)
+        self.paths.append(p)
+        return p
+
+    def close(self) -> None:
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        while self.paths:
+            p = jvm.org.apache.hadoop.fs.Path(self.paths.pop())
+            p.getFileSystem(conf).delete(p, True)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
+
+
 def ship_package_to_workers() -> None:
     """Serialise this package's functions by value into Python tasks.
 

@@ -238,3 +238,27 @@ def test_missing_publisher_is_kept_or_fails_by_setting(spark):
     assert branches("fail") == {1: "document", 2: None, 3: None}
     with pytest.raises(ValueError):
         kept("drop")
+
+
+def test_batch_jobs_remove_their_intermediate_tables(spark):
+    """The batch job and an incremental batch leave no intermediate folder below the checkpoint root."""
+    from mailtrail.plans.jobs import run_batch
+    from mailtrail.session import checkpoint_root
+
+    root = os.path.join(checkpoint_root(spark).removeprefix("file:"), "mailtrail")
+    intermediate = ("page-facts-", "items-", "batch-items-", "batch-page-facts-", "merge-staging-")
+
+    def leftovers():
+        names = os.listdir(root) if os.path.isdir(root) else []
+        return {n for n in names if n.startswith(intermediate)}
+
+    before = leftovers()
+    t = Tables.read(spark, scale_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    r = run_batch(spark, t, f"{out}/contacts", f"{out}/outcomes", f"{out}/masked")
+    assert r.contacts.count() == r.masked.count()
+    assert r.outcomes.count() == t.doi_list.count()
+    run_batch_increment(spark, t, None, None, f"{out}/standing-contacts", f"{out}/standing-outcomes")
+    assert spark.read.parquet(f"{out}/standing-contacts").count() == r.contacts.count()
+    assert os.path.isdir(root)
+    assert leftovers() == before
