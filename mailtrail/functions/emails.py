@@ -44,3 +44,30 @@ def email_domain(email: Column) -> Column:
 def email_hash(email: Column) -> Column:
     """Lower-case hex SHA-256 of the UTF-8 bytes of the lower-cased address."""
     return F.sha2(F.lower(email), 256)
+
+
+# Last domain labels that name a file type: a match ending in one is a file name such as
+# 'logo@2x.png', not an address.
+FILE_EXTENSIONS = ("png", "jpg", "jpeg", "gif", "svg", "webp", "bmp", "ico", "tif", "tiff", "pdf", "css", "js")
+
+
+def address_checks(address: Column) -> Column:
+    """Array of the checks a match fails, in a fixed order; empty when none fails.
+
+    'file_name' (last domain label is a file type), 'dot_run' (two dots in a row), 'edge_dot'
+    (local part starts or ends with a dot), 'hyphen_label' (a domain label starts or ends with
+    '-'), 'long_local' (local part over 64 characters), 'long_domain' (domain over 253). A match
+    holds exactly one '@' (neither side of the pattern admits one).
+    """
+    local = F.substring_index(address, "@", 1)
+    domain = F.substring_index(address, "@", -1)
+    last_label = F.lower(F.substring_index(domain, ".", -1))
+    checks = F.array(
+        F.when(last_label.isin(*FILE_EXTENSIONS), F.lit("file_name")),
+        F.when(F.contains(address, F.lit("..")), F.lit("dot_run")),
+        F.when(local.startswith(".") | local.endswith("."), F.lit("edge_dot")),
+        F.when(domain.rlike(r"(^|\.)-|-(\.|$)"), F.lit("hyphen_label")),
+        F.when(F.length(local) > 64, F.lit("long_local")),
+        F.when(F.length(domain) > 253, F.lit("long_domain")),
+    )
+    return F.array_compact(checks)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailtrail.functions.emails import email_domain, email_hash
+from mailtrail.functions.emails import address_checks, email_domain, email_hash
 from mailtrail.functions.keys import hex_md5_order
 from mailtrail.operators.outcomes import ORIGIN_FIRST, ORIGIN_RETRY, PDF_STATUSES
 from mailtrail.operators.pages import matches
@@ -61,6 +61,19 @@ def distinct_contacts(contacts: DataFrame) -> DataFrame:
     )
 
 
+def suspicious_addresses(contacts: DataFrame) -> DataFrame:
+    """address (lower-cased), checks, n_rows, n_keys for addresses that fail a plausibility check.
+
+    Rows are grouped per address first (partial aggregation), so each distinct address is checked
+    once; see ``address_checks`` for the checks.
+    """
+    per = contacts.groupBy(F.lower(F.col("email")).alias("address")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("key").alias("n_keys")
+    )
+    flagged = per.select("address", address_checks(F.col("address")).alias("checks"), "n_rows", "n_keys")
+    return flagged.where(F.size("checks") > 0)
+
+
 def masked_contacts(contacts: DataFrame) -> DataFrame:
     """Contacts with the address replaced by its SHA-256 (of the lower-cased text) and its domain."""
     return contacts.select(

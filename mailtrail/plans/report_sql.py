@@ -483,6 +483,21 @@ SELECT first_page, documents, documents / sum(documents) OVER () AS share,
          / sum(documents) OVER () AS cumulative_share
 FROM g"""
 
+SUSPICIOUS_ADDRESSES_SQL = _ITEMS + """,
+a AS (SELECT lower(email) AS address, count(*) AS n_rows, count(DISTINCT key) AS n_keys FROM ct GROUP BY lower(email)),
+s AS (SELECT *, split_part(address, '@', 1) AS lp, split_part(address, '@', 2) AS dm FROM a),
+f AS (
+  SELECT address, n_rows, n_keys, list_filter([
+    CASE WHEN lower(regexp_extract(dm, '[^.]*$')) IN ('png', 'jpg', 'jpeg', 'gif', 'svg', 'webp', 'bmp', 'ico', 'tif', 'tiff', 'pdf', 'css', 'js')
+         THEN 'file_name' END,
+    CASE WHEN contains(address, '..') THEN 'dot_run' END,
+    CASE WHEN starts_with(lp, '.') OR ends_with(lp, '.') THEN 'edge_dot' END,
+    CASE WHEN regexp_matches(dm, '(^|\\.)-|-(\\.|$)') THEN 'hyphen_label' END,
+    CASE WHEN length(lp) > 64 THEN 'long_local' END,
+    CASE WHEN length(dm) > 253 THEN 'long_domain' END], lambda x: x IS NOT NULL) AS checks
+  FROM s)
+SELECT address, checks, n_rows, n_keys FROM f WHERE len(checks) > 0"""
+
 WRITE_CONTACTS_PARQUET_SQL = CONTACT_EXTRACTION_BATCH_SQL
 
 CONTACT_EXTRACTION_JOB_SQL = CONTACT_EXTRACTION_BATCH_SQL

@@ -280,6 +280,10 @@ def distinct_contacts(spark, data_dir):
     return C.distinct_contacts(batch_contacts(_t(spark, data_dir)))
 
 
+def suspicious_addresses(spark, data_dir):
+    return C.suspicious_addresses(batch_contacts(_t(spark, data_dir)))
+
+
 def masked_contacts(spark, data_dir):
     return C.masked_contacts(batch_contacts(_t(spark, data_dir)))
 

@@ -147,3 +147,44 @@ HTML_CASES = [
 @pytest.mark.parametrize("html,want", HTML_CASES)
 def test_selector_texts(html, want):
     assert select_texts(html) == want
+
+
+def _checks_by_hand(address: str) -> list[str]:
+    local, domain = address.split("@")
+    labels = domain.split(".")
+    found = []
+    if labels[-1].lower() in {"png", "jpg", "jpeg", "gif", "svg", "webp", "bmp", "ico", "tif", "tiff", "pdf", "css", "js"}:
+        found.append("file_name")
+    if ".." in address:
+        found.append("dot_run")
+    if local.startswith(".") or local.endswith("."):
+        found.append("edge_dot")
+    if any(lb.startswith("-") or lb.endswith("-") for lb in labels):
+        found.append("hyphen_label")
+    if len(local) > 64:
+        found.append("long_local")
+    if len(domain) > 253:
+        found.append("long_domain")
+    return found
+
+
+def test_address_checks_match_a_plain_version(spark):
+    """Random matches of the address pattern (made up for the test), checked in Spark and by hand."""
+    import random
+
+    from mailtrail.functions.emails import address_checks
+
+    rnd = random.Random(7)
+    fixed = ["icon@2x.png", "a..b@x.org", ".a@x.org", "a.@x.org", "a@-x.org", "a@x-.org", "a@x.-y.org",
+             "a" * 65 + "@x.org", "a@" + "b" * 254 + ".org", "ok@x.org", "Logo@2X.PNG"]
+    addresses = fixed + [
+        "".join(rnd.choice("ab.-_%+0") for _ in range(rnd.randint(1, 70)))
+        + "@"
+        + "".join(rnd.choice("ab.-1") for _ in range(rnd.randint(1, 12)))
+        + "."
+        + rnd.choice(["org", "png", "Js", "io", "pdf"])
+        for _ in range(300)
+    ]
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(addresses)], "i int, a string")
+    got = {r.i: list(r.c) for r in df.select("i", address_checks(F.col("a")).alias("c")).collect()}
+    assert got == {i: _checks_by_hand(a) for i, a in enumerate(addresses)}
