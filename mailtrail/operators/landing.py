@@ -57,7 +57,11 @@ def _selector_rows(container: str, target: str):
 
 
 def selector_text(landing_pages: DataFrame, container: str = "e-address", target: str = "anchor-text") -> DataFrame:
-    """capture_id, contact_no, contact: the text of each contact panel, as is (no e-mail pattern)."""
+    """capture_id, contact_no, contact: the text of each contact panel, as is (no e-mail pattern).
+
+    Pages reach Python in Arrow batches; on large markup, cap their size with
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (the result does not depend on it).
+    """
     pages = landing_pages.select("capture_id", "html").where(F.col("html").isNotNull())
     return pages.mapInPandas(_selector_rows(container, target), SELECTOR_SCHEMA)
 
