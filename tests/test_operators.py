@@ -262,3 +262,19 @@ def test_batch_jobs_remove_their_intermediate_tables(spark):
     assert spark.read.parquet(f"{out}/standing-contacts").count() == r.contacts.count()
     assert os.path.isdir(root)
     assert leftovers() == before
+
+
+def test_panel_texts_do_not_depend_on_the_arrow_batch_size(spark):
+    """The same panels whether pages reach the parser in one batch or in many small ones."""
+    from mailtrail.operators.landing import selector_text
+
+    pages = Tables.read(spark, scale_dir("sf0.01")).landing_pages
+    whole = sorted(map(tuple, selector_text(pages).collect()))
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(16 * 1024))
+    try:
+        small = sorted(map(tuple, selector_text(pages).collect()))
+    finally:
+        spark.conf.set(key, before)
+    assert whole and small == whole
