@@ -49,8 +49,13 @@ def _selector_rows(container: str, target: str):
                     ids.append(cid)
                     nos.append(i)
                     texts.append(t)
+            # Explicit dtypes: an empty batch would otherwise give a float column for the texts.
             yield pd.DataFrame(
-                {"capture_id": pd.Series(ids, dtype="int64"), "contact_no": pd.Series(nos, dtype="int32"), "contact": texts}
+                {
+                    "capture_id": pd.Series(ids, dtype="int64"),
+                    "contact_no": pd.Series(nos, dtype="int32"),
+                    "contact": pd.Series(texts, dtype="object"),
+                }
             )
 
     return run

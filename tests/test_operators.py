@@ -278,3 +278,14 @@ def test_panel_texts_do_not_depend_on_the_arrow_batch_size(spark):
     finally:
         spark.conf.set(key, before)
     assert whole and small == whole
+
+
+def test_pages_without_panels_give_no_rows(spark):
+    """Batches whose pages hold no contact panel (markup made up for the test) yield nothing, without error."""
+    from mailtrail.operators.landing import selector_text
+
+    pages = spark.createDataFrame(
+        [(1, "<html><body><p>no panel</p></body></html>"), (2, "<div class='other'>x</div>"), (3, "")],
+        "capture_id long, html string",
+    ).repartition(3)
+    assert selector_text(pages).collect() == []
