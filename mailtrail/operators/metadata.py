@@ -125,8 +125,8 @@ def line_metadata(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
     return joined.withColumn("resolved", F.col("lookup_id").isNotNull())
 
 
-# What a body without a publisher field means: "keep" reads it as '' (the item goes on, as in most
-# runs), "fail" as an error (the item fails, as in the oldest run).
+# What a body without a publisher field means: "keep" reads it as '' (the line goes on), "fail" as
+# an error (the line fails).
 MISSING_PUBLISHER = ("keep", "fail")
 
 

@@ -14,13 +14,17 @@ from pyspark.sql import functions as F
 from mailtrail.functions.emails import find_emails
 
 
-def page_facts(pdf_pages: DataFrame) -> DataFrame:
+def page_facts(pdf_pages: DataFrame, fetch_ids: DataFrame | None = None) -> DataFrame:
     """One row per distinct (fetch_id, page_no): failed, blank, emails (array), n_chars.
 
     Pages delivered twice are identical rows, so their facts are identical too and a plain
     ``distinct`` over the narrow facts removes the copies: a hash aggregate with map-side
     combining, keyed by every column, so the many pages of the hot proceedings volume spread
     over all tasks.
+
+    With ``fetch_ids`` (a frame with a fetch_id column) only those documents' pages are kept. The
+    filter is a semi-join on the narrow facts, after the pattern ran on the map side, so page
+    texts never enter its shuffle (and a small id set is broadcast).
     """
     text = F.col("text")
     facts = pdf_pages.select(
@@ -31,6 +35,8 @@ def page_facts(pdf_pages: DataFrame) -> DataFrame:
         find_emails(text).alias("emails"),
         F.length(F.coalesce(text, F.lit(""))).cast("long").alias("n_chars"),
     )
+    if fetch_ids is not None:
+        facts = facts.join(fetch_ids.select("fetch_id").distinct(), "fetch_id", "left_semi")
     return facts.distinct()
 
 

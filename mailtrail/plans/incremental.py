@@ -37,10 +37,11 @@ def process_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """(contacts, outcomes) of the sheet lines in ``lines``, both with the line's added_day.
 
-    Only the pages of the batch's deciding fetches are read for matching: the page table is
-    semi-joined on those fetch ids before the pattern runs. The batch's item decisions and page
-    facts (narrow: ids, flags, match arrays) are written once below the checkpoint folder, so
-    both outputs and both merges read them instead of deciding and matching again.
+    Only the page facts of the batch's deciding fetches are kept: the pattern runs on the map side
+    and the narrow facts are semi-joined on those fetch ids, so no page text is shuffled. The
+    batch's item decisions and page facts (narrow: ids, flags, match arrays) are written once
+    below the checkpoint folder, so both outputs and both merges read them instead of deciding
+    and matching again.
     """
     sheet = t.doi_list.join(lines.select("entry_id"), "entry_id", "left_semi")
     days = sheet.select("entry_id", utc_date(F.col("added_at")).alias(PARTITION))
@@ -53,8 +54,7 @@ def process_lines(
     decided = O.decide_items(sheet, meta, fetches, t.pdf_pages, needle).join(days, "entry_id")
     items = materialize(decided, "batch-items", scratch)
     fetch_ids = items.where(F.col("deciding_fetch_id").isNotNull()).select(F.col("deciding_fetch_id").alias("fetch_id"))
-    pages = t.pdf_pages.join(fetch_ids.distinct(), "fetch_id", "left_semi")
-    facts = materialize(P.page_facts(pages), "batch-page-facts", scratch)
+    facts = materialize(P.page_facts(t.pdf_pages, fetch_ids), "batch-page-facts", scratch)
     contacts = C.document_contacts(items, facts).join(items.select("entry_id", PARTITION), "entry_id", "inner")
     outcomes = O.with_email_counts(items, facts).select(*O.OUTCOME_COLUMNS, PARTITION)
     return contacts, outcomes
