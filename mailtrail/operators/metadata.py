@@ -193,8 +193,10 @@ def error_isolation(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
     """entry_id, key, check for every resolved line, none lost, whatever the body holds.
 
     check: 'not_json' (not a JSON object), 'publisher_null', 'location_not_object', else 'ok'.
+    The check is made per found lookup on the map side, where the body is read; only the lookup
+    id and the check word are joined to the lines, so no body is shuffled.
     """
-    resolved = resolve_keys(doi_list, oa_metadata).withColumn("_v", M.parse_body(F.col("body")))
+    found = oa_metadata.where(F.col("http_status") == 200).withColumn("_v", M.parse_body(F.col("body")))
     v = F.col("_v")
     loc = F.variant_get(v, "$.best_oa_location", "variant")
     check = (
@@ -203,7 +205,8 @@ def error_isolation(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
         .when(loc.isNotNull() & ~F.is_variant_null(loc) & ~M.is_object(loc), "location_not_object")
         .otherwise("ok")
     )
-    return resolved.select("entry_id", "key", check.alias("check"))
+    checks = found.select("lookup_id", check.alias("check"))
+    return resolved_lines(doi_list, oa_metadata).join(checks, "lookup_id", "inner").select("entry_id", "key", "check")
 
 
 def attempted_count(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:

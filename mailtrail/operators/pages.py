@@ -108,10 +108,14 @@ def match_counts(pdf_fetches: DataFrame, facts: DataFrame) -> DataFrame:
 def page_length_quantiles(pdf_pages: DataFrame, qs=(0.5, 0.9, 0.99, 0.999), accuracy: int = 10000) -> DataFrame:
     """q, length: approximate quantiles of page length in code points (null text = 0).
 
-    percentile_approx keeps a mergeable summary per partition; rank error is at most 1/accuracy.
+    The length is taken on the map side and copies are removed on (fetch_id, page_no, length),
+    exact since copies are identical rows, so no text is shuffled. percentile_approx keeps a
+    mergeable summary per partition; rank error is at most 1/accuracy.
     """
-    lengths = pdf_pages.dropDuplicates(["fetch_id", "page_no"]).select(
-        F.length(F.coalesce(F.col("text"), F.lit(""))).alias("n")
+    lengths = (
+        pdf_pages.select("fetch_id", "page_no", F.length(F.coalesce(F.col("text"), F.lit(""))).alias("n"))
+        .distinct()
+        .select("n")
     )
     est = lengths.agg(F.percentile_approx("n", list(qs), accuracy).alias("v"))
     qarr = F.array(*[F.lit(float(q)) for q in qs])
