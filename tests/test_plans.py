@@ -105,3 +105,26 @@ def test_the_check_sees_wide_columns_where_results_carry_them(spark, name):
     """The plan walk does find the wide column in reports whose results hold it."""
     df = getattr(R, name)(spark, scale_dir("sf0.01"))
     assert shuffled_wide_columns(df) != []
+
+
+JOINING_REPORTS = [
+    "item_outcomes",
+    "union_origins",
+    "landing_page_contacts",
+    "host_fetch_sessions",
+    "host_interleave",
+    "shuffle_host_spread",
+    "review_sample",
+    "attempted_count",
+    "first_contact_page",
+    "fetch_model_evaluation",
+    "approx_domain_heavy_hitters",
+]
+
+
+@pytest.mark.parametrize("name", JOINING_REPORTS)
+def test_no_join_lists_all_pairs(spark, name):
+    """Every join is an equi-join: no cartesian product or nested-loop join, subqueries included."""
+    df = getattr(R, name)(spark, scale_dir("sf0.01"))
+    kinds = {n.nodeName() for n in _nodes(df._jdf.queryExecution().executedPlan())}
+    assert not kinds & {"CartesianProduct", "BroadcastNestedLoopJoin"}, kinds
