@@ -8,7 +8,6 @@ be changed through the operator functions they wrap.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailtrail.operators import contacts as C
 from mailtrail.operators import fetches as FE

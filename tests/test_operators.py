@@ -7,7 +7,6 @@ import random
 import tempfile
 from datetime import datetime, timedelta
 
-import duckdb
 import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
