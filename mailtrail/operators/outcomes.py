@@ -45,8 +45,9 @@ def decide_items(
 ) -> DataFrame:
     """Every sheet line with its status and the deciding fetch.
 
-    Columns: entry_id, key, status, publisher, chosen_url, deciding_fetch_id, used_retry, word,
-    host, first_failed_page, pdf_with_failed_page, download_s, processing_s, total_s.
+    Columns: entry_id, key, status, publisher (as the rule reads it), metadata_publisher (the
+    field's text, null when missing), chosen_url, deciding_fetch_id, used_retry, word, host,
+    first_failed_page, pdf_with_failed_page, download_s, processing_s, total_s.
     ``on_missing`` says what a body without a publisher field means (see ``publisher_text``).
     """
     lines = line_metadata(doi_list, oa_metadata)
@@ -80,6 +81,7 @@ def decide_items(
         "key",
         status.alias("status"),
         pub.alias("publisher"),
+        F.col("publisher").alias("metadata_publisher"),
         "chosen_url",
         "deciding_fetch_id",
         used_retry.alias("used_retry"),

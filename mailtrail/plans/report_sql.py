@@ -114,7 +114,7 @@ _ITEMS = (
     + _PAGES
     + """,
 it AS (
-  SELECT l.entry_id, l.key, l.pub AS publisher, fs.deciding_fetch_id, coalesce(fs.used_retry, false) AS used_retry,
+  SELECT l.entry_id, l.key, l.pub AS publisher, l.publisher AS metadata_publisher, fs.deciding_fetch_id, coalesce(fs.used_retry, false) AS used_retry,
          d.word, d.host, d.started_at, pf.first_failed_page,
          CASE WHEN NOT l.resolved THEN 'key_not_found'
               WHEN NOT l.parsed OR l.pub IS NULL THEN 'processing_failed'
@@ -140,7 +140,7 @@ io AS (
   SELECT *, CASE WHEN status IN ('pdf_ok', 'pdf_retry_ok') THEN doc_emails ELSE 0 END AS n_emails FROM it),
 ct AS (
   SELECT io.entry_id, io.key, em.email, CASE WHEN io.used_retry THEN 'pdf fallback' ELSE 'pdf normal' END AS origin,
-         em.fetch_id, em.page_no, em.match_no, io.publisher
+         em.fetch_id, em.page_no, em.match_no, io.publisher, io.metadata_publisher
   FROM io JOIN em ON em.fetch_id = io.deciding_fetch_id
   WHERE io.status IN ('pdf_ok', 'pdf_retry_ok'))
 """
@@ -420,8 +420,8 @@ OUTPUT_ORDER_SQL = _ITEMS + """
 SELECT row_number() OVER (ORDER BY entry_id, page_no, match_no) AS row_no, entry_id, page_no, match_no, email FROM ct"""
 
 REVIEW_SAMPLE_SQL = _ITEMS + """
-SELECT publisher, entry_id, page_no, match_no, email FROM (
-  SELECT *, row_number() OVER (PARTITION BY publisher
+SELECT metadata_publisher AS publisher, entry_id, page_no, match_no, email FROM (
+  SELECT *, row_number() OVER (PARTITION BY metadata_publisher
             ORDER BY md5('42|' || entry_id || '|' || page_no || '|' || match_no), entry_id, page_no, match_no) AS rn FROM ct)
 WHERE rn <= 5"""
 

@@ -8,6 +8,7 @@ be changed through the operator functions they wrap.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailtrail.operators import contacts as C
 from mailtrail.operators import fetches as FE
@@ -303,7 +304,8 @@ def review_sample(spark, data_dir, per: int = 5, seed: int = 42):
     t = _t(spark, data_dir)
     items = O.decide_items(t.doi_list, t.oa_metadata, t.fetch_log, t.pdf_pages)
     rows = C.document_contacts(items, P.page_facts(t.pdf_pages))
-    pubs = items.select("entry_id", "publisher")
+    # The publisher field as parsed: null for bodies without one (those lines still have contacts).
+    pubs = items.select("entry_id", F.col("metadata_publisher").alias("publisher"))
     return C.review_sample(rows.join(pubs, "entry_id", "inner"), per, seed)
 
 
