@@ -207,6 +207,24 @@ def first_contact_pages(items: DataFrame, facts: DataFrame) -> DataFrame:
     return g.select("first_page", "documents", (F.col("documents") / total).alias("share"), (running / total).alias("cumulative_share"))
 
 
+def yield_by_year(items_with_counts: DataFrame, doi_list: DataFrame) -> DataFrame:
+    """year, lines, resolved, pdf_lines, with_contacts, contact_rows per publication year of the sheet.
+
+    lines: sheet lines of the year (null year is its own group); resolved: lines whose key
+    resolves; pdf_lines: lines with a pdf status; with_contacts: lines with n_emails above 0;
+    contact_rows: sum of n_emails. One grouped aggregate after a join on entry_id.
+    """
+    years = doi_list.select("entry_id", "year")
+    j = items_with_counts.select("entry_id", "status", "n_emails").join(years, "entry_id", "inner")
+    return j.groupBy("year").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("status") != "key_not_found").alias("resolved"),
+        F.count_if(F.col("status").isin(*PDF_STATUSES)).alias("pdf_lines"),
+        F.count_if(F.col("n_emails") > 0).alias("with_contacts"),
+        F.sum("n_emails").cast("long").alias("contact_rows"),
+    )
+
+
 def contacts_per_publisher(items_with_counts: DataFrame) -> DataFrame:
     """publisher, lines, with_contacts, contact_rows over lines that resolved.
 

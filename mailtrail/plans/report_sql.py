@@ -498,6 +498,12 @@ f AS (
   FROM s)
 SELECT address, checks, n_rows, n_keys FROM f WHERE len(checks) > 0"""
 
+YIELD_BY_YEAR_SQL = _ITEMS + """
+SELECT d.year, count(*) AS lines, count(*) FILTER (WHERE io.status <> 'key_not_found') AS resolved,
+       count(*) FILTER (WHERE io.status IN ('pdf_ok', 'pdf_retry_ok')) AS pdf_lines,
+       count(*) FILTER (WHERE io.n_emails > 0) AS with_contacts, sum(io.n_emails) AS contact_rows
+FROM io JOIN doi_list d ON d.entry_id = io.entry_id GROUP BY d.year"""
+
 WRITE_CONTACTS_PARQUET_SQL = CONTACT_EXTRACTION_BATCH_SQL
 
 CONTACT_EXTRACTION_JOB_SQL = CONTACT_EXTRACTION_BATCH_SQL

@@ -260,6 +260,11 @@ def first_contact_page(spark, data_dir):
     return O.first_contact_pages(outcomes_with_counts(t), P.page_facts(t.pdf_pages))
 
 
+def yield_by_year(spark, data_dir):
+    t = _t(spark, data_dir)
+    return O.yield_by_year(outcomes_with_counts(t), t.doi_list)
+
+
 def contacts_per_publisher(spark, data_dir):
     return O.contacts_per_publisher(outcomes_with_counts(_t(spark, data_dir)))
 
