@@ -56,8 +56,11 @@ def document_pages(pdf_pages: DataFrame) -> DataFrame:
 
     n_pages comes from a grouped count joined back on fetch_id (a join, not a window: a window
     would put every page of the hot volume into one task; the join's skewed side is split by AQE).
+    Texts are exchanged for the de-duplication and, unless the counts are broadcast, for the join.
     """
-    pages = pdf_pages.dropDuplicates(["fetch_id", "page_no"]).select(
+    # Hash-partitioned on (fetch_id, page_no) first: copies meet in one task and the de-duplication
+    # sorts each page text once there, instead of once more on the map side before the exchange.
+    pages = pdf_pages.repartition("fetch_id", "page_no").dropDuplicates(["fetch_id", "page_no"]).select(
         "fetch_id", "page_no", F.coalesce(F.col("text"), F.lit("")).alias("text"), F.col("error").isNotNull().alias("failed")
     )
     counts = pdf_pages.select("fetch_id", "page_no").distinct().groupBy("fetch_id").agg(
