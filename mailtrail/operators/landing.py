@@ -67,7 +67,14 @@ def selector_text(landing_pages: DataFrame, container: str = "e-address", target
     Pages reach Python in Arrow batches; on large markup, cap their size with
     ``spark.sql.execution.arrow.maxBytesPerBatch`` (the result does not depend on it).
     """
-    pages = landing_pages.select("capture_id", "html").where(F.col("html").isNotNull())
+    html = F.col("html")
+    # Only pages that can hold a panel go to Python. Class values reach the parser as written
+    # unless a class attribute holds a character reference (which it decodes), so a page without
+    # such an attribute needs both class names literally in its markup.
+    # The three value forms the parser reads: double-quoted, single-quoted, unquoted.
+    encoded_class = html.rlike(r"""(?i)class\s*=\s*(?:"[^"]*&|'[^']*&|[^\s>]*&)""")
+    may_hold = (F.contains(html, F.lit(container)) & F.contains(html, F.lit(target))) | encoded_class
+    pages = landing_pages.select("capture_id", "html").where(html.isNotNull() & may_hold)
     return pages.mapInPandas(_selector_rows(container, target), SELECTOR_SCHEMA)
 
 

@@ -288,3 +288,29 @@ def test_pages_without_panels_give_no_rows(spark):
         "capture_id long, html string",
     ).repartition(3)
     assert selector_text(pages).collect() == []
+
+
+def test_panel_prefilter_keeps_every_page_the_parser_reads(spark):
+    """Pages (markup made up for the test) whose class names are written with character references
+    or where one class name is absent: the JVM prefilter must not change what the parser finds."""
+    from mailtrail.functions.html import select_texts
+    from mailtrail.operators.landing import selector_text
+
+    span = '<span class="anchor-text">a@b.org</span>'
+    markup = [
+        f'<div class="e-address">{span}</div>',
+        f'<div class="e&#45;address">{span}</div>',
+        f"<div CLASS='x e&#x2d;address'>{span}</div>",
+        f'<div class=e&#45;address>{span}</div>',
+        f'<div class="a>b e&#45;address">{span}</div>',
+        '<div class="e-address"><span class="anchor&#45;text">c@d.org</span></div>',
+        '<div class="e-address"><span class="other">no</span></div>',
+        f"<p>{span}</p>",
+        "<p>nothing &amp; more</p>",
+    ]
+    pages = spark.createDataFrame(list(enumerate(markup)), "capture_id long, html string")
+    got = sorted(tuple(r) for r in selector_text(pages).collect())
+    want = sorted(
+        (i, n, t) for i, m in enumerate(markup) for n, t in enumerate(select_texts(m, "e-address", "anchor-text"), start=1)
+    )
+    assert got == want and len(want) == 6
