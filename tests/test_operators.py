@@ -314,3 +314,61 @@ def test_panel_prefilter_keeps_every_page_the_parser_reads(spark):
         (i, n, t) for i, m in enumerate(markup) for n, t in enumerate(select_texts(m, "e-address", "anchor-text"), start=1)
     )
     assert got == want and len(want) == 6
+
+
+def _arriving_files(folder: str, table: str, src: str, parts: int = 4):
+    """The table split, in its own row order, into ``parts`` files; a slice of the first is shipped
+    again inside the last."""
+    import pyarrow as pa
+
+    data = pq.read_table(os.path.join(folder, f"{table}.parquet"))
+    n = data.num_rows
+    cuts = [i * n // parts for i in range(parts)] + [n]
+    pieces = [data.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(parts)]
+    pieces[-1] = pa.concat_tables([pieces[-1], pieces[0].slice(0, 50)])
+    os.makedirs(src)
+    for i, p in enumerate(pieces):
+        yield lambda i=i, p=p: pq.write_table(p, os.path.join(src, f"part{i}.parquet"))
+
+
+def test_hourly_fetch_counts_survive_a_restart(spark):
+    from mailtrail.plans.report_sql import WINDOWED_FETCH_COUNTS_SQL
+    from mailtrail.streaming.contacts_stream import hourly_fetch_counts, start_hourly_fetch_counts
+
+    folder = scale_dir("sf0.01")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out, ckpt = (os.path.join(work, d) for d in ("fetches", "out", "ckpt"))
+    writes = list(_arriving_files(folder, "fetch_log", src))
+    for w in writes[:2]:
+        w()
+    start_hourly_fetch_counts(spark, src, out, ckpt).awaitTermination()
+    first = hourly_fetch_counts(spark, out).agg(F.sum("attempts")).first()[0]
+    for w in writes[2:]:
+        w()
+    start_hourly_fetch_counts(spark, src, out, ckpt).awaitTermination()
+    got = spark_rows(hourly_fetch_counts(spark, out))
+    want = duck_rows(duck(folder), WINDOWED_FETCH_COUNTS_SQL)
+    assert 0 < first < sum(r[2] for r in got)
+    assert got == want
+
+
+def test_first_sightings_survive_a_restart(spark):
+    from mailtrail.plans.report_sql import STREAM_DEDUP_CONTACTS_SQL
+    from mailtrail.streaming.contacts_stream import first_sightings, start_first_sightings
+
+    folder = scale_dir("sf0.01")
+    t = Tables.read(spark, folder)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out, ckpt = (os.path.join(work, d) for d in ("pages", "out", "ckpt"))
+    writes = list(_arriving_files(folder, "pdf_pages", src))
+    for w in writes[:2]:
+        w()
+    start_first_sightings(spark, t, src, out, ckpt).awaitTermination()
+    first = first_sightings(spark, out).count()
+    for w in writes[2:]:
+        w()
+    start_first_sightings(spark, t, src, out, ckpt).awaitTermination()
+    got = spark_rows(first_sightings(spark, out))
+    want = duck_rows(duck(folder), STREAM_DEDUP_CONTACTS_SQL)
+    assert 0 < first < len(got)
+    assert got == want
