@@ -15,7 +15,7 @@ from mailtrail.functions.emails import find_emails
 
 
 def page_facts(pdf_pages: DataFrame, fetch_ids: DataFrame | None = None) -> DataFrame:
-    """One row per distinct (fetch_id, page_no): failed, blank, emails (array), n_chars.
+    """One row per distinct (fetch_id, page_no): failed, blank, emails (array).
 
     Pages delivered twice are identical rows, so their facts are identical too and a plain
     ``distinct`` over the narrow facts removes the copies: a hash aggregate with map-side
@@ -33,7 +33,6 @@ def page_facts(pdf_pages: DataFrame, fetch_ids: DataFrame | None = None) -> Data
         F.col("error").isNotNull().alias("failed"),
         (text.isNull() | (text == "")).alias("blank"),
         find_emails(text).alias("emails"),
-        F.length(F.coalesce(text, F.lit(""))).cast("long").alias("n_chars"),
     )
     if fetch_ids is not None:
         facts = facts.join(fetch_ids.select("fetch_id").distinct(), "fetch_id", "left_semi")
