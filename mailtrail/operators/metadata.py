@@ -60,6 +60,26 @@ def parse_fields(df: DataFrame, body: str = "body") -> DataFrame:
     )
 
 
+def location_candidates(oa_metadata: DataFrame) -> DataFrame:
+    """lookup_id, candidate_no, candidate_url, host_type for every entry of a found body's
+    ``oa_locations`` array.
+
+    candidate_no is the 1-based position in the array; candidate_url the entry's PDF link, else
+    its landing link (the chosen_url rule); host_type the entry's text field. Fields that are not
+    strings count as absent. Bodies are parsed on the map side; only these narrow rows leave it.
+    """
+    found = oa_metadata.where(F.col("http_status") == 200).select("lookup_id", M.parse_body(F.col("body")).alias("_v"))
+    entries = F.try_variant_get(F.col("_v"), "$.oa_locations", "array<variant>")
+    rows = found.select("lookup_id", F.posexplode(entries).alias("_pos", "_loc"))
+    loc = F.col("_loc")
+    return rows.select(
+        "lookup_id",
+        (F.col("_pos") + 1).cast("int").alias("candidate_no"),
+        M.first_usable_url(M.string_field(loc, "$.url_for_pdf"), M.string_field(loc, "$.url")).alias("candidate_url"),
+        M.string_field(loc, "$.host_type").alias("host_type"),
+    )
+
+
 FIELD_COLUMNS = ["parsed", "publisher_state", "publisher", "location_state", "pdf_url", "landing_url", "chosen_url"]
 
 

@@ -225,6 +225,27 @@ def yield_by_year(items_with_counts: DataFrame, doi_list: DataFrame) -> DataFram
     )
 
 
+def refetch_candidates(items: DataFrame, doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
+    """entry_id, key, status, candidate_no, candidate_url, host_type: other places to fetch from.
+
+    Lines that reached the fetch stage (resolved, parsed, publisher kept, a URL chosen) but ended
+    without a PDF get every entry of their latest found body's oa_locations whose URL differs
+    from the chosen one, in list order. Joins are on entry_id and lookup_id, one row per line and
+    per lookup on the narrow sides.
+    """
+    from mailtrail.operators.metadata import location_candidates, resolved_lines
+
+    reached = items.where(
+        F.col("publisher").isNotNull()
+        & F.col("chosen_url").isNotNull()
+        & ~F.col("status").isin("key_not_found", "publisher_excluded", "no_url", *PDF_STATUSES)
+    ).select("entry_id", "key", "status", "chosen_url")
+    looked = resolved_lines(doi_list, oa_metadata).select("entry_id", "lookup_id")
+    j = reached.join(looked, "entry_id", "inner").join(location_candidates(oa_metadata), "lookup_id", "inner")
+    keep = F.col("candidate_url").isNotNull() & (F.col("candidate_url") != F.col("chosen_url"))
+    return j.where(keep).select("entry_id", "key", "status", "candidate_no", "candidate_url", "host_type")
+
+
 def contacts_per_publisher(items_with_counts: DataFrame) -> DataFrame:
     """publisher, lines, with_contacts, contact_rows over lines that resolved.
 

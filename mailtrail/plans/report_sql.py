@@ -504,6 +504,24 @@ SELECT d.year, count(*) AS lines, count(*) FILTER (WHERE io.status <> 'key_not_f
        count(*) FILTER (WHERE io.n_emails > 0) AS with_contacts, sum(io.n_emails) AS contact_rows
 FROM io JOIN doi_list d ON d.entry_id = io.entry_id GROUP BY d.year"""
 
+REFETCH_CANDIDATES_SQL = _ITEMS + """,
+arr AS (
+  SELECT lookup_id, json_extract(body, '$.oa_locations[*]') AS locs FROM oa_metadata
+  WHERE http_status = 200 AND coalesce(json_valid(body), false) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.oa_locations') = 'ARRAY'),
+loc AS (SELECT lookup_id, generate_subscripts(locs, 1) AS candidate_no, unnest(locs) AS e FROM arr),
+cand AS (
+  SELECT lookup_id, candidate_no,
+    coalesce(nullif(CASE WHEN json_type(e, '$.url_for_pdf') = 'VARCHAR' THEN e->>'$.url_for_pdf' END, ''),
+             nullif(CASE WHEN json_type(e, '$.url') = 'VARCHAR' THEN e->>'$.url' END, '')) AS candidate_url,
+    CASE WHEN json_type(e, '$.host_type') = 'VARCHAR' THEN e->>'$.host_type' END AS host_type
+  FROM loc)
+SELECT io.entry_id, io.key, io.status, cand.candidate_no, cand.candidate_url, cand.host_type
+FROM io JOIN lines l ON l.entry_id = io.entry_id JOIN cand ON cand.lookup_id = l.lookup_id
+WHERE io.publisher IS NOT NULL AND l.chosen_url IS NOT NULL
+  AND io.status NOT IN ('key_not_found', 'publisher_excluded', 'no_url', 'pdf_ok', 'pdf_retry_ok')
+  AND cand.candidate_url IS NOT NULL AND cand.candidate_url <> l.chosen_url"""
+
 WRITE_CONTACTS_PARQUET_SQL = CONTACT_EXTRACTION_BATCH_SQL
 
 CONTACT_EXTRACTION_JOB_SQL = CONTACT_EXTRACTION_BATCH_SQL

@@ -265,6 +265,12 @@ def yield_by_year(spark, data_dir):
     return O.yield_by_year(outcomes_with_counts(t), t.doi_list)
 
 
+def refetch_candidates(spark, data_dir):
+    t = _t(spark, data_dir)
+    items = O.decide_items(t.doi_list, t.oa_metadata, t.fetch_log, t.pdf_pages)
+    return O.refetch_candidates(items, t.doi_list, t.oa_metadata)
+
+
 def contacts_per_publisher(spark, data_dir):
     return O.contacts_per_publisher(outcomes_with_counts(_t(spark, data_dir)))
 

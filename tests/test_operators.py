@@ -372,3 +372,30 @@ def test_first_sightings_survive_a_restart(spark):
     want = duck_rows(duck(folder), STREAM_DEDUP_CONTACTS_SQL)
     assert 0 < first < len(got)
     assert got == want
+
+
+def test_location_candidates_read_only_string_links(spark):
+    """oa_locations entries of made-up bodies: odd entries give no link, never an error."""
+    from mailtrail.operators.metadata import location_candidates
+    from mailtrail.sources.tables import OA_METADATA
+
+    t0 = datetime(2026, 1, 5)
+    locs = '[{"url_for_pdf": 5, "url": "https://a.example/x"}, null, 3, {"url_for_pdf": "", "url": ""}, ' \
+           '{"url_for_pdf": "https://a.example/p.pdf", "host_type": "repository"}]'
+    meta = spark.createDataFrame(
+        [
+            (1, "10.1000/a", t0, 200, '{"oa_locations": ' + locs + "}"),
+            (2, "10.1000/b", t0, 200, '{"oa_locations": "not a list"}'),
+            (3, "10.1000/c", t0, 404, '{"oa_locations": [{"url": "https://a.example/y"}]}'),
+            (4, "10.1000/d", t0, 200, "not json"),
+        ],
+        OA_METADATA,
+    )
+    got = sorted(tuple(r) for r in location_candidates(meta).collect())
+    assert got == [
+        (1, 1, "https://a.example/x", None),
+        (1, 2, None, None),
+        (1, 3, None, None),
+        (1, 4, None, None),
+        (1, 5, "https://a.example/p.pdf", "repository"),
+    ]

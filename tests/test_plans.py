@@ -50,6 +50,8 @@ NARROW_REPORTS = [
     "slowest_items",
     "top_email_domains",
     "fetch_success_model",
+    "refetch_candidates",
+    "yield_by_year",
 ]
 
 
