@@ -261,7 +261,9 @@ def metadata_changes(oa_metadata: DataFrame) -> DataFrame:
     Both lookups come from grouped max aggregates (the latest, then the latest of the rest), so no
     key's history is ever collected into one task.
     """
-    chosen = parse_fields(oa_metadata).select(
+    # Only found answers carry a URL, so only their bodies are parsed.
+    found_body = F.when(F.col("http_status") == 200, F.col("body")).alias("body")
+    chosen = parse_fields(oa_metadata.select("lookup_id", "doi", "looked_up_at", "http_status", found_body)).select(
         "lookup_id",
         "doi",
         "looked_up_at",
