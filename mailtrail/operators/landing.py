@@ -30,7 +30,10 @@ SELECTOR_SCHEMA = T.StructType(
 
 def html_emails(landing_pages: DataFrame) -> DataFrame:
     """capture_id, match_no, email: pattern matches in the raw markup (tags and attributes included)."""
-    return landing_pages.select("capture_id", F.posexplode(find_emails(F.col("html"))).alias("_pos", "email")).select(
+    # Outer form plus a position filter: same rows, and no inferred size filter that would run
+    # the pattern a second time before the explode.
+    found = landing_pages.select("capture_id", F.posexplode_outer(find_emails(F.col("html"))).alias("_pos", "email"))
+    return found.where(F.col("_pos").isNotNull()).select(
         "capture_id", (F.col("_pos") + 1).cast("int").alias("match_no"), "email"
     )
 

@@ -70,7 +70,9 @@ def location_candidates(oa_metadata: DataFrame) -> DataFrame:
     """
     found = oa_metadata.where(F.col("http_status") == 200).select("lookup_id", M.parse_body(F.col("body")).alias("_v"))
     entries = F.try_variant_get(F.col("_v"), "$.oa_locations", "array<variant>")
-    rows = found.select("lookup_id", F.posexplode(entries).alias("_pos", "_loc"))
+    # Outer form plus a position filter (JSON-null entries keep their row): no inferred size
+    # filter that would parse the body a second time.
+    rows = found.select("lookup_id", F.posexplode_outer(entries).alias("_pos", "_loc")).where(F.col("_pos").isNotNull())
     loc = F.col("_loc")
     return rows.select(
         "lookup_id",

@@ -84,8 +84,14 @@ def page_error_partial(pdf_pages: DataFrame) -> DataFrame:
 
 
 def matches(facts: DataFrame) -> DataFrame:
-    """fetch_id, page_no, match_no (1-based within the page), email: one row per match, duplicates kept."""
-    return facts.select("fetch_id", "page_no", F.posexplode("emails").alias("_pos", "email")).select(
+    """fetch_id, page_no, match_no (1-based within the page), email: one row per match, duplicates kept.
+
+    The outer form plus a null filter gives the same rows as a plain explode, but leaves the
+    optimizer no ``size(emails) > 0`` filter to infer and push below the projection, where it
+    would run the pattern a second and third time on every page.
+    """
+    exploded = facts.select("fetch_id", "page_no", F.posexplode_outer("emails").alias("_pos", "email"))
+    return exploded.where(F.col("_pos").isNotNull()).select(
         "fetch_id", "page_no", (F.col("_pos") + 1).cast("int").alias("match_no"), "email"
     )
 

@@ -110,6 +110,38 @@ def _only_lines(df: DataFrame, lines: DataFrame) -> DataFrame:
     return df.join(F.broadcast(lines.select("entry_id")), "entry_id", "left_semi")
 
 
+@dataclass(frozen=True)
+class CappedFrames:
+    """Inputs and per-line decisions of a capped run, cut down to its lines."""
+
+    tables: Tables
+    items: DataFrame
+    facts: DataFrame
+
+
+def capped_frames(t: Tables, lines: DataFrame, needle: str = ME.DEFAULT_NEEDLE) -> CappedFrames:
+    """The capped lines' decisions and page facts, computed from their own share of every input.
+
+    A line's decision depends only on its key's lookups, the fetches of its key and the pages of
+    its deciding fetch. So the sheet, lookups, fetches and landing pages are cut to the capped
+    lines' keys, and the pages to their deciding fetches, before anything is parsed, decided or
+    matched. Keys and deciding fetches number at most n (the cap), so those semi-joins broadcast
+    them: each input is filtered where it is scanned, and nothing else is shuffled for the cut.
+    """
+    sheet = _only_lines(t.doi_list, lines)
+    keys = F.broadcast(S.sheet_keys(sheet).where(F.col("key").isNotNull()).select(F.col("key").alias("doi")).distinct())
+    meta = t.oa_metadata.join(keys, "doi", "left_semi")
+    fetches = t.fetch_log.join(keys, "doi", "left_semi")
+    landing = t.landing_pages.join(keys, "doi", "left_semi")
+    # Page failures are read from the narrow (fetch_id, page_no, error) columns of these fetches.
+    failures = t.pdf_pages.join(fetches.select("fetch_id"), "fetch_id", "left_semi")
+    cut = Tables(sheet, meta, fetches, failures, landing)
+    items = O.decide_items(sheet, meta, fetches, failures, needle)
+    deciding = F.broadcast(items.where(F.col("deciding_fetch_id").isNotNull()).select(F.col("deciding_fetch_id").alias("fetch_id")))
+    facts = P.page_facts(t.pdf_pages.join(deciding, "fetch_id", "left_semi"))
+    return CappedFrames(cut, items, facts)
+
+
 def sequential_capped_run(
     t: Tables, n: int = 20, environment: str = "residential", needle: str = ME.DEFAULT_NEEDLE
 ) -> DataFrame:
@@ -119,9 +151,9 @@ def sequential_capped_run(
     rows first), match_no.
     """
     lines = S.first_n_keys(t.doi_list, n)
-    items, facts = extraction_frames(t, needle, materialize_pages=False)
-    docs = C.document_contacts(_only_lines(items, lines), facts, keep_pages_before_failure=True)
-    page = _only_lines(L.landing_page_contacts(t.doi_list, t.oa_metadata, t.landing_pages, environment, needle), lines)
+    c = capped_frames(t, lines, needle)
+    docs = C.document_contacts(c.items, c.facts, keep_pages_before_failure=True)
+    page = L.landing_page_contacts(c.tables.doi_list, c.tables.oa_metadata, c.tables.landing_pages, environment, needle)
     both = docs.select("entry_id", "email", "origin", "page_no", "match_no").unionByName(
         page.select(
             "entry_id", "email", "origin", F.lit(None).cast("int").alias("page_no"), F.col("contact_no").alias("match_no")
@@ -152,10 +184,9 @@ def run_sequential_capped(
 def shuffled_capped_run(t: Tables, n: int = 50, seed: int = 42, needle: str = ME.DEFAULT_NEEDLE):
     """The latest run: seeded order, first n lines, document branch only; (contacts, outcomes)."""
     lines = S.first_n_shuffled(t.doi_list, n, seed)
-    items, facts = extraction_frames(t, needle, materialize_pages=False)
-    chosen = _only_lines(items, lines)
-    contacts = C.document_contacts(chosen, facts)
-    outcomes = O.with_email_counts(chosen, facts).select(*O.OUTCOME_COLUMNS)
+    c = capped_frames(t, lines, needle)
+    contacts = C.document_contacts(c.items, c.facts)
+    outcomes = O.with_email_counts(c.items, c.facts).select(*O.OUTCOME_COLUMNS)
     return contacts, outcomes
 
 
@@ -176,8 +207,8 @@ def resolved_cap_run(t: Tables, n: int = 50, needle: str = ME.DEFAULT_NEEDLE) ->
     Columns: entry_id, item, email, origin, page_no, match_no.
     """
     lines = ME.first_n_resolved(t.doi_list, t.oa_metadata, n)
-    items, facts = extraction_frames(t, needle, materialize_pages=False)
-    docs = C.document_contacts(_only_lines(items, lines), facts, keep_pages_before_failure=True)
+    c = capped_frames(t, lines, needle)
+    docs = C.document_contacts(c.items, c.facts, keep_pages_before_failure=True)
     j = docs.join(F.broadcast(lines.select("entry_id", "ordinal")), "entry_id", "inner")
     return j.select("entry_id", S.ordinal_label("ordinal").alias("item"), "email", "origin", "page_no", "match_no")
 

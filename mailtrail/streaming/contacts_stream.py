@@ -68,9 +68,15 @@ def stream_matches(pages: DataFrame, items: DataFrame, lateness: str = DEFAULT_L
         .dropDuplicatesWithinWatermark(["fetch_id", "page_no"])
         .where(F.col("error").isNull())
     )
-    m = fresh.select(
-        "fetch_id", "page_no", "extracted_at", F.posexplode(find_emails(F.col("text"))).alias("_pos", "email")
-    ).withColumn("match_no", (F.col("_pos") + 1).cast("int"))
+    # Outer form plus a position filter: same rows, and no inferred size filter that would run
+    # the pattern again before the explode.
+    m = (
+        fresh.select(
+            "fetch_id", "page_no", "extracted_at", F.posexplode_outer(find_emails(F.col("text"))).alias("_pos", "email")
+        )
+        .where(F.col("_pos").isNotNull())
+        .withColumn("match_no", (F.col("_pos") + 1).cast("int"))
+    )
     return m.join(items, "fetch_id", "inner")
 
 
