@@ -130,3 +130,10 @@ def test_no_join_lists_all_pairs(spark, name):
     df = getattr(R, name)(spark, scale_dir("sf0.01"))
     kinds = {n.nodeName() for n in _nodes(df._jdf.queryExecution().executedPlan())}
     assert not kinds & {"CartesianProduct", "BroadcastNestedLoopJoin"}, kinds
+
+
+@pytest.mark.parametrize("name", ["extract_emails", "match_counts", "item_outcomes", "distinct_contacts", "html_emails"])
+def test_the_pattern_runs_once_per_text(spark, name):
+    """One evaluation of the address pattern in the plan: no inferred filter repeats it."""
+    plan = getattr(R, name)(spark, scale_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
