@@ -126,7 +126,9 @@ def capped_frames(t: Tables, lines: DataFrame, needle: str = ME.DEFAULT_NEEDLE)
     its deciding fetch. So the sheet, lookups, fetches and landing pages are cut to the capped
     lines' keys, and the pages to their deciding fetches, before anything is parsed, decided or
     matched. Keys and deciding fetches number at most n (the cap), so those semi-joins broadcast
-    them: each input is filtered where it is scanned, and nothing else is shuffled for the cut.
+    them and each input is filtered where it is scanned. The page-failure cut uses every fetch of
+    those keys, which has no such bound, so it is left to AQE; it reads only the narrow
+    (fetch_id, page_no, error) columns.
     """
     sheet = _only_lines(t.doi_list, lines)
     keys = F.broadcast(S.sheet_keys(sheet).where(F.col("key").isNotNull()).select(F.col("key").alias("doi")).distinct())
