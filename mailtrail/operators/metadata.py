@@ -299,7 +299,10 @@ def metadata_snapshot(oa_metadata: DataFrame) -> tuple[DataFrame, DataFrame]:
     snapshot = found.where(F.col("parsed")).select(
         "doi", "looked_up_at", publisher_text().alias("publisher"), "pdf_url", "landing_url", "chosen_url"
     )
-    # Only the few unparsable bodies are fetched back, by lookup id.
+    # Only the few unparsable bodies are fetched back, by lookup id. They are picked out on the map
+    # side first (found answers whose body is not a JSON object), so the semi-join never moves
+    # the bodies of good answers.
     bad = found.where(~F.col("parsed")).select("lookup_id")
-    quarantine = oa_metadata.join(bad, "lookup_id", "left_semi").select("lookup_id", "doi", "body")
+    unparsed = oa_metadata.where((F.col("http_status") == 200) & ~M.is_object(M.parse_body(F.col("body"))))
+    quarantine = unparsed.join(bad, "lookup_id", "left_semi").select("lookup_id", "doi", "body")
     return snapshot, quarantine

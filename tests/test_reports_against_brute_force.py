@@ -201,3 +201,23 @@ def test_host_download_times_against_exact_counts_and_ranks(spark, folder, con):
                 continue
             assert any(abs(v - x) < 1e-6 for x in xs)
             assert sum(x < v - 1e-9 for x in xs) <= p * len(xs) <= sum(x <= v + 1e-9 for x in xs)
+
+
+def test_quarantine_holds_exactly_the_unparsable_latest_answers(spark, folder, con):
+    """Latest found answers whose body is not a JSON object, with their bodies, and nothing else."""
+    from mailtrail.operators.metadata import metadata_snapshot
+    from mailtrail.sources import Tables
+
+    _, quarantine = metadata_snapshot(Tables.read(spark, folder).oa_metadata)
+    got = sorted(tuple(r) for r in quarantine.collect())
+    want = sorted(
+        con.execute(
+            """SELECT lookup_id, doi, body FROM (
+                 SELECT *, row_number() OVER (PARTITION BY doi ORDER BY looked_up_at DESC, lookup_id DESC) AS rn
+                 FROM oa_metadata)
+               WHERE rn = 1 AND http_status = 200
+                 AND NOT (coalesce(json_valid(body), false)
+                          AND json_type(CASE WHEN coalesce(json_valid(body), false) THEN body END) = 'OBJECT')"""
+        ).fetchall()
+    )
+    assert got == want
