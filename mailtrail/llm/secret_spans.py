@@ -22,8 +22,8 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 #: Character classes, the narrowest first, and the bits per character that a window must reach.
 CLASSES = (("^[0-9]+$", 3.1), ("^[0-9A-Fa-f-]+$", 3.2), ("^[0-9A-Za-z+/_=-]+$", 3.9))
-#: UUIDs, URL-like paths of words, and values that say themselves that they are examples.
-ALLOWED = r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$|^/?([a-z]+[/_-])+[a-z0-9]*$|example|placeholder|changeme|xxxx"
+#: UUIDs, names and paths that end in a short number, and values that say that they are examples.
+ALLOWED = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^[a-z/_-]*[0-9]{0,4}$|(?i:example|placeholder|changeme|xxxx)"
 KINDS = ("assign", "access", "hex", "entropy")
 
 
@@ -34,21 +34,22 @@ def _bits(count: Column) -> Column:
 def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     """The largest entropy, in bits per character, of any ``window`` neighbouring characters (shorter: 0)."""
 
-    def slide(state, i):
-        inside = F.substring(text, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        leaves, enters = F.substring(inside, F.lit(1), F.lit(1)), F.substring(text, i, F.lit(1))
-        rest = F.when(i > window, F.substring(inside, F.lit(2), F.lit(window))).otherwise(inside)
+    def count(part, of):
+        return F.length(part) - F.length(F.replace(part, of, F.lit("")))
 
-        def count(part, of):
-            return F.length(part) - F.length(F.replace(part, of, F.lit("")))
+    def slide(state, enters):
+        full = F.length(state["inside"]) == window
+        leaves = F.substring(state["inside"], 1, 1)
+        held = count(state["inside"], leaves)
+        rest = F.when(full, F.substring(state["inside"], 2, window)).otherwise(state["inside"])
+        more = count(rest, enters)
+        total = state["total"] - F.when(full, _bits(held) - _bits(held - 1)).otherwise(F.lit(0.0)) + _bits(more + 1) - _bits(more)
+        inside = F.concat(rest, enters)
+        bits = F.when(F.length(inside) == window, F.log2(F.lit(window)) - total / window).otherwise(F.lit(0.0))
+        return F.struct(inside.alias("inside"), total.alias("total"), F.greatest(state["peak"], bits).alias("peak"))
 
-        out = F.when(i > window, _bits(count(inside, leaves)) - _bits(count(inside, leaves) - 1)).otherwise(F.lit(0.0))
-        total = state["total"] - out + _bits(count(rest, enters) + 1) - _bits(count(rest, enters))
-        peak = F.when(i >= window, F.greatest(state["peak"], F.log2(F.lit(window)) - total / window)).otherwise(F.lit(0.0))
-        return F.struct(total.alias("total"), peak.alias("peak"))
-
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), start, slide, lambda s: s["peak"])
+    start = F.struct(F.lit("").alias("inside"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
+    return F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), start, slide, lambda s: s["peak"])
 
 
 def _is_random(value: Column) -> Column:
@@ -81,7 +82,7 @@ def _spans(text: str, kind: str) -> Column:
     none = F.expr("cast(array() as array<struct<start: int, kind: int, end: int>>)")
     pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)), lambda m, g: F.struct(m.alias("m"), g.alias("g")))
     walked = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), lambda s, x: add(s, x["m"], x["g"]), lambda s: s["spans"])
-    return F.when(F.exists(found, passes), walked).otherwise(none)
+    return F.when(F.size(found) > 0, walked).otherwise(none)
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
