@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailtrail.llm.stored import stored
 from mailtrail.session import ship_package_to_workers
 
 ship_package_to_workers()
@@ -108,8 +109,9 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST) -> tuple[Dat
     document fill each slot (shard, source_no, slot, turn, doc_id, start, first, words). An empty
     table gives two empty ones.
     """
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
-    targets = source_targets(sized, weights, most).checkpoint()
+    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sized = stored(sized, "document-sizes")
+    targets = stored(source_targets(sized, weights, most), "source-targets")
     total = targets.agg(F.coalesce(F.sum("slots"), F.lit(0))).first()[0]
 
     known = targets.select(F.col("source").alias("name"), "source_no", "source_size", "target")
@@ -120,7 +122,7 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST) -> tuple[Dat
     stripes = rows.groupBy("source_no", "stripe").agg(F.sum("size").alias("n"))
     stripes = stripes.select("source_no", "stripe", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
     placed = rows.withColumn("within", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(stripes, ["source_no", "stripe"])
-    placed = placed.withColumn("start", F.col("offset") + F.col("within")).drop("offset", "within", "stripe").checkpoint()
+    placed = stored(placed.withColumn("start", F.col("offset") + F.col("within")).drop("offset", "within", "stripe"), "documents-in-sources")
 
     last = F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
     cut = placed.where("size > 0").select("*", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), last)).alias("block"))

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail.llm.shingles import SPREAD, mix, shingles, word_hashes
+from mailtrail.llm.stored import stored
 from mailtrail.llm.text_batches import pieces
 from mailtrail.operators.graph import SALTS, connected_components
-from mailtrail.session import checkpoint_root, ship_package_to_workers
+from mailtrail.session import ship_package_to_workers
 
 ship_package_to_workers()
 
@@ -158,7 +159,7 @@ def _verify(parts: DataFrame, docs: DataFrame, rarity, threshold: float) -> Data
     """Compare the documents of each part (part, doc_id, label), texts joined by id."""
     texts = docs.select("doc_id", F.lower("text").alias("text"))
     task = _compare(rarity, threshold)
-    return parts.join(texts, "doc_id").groupBy("part").applyInArrow(task, "doc_id long, hub long").distinct().checkpoint()
+    return stored(parts.join(texts, "doc_id").groupBy("part").applyInArrow(task, "doc_id long, hub long"), "document-links")
 
 
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -169,11 +170,10 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     the document that stays. Texts that are null or hold no word are linked with nothing, nor are
     rows without doc_id. Rows that share a doc_id are one document. Case and punctuation are ignored.
     """
-    checkpoint_root(docs.sparkSession)
     known = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     rarity = word_rarity(known)
     sketch = "doc_id long, same_a long, same_b long, bands array<long>"
-    samples = known.select("doc_id", F.lower("text").alias("text")).mapInArrow(_sample(rarity), sketch).checkpoint()
+    samples = stored(known.select("doc_id", F.lower("text").alias("text")).mapInArrow(_sample(rarity), sketch), "document-samples")
 
     same = ["same_a", "same_b"]
     firsts = samples.groupBy(same).agg(F.min("doc_id").alias("hub"))
@@ -183,14 +183,14 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     crowded = distinct.groupBy("band", "value").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub <> last")
     dealt = crowded.select("band", "value", "hub", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     salted = distinct.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    members = salted.join(dealt, ["band", "value", "salt"]).select("hub", "doc_id").distinct().checkpoint()
+    members = stored(salted.join(dealt, ["band", "value", "salt"]).select("hub", "doc_id").distinct(), "crowd-members")
 
     sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / CROWD).cast("int").alias("parts"))
     shelves = members.count() // CROWD + 1
     placed = members.join(sizes, "hub").withColumn("at", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
     # Small crowds share a part; a large one has parts of its own, each with the crowd's first document.
     shelf = F.when(F.col("parts") == 1, F.struct(F.lit(-1).cast("long").alias("hub"), F.pmod(F.xxhash64("hub"), F.lit(shelves)).alias("at")))
-    placed = placed.withColumn("part", F.coalesce(shelf, F.struct("hub", F.col("at").cast("long").alias("at")))).checkpoint()
+    placed = stored(placed.withColumn("part", F.coalesce(shelf, F.struct("hub", F.col("at").cast("long").alias("at")))), "crowd-parts")
     hubs = sizes.where("parts > 1").select(
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("at"), F.col("hub").alias("doc_id"), "hub"
     )
@@ -200,7 +200,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     large = placed.where("parts > 1").select("hub", "parts", "part", "doc_id")
     labels = connected_components(links, "doc_id", "hub")
-    large = large.join(labels, F.col("doc_id") == F.col("node"), "left").select("hub", "parts", "part", "doc_id", F.coalesce("component", "doc_id").alias("label")).checkpoint()
+    large = large.join(labels, F.col("doc_id") == F.col("node"), "left").select("hub", "parts", "part", "doc_id", F.coalesce("component", "doc_id").alias("label"))
+    large = stored(large, "large-crowds")
     groups = large.groupBy("hub", "label").agg(F.count(F.lit(1)).alias("n"))
     main = groups.groupBy("hub").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     apart = large.join(main, "hub").where("label <> main")

@@ -20,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailtrail.llm.stored import stored
 from mailtrail.llm.vector_columns import copy_key, matrix, usable
 from mailtrail.operators.graph import connected_components
-from mailtrail.session import checkpoint_root, ship_package_to_workers
+from mailtrail.session import ship_package_to_workers
 
 ship_package_to_workers()
 
@@ -156,7 +157,6 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     non-finite components link with nothing; vectors of different length never link. Rows that
     repeat a vector are copies of each other, also under one vec_id. Other columns are dropped.
     """
-    checkpoint_root(vectors.sparkSession)
     rows = vectors.select("vec_id", "embedding").withColumn("usable", usable("embedding"))
     rows = rows.withColumn("same", F.when(F.col("usable"), copy_key("embedding")))
     distinct = rows.where("usable").groupBy("same").agg(
@@ -164,7 +164,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     )
     item = distinct.schema["embedding"].dataType.simpleString()
     schema = f"rep long, copies long, embedding {item}, dim int, cells array<int>, code binary, factor double"
-    sketches = distinct.where("rep is not null").select("rep", "copies", "embedding").mapInArrow(_sketch, schema).checkpoint()
+    sketches = distinct.where("rep is not null").select("rep", "copies", "embedding").mapInArrow(_sketch, schema)
+    sketches = stored(sketches, "vector-sketches")
 
     placed = sketches.select("*", F.explode("cells").alias("cell"))
     sizes = placed.groupBy("dim", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
@@ -172,7 +173,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     met = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
         "*", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
     )
-    links = met.groupBy("dim", "cell", "left", "right").applyInArrow(_links_in(threshold), "rep long, links long, hub long").checkpoint()
+    links = met.groupBy("dim", "cell", "left", "right").applyInArrow(_links_in(threshold), "rep long, links long, hub long")
+    links = stored(links, "vector-links")
 
     groups = connected_components(links, "rep", "hub")
     totals = links.groupBy("rep").agg(F.sum("links").alias("links"))

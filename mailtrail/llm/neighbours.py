@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailtrail.llm.stored import stored
 from mailtrail.llm.vector_columns import copy_key, matrix, usable
-from mailtrail.session import checkpoint_root, ship_package_to_workers
+from mailtrail.session import ship_package_to_workers
 
 ship_package_to_workers()
 
@@ -111,7 +112,7 @@ def build_index(vectors: DataFrame, k: int = 20) -> DataFrame:
     distinct = few.groupBy("same").agg(
         F.min("vec_id").alias("rep"), F.sort_array(F.collect_list("vec_id")).alias("ids"), F.first("embedding").alias("embedding")
     )
-    distinct = distinct.withColumn("dim", F.size("embedding")).checkpoint()
+    distinct = stored(distinct.withColumn("dim", F.size("embedding")), "distinct-vectors")
     counts = distinct.groupBy("dim").agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("shards"))
     placed = distinct.join(counts, "dim").withColumn("shard", F.pmod("same.a", "shards").cast("int"))
     return placed.select("dim", "shard", "rep", "ids", "embedding").groupBy("dim", "shard").applyInArrow(_build, INDEX)
@@ -210,7 +211,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, width: int = WIDTH
     asked = queries.select("query_id", "embedding").where(usable("embedding") & F.col("query_id").isNotNull()).withColumn("dim", F.size("embedding"))
     blocks = asked.groupBy("dim").agg(F.ceil(F.count(F.lit(1)) / QUERIES).cast("int").alias("blocks"))
     shards = index.groupBy("dim").agg(F.max(F.col("shard") + 1).alias("shards"))
-    plan = blocks.join(shards, "dim").checkpoint()
+    plan = stored(blocks.join(shards, "dim"), "search-plan")
     dealt = asked.join(plan, "dim").select(
         "dim", "query_id", "embedding", F.pmod(F.xxhash64("query_id"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     )
@@ -223,6 +224,5 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, width: int = WIDTH
 
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     """Search all of ``vectors`` for the k nearest of each row whose vec_id is divisible by ``every``."""
-    checkpoint_root(vectors.sparkSession)
-    index = build_index(vectors, k).checkpoint()
+    index = stored(build_index(vectors, k), "neighbour-index")
     return search(index, vectors.where(F.col("vec_id") % every == 0).withColumnRenamed("vec_id", "query_id"), k)
