@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtrail.llm.stored import stored
+
 BLANKS = "\x20\t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_LENGTH = 40
@@ -33,14 +35,17 @@ def keep_bitmaps(docs: DataFrame, least_length: int = LEAST_LENGTH, least_docume
     that share a doc_id are told apart; rows that share both are one document.
     """
     key = F.translate(F.trim("line", F.lit(BLANKS)), UPPER, LOWER)
-    lines = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode(lines_of("text")).alias("pos", "line"))
+    whole = docs.select("doc_id", F.xxhash64("text").alias("_text"), lines_of("text").alias("lines"))
+    lines = whole.select("doc_id", "_text", F.posexplode("lines").alias("pos", "line"))
     # The line's own length bounds its key's, so short lines go before anything is computed.
     found = lines.where(F.length("line") >= least_length).withColumn("key", key).where(F.length("key") >= least_length)
     hashes = found.select(F.xxhash64("key").alias("a"), F.xxhash64(F.lit("line"), "key").alias("b"), "doc_id", "_text", "pos")
+    hashes = stored(hashes, "line-hashes")
     order = ["a", "b", F.col("doc_id").desc(), "_text"]
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     streamed = hashes.repartitionByRange(parts, *order).sortWithinPartitions(*order, "pos")
     held = streamed.groupBy("a", "b", "doc_id", "_text").agg(F.collect_list("pos").alias("places"))
+    held = stored(held, "line-places")
     first = held.groupBy("a", "b").agg(F.max("doc_id").alias("keeps"), F.count(F.lit(1)).alias("documents"))
     common = first.where(F.col("documents") >= least_documents).select("a", "b", "keeps", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     salted = held.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
