@@ -24,7 +24,7 @@ ship_package_to_workers()
 WORD = r"[^\x20\x09-\x0D]+"
 NEXT_WORD = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 BLOCK_WORDS = 64
-SHARD_SLOTS = 1 << 20
+SHARD_SLOTS = 1 << 17
 STRIPES = 4096
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST = 3
@@ -78,8 +78,8 @@ def _permuted(index, size: int, seed: int):
     return out.astype("i8")
 
 
-def _deal(shards):
-    """Draw each source's slots per shard and name the block that fills each slot."""
+def _draw(shards):
+    """Draw how many of each source's slots lie in each output shard, and where they start."""
 
     def task(batches):
         import numpy as np
@@ -89,18 +89,27 @@ def _deal(shards):
             for source, blocks, slots in zip(*(batch[c].to_pylist() for c in ("source_no", "blocks", "slots")), strict=True):
                 counts = np.random.default_rng([SEED, source]).multinomial(slots, np.full(shards, 1 / shards))
                 ends = np.cumsum(counts)
-                for at in range(0, slots, 1 << 18):
-                    k = np.arange(at, min(slots, at + (1 << 18)))
-                    turn = k // blocks
-                    block = np.concatenate([_permuted(k[turn == t] % blocks, blocks, source * 1000 + int(t)) for t in np.unique(turn)])
-                    yield pa.RecordBatch.from_pydict({
-                        "source_no": np.full(len(k), source, "i4"), "block": block, "turn": turn.astype("i4"),
-                        "shard": np.searchsorted(ends, k, side="right").astype("i4"), "slot": k,
-                    })
+                columns = {"source_no": np.full(shards, source, "i4"), "blocks": np.full(shards, blocks), "shard": np.arange(shards, dtype="i4")}
+                yield pa.RecordBatch.from_pydict(columns | {"a": ends - counts, "b": ends})
 
     return task
 
 
+def _fill(batches):
+    """Name the block that fills each slot."""
+    import numpy as np
+    import pyarrow as pa
+
+    for batch in batches:
+        for source, blocks, shard, a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for at in range(a, b, 1 << 18):
+                k = np.arange(at, min(b, at + (1 << 18)))
+                turn = k // blocks
+                block = np.concatenate([_permuted(k[turn == t] % blocks, blocks, source * 1000 + int(t)) for t in np.unique(turn)])
+                columns = {"source_no": np.full(len(k), source, "i4"), "shard": np.full(len(k), shard, "i4")}
+                yield pa.RecordBatch.from_pydict(columns | {"block": block, "turn": turn.astype("i4"), "slot": k})
+
+
 def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST) -> tuple[DataFrame, DataFrame]:
     """(documents, pieces) of the mixture of ``docs`` (doc_id, text, source).
 
@@ -129,9 +138,12 @@ def mix_sources(docs: DataFrame, weights=WEIGHTS, most: int = MOST) -> tuple[Dat
     first = F.greatest(F.col("block") * BLOCK_WORDS, "start") - F.col("start")
     words = F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("start") + F.col("size")) - F.col("start") - first
     cut = cut.select("source_no", "block", "doc_id", "start", first.alias("first"), words.alias("words"))
-    filled = targets.where("slots > 0").select("source_no", "blocks", "slots").repartition("source_no")
-    slots = filled.mapInArrow(_deal(total // SHARD_SLOTS + 1), "source_no int, block long, turn int, shard int, slot long")
-    return placed, slots.join(cut, ["source_no", "block"]).select("shard", "source_no", "slot", "turn", "doc_id", "start", "first", "words")
+    filled = targets.where("slots > 0").select("source_no", "blocks", "slots")
+    drawn = filled.mapInArrow(_draw(total // SHARD_SLOTS + 1), "source_no int, blocks long, shard int, a long, b long")
+    slots = drawn.repartition("source_no", "shard").mapInArrow(_fill, "source_no int, shard int, block long, turn int, slot long")
+    # Spark takes the slots for as few as the rows they are drawn from, so it is told not to broadcast them.
+    pieces = slots.hint("merge").join(cut, ["source_no", "block"])
+    return placed, pieces.select("shard", "source_no", "slot", "turn", "doc_id", "start", "first", "words")
 
 
 def words_taken(documents: DataFrame, pieces: DataFrame) -> DataFrame:

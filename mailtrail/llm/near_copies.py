@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail.llm.shingles import SPREAD, mix, shingles, word_hashes
+from mailtrail.llm.spread import join_spread
 from mailtrail.llm.stored import stored
 from mailtrail.llm.text_batches import pieces
-from mailtrail.operators.graph import SALTS, connected_components
+from mailtrail.operators.graph import connected_components
 from mailtrail.session import ship_package_to_workers
 
 ship_package_to_workers()
@@ -177,13 +178,12 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     same = ["same_a", "same_b"]
     firsts = samples.groupBy(same).agg(F.min("doc_id").alias("hub"))
-    copies = samples.select("doc_id", *same).join(firsts, same).where("doc_id <> hub").select("doc_id", "hub")
+    copies = join_spread(samples.select("doc_id", *same), firsts, same, "doc_id").where("doc_id <> hub").select("doc_id", "hub")
     distinct = samples.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select("doc_id", F.posexplode("bands").alias("band", "value"))
 
     crowded = distinct.groupBy("band", "value").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub <> last")
-    dealt = crowded.select("band", "value", "hub", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    salted = distinct.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    members = stored(salted.join(dealt, ["band", "value", "salt"]).select("hub", "doc_id").distinct(), "crowd-members")
+    crowded = crowded.select("band", "value", "hub")
+    members = stored(join_spread(distinct, crowded, ["band", "value"], "doc_id").select("hub", "doc_id").distinct(), "crowd-members")
 
     sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / CROWD).cast("int").alias("parts"))
     shelves = members.count() // CROWD + 1
@@ -196,7 +196,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     hubs = hubs.select(F.struct("hub", F.col("at").cast("long").alias("at")).alias("part"), "doc_id")
     first = placed.select("part", "doc_id").unionByName(hubs).distinct().withColumn("label", F.col("doc_id"))
-    links = _verify(first, known, rarity, threshold)
+    # Crowds grow with the corpus: texts come to them by the same join at every size.
+    links = _verify(first.hint("merge"), known, rarity, threshold)
 
     large = placed.where("parts > 1").select("hub", "parts", "part", "doc_id")
     labels = connected_components(links, "doc_id", "hub")

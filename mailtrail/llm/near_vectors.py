@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailtrail.llm.spread import join_spread
 from mailtrail.llm.stored import stored
 from mailtrail.llm.vector_columns import copy_key, matrix, usable
 from mailtrail.operators.graph import connected_components
@@ -185,6 +186,6 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
         .select("same", F.coalesce("component", "rep").alias("group"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"))
     )
     component = F.coalesce("group", "vec_id")
-    return rows.join(found, "same", "left").select(
+    return join_spread(rows, found, ["same"], "vec_id", "left").select(
         "vec_id", F.coalesce("n", F.lit(0)).alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
     )

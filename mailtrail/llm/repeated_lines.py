@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtrail.llm.spread import join_spread
 from mailtrail.llm.stored import stored
 
 BLANKS = "\x20\t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_LENGTH = 40
 LEAST_DOCUMENTS = 5
-SALTS = 16
 
 
 def lines_of(text: str) -> Column:
@@ -47,9 +47,8 @@ def keep_bitmaps(docs: DataFrame, least_length: int = LEAST_LENGTH, least_docume
     held = streamed.groupBy("a", "b", "doc_id", "_text").agg(F.collect_list("pos").alias("places"))
     held = stored(held, "line-places")
     first = held.groupBy("a", "b").agg(F.max("doc_id").alias("keeps"), F.count(F.lit(1)).alias("documents"))
-    common = first.where(F.col("documents") >= least_documents).select("a", "b", "keeps", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    salted = held.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    lost = salted.join(common, ["a", "b", "salt"]).where(~F.col("doc_id").eqNullSafe(F.col("keeps")))
+    common = first.where(F.col("documents") >= least_documents).select("a", "b", "keeps")
+    lost = join_spread(held, common, ["a", "b"], "doc_id").where(~F.col("doc_id").eqNullSafe(F.col("keeps")))
     documents = lost.groupBy("doc_id", "_text").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("gone"))
     return documents.select("doc_id", "_text", F.size("gone").cast("long").alias("dropped"), _runs("gone").alias("gone"))
 
