@@ -73,6 +73,13 @@ class _SelectorParser(HTMLParser):
         if collector is not None:
             self.active.append(collector)
 
+    def parse_marked_section(self, i, report=1):
+        """Marked sections other than the known ones are comments up to the next '>'."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag, attrs):
         self._open(tag, attrs, tag in VOID_ELEMENTS)
 

@@ -12,8 +12,20 @@ from pyspark.sql import functions as F
 
 
 def parse_body(body: Column) -> Column:
-    """VARIANT of the body, or null when it is not JSON."""
-    return F.try_parse_json(body)
+    """VARIANT of the body, or null when it is not one JSON value and nothing else.
+
+    The body is read as the only item of an array, since the parsers ignore what follows a value. A
+    field name that stands twice in the object counts with its last value, which only the map form
+    can read.
+    """
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+    items = F.try_parse_json(listed)
+    one = F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
+    maps = F.from_json(listed, "array<map<string,variant>>")
+    fields = F.map_entries(F.get(maps, F.lit(0)))
+    last = F.filter(fields, lambda e, i: ~F.exists(F.slice(fields, i + 2, F.size(fields)), lambda x: x["key"] == e["key"]))
+    repeated = F.when(F.size(maps) == 1, F.to_variant_object(F.map_from_entries(last)))
+    return F.coalesce(one, repeated)
 
 
 def is_object(v: Column) -> Column:

@@ -9,8 +9,9 @@ from mailtrail.functions.emails import address_checks, email_domain, email_hash
 from mailtrail.functions.keys import hex_md5_order
 from mailtrail.operators.outcomes import ORIGIN_FIRST, ORIGIN_RETRY, PDF_STATUSES
 from mailtrail.operators.pages import matches
-from mailtrail.operators.ranking import global_rank, rank_within
+from mailtrail.operators.ranking import global_rank
 
+CONTACTS = "entry_id bigint, key string, email string, origin string, fetch_id bigint, page_no int, match_no int"
 CONTACT_COLUMNS = ["entry_id", "key", "email", "origin", "fetch_id", "page_no", "match_no"]
 
 
@@ -114,14 +115,15 @@ def output_order(contacts: DataFrame) -> DataFrame:
 def review_sample(contacts_with_publisher: DataFrame, per: int = 5, seed: int = 42) -> DataFrame:
     """publisher, entry_id, page_no, match_no, email: per publisher the `per` rows with the smallest hash.
 
-    The hash is md5(seed|entry_id|page_no|match_no). The rank within publisher comes from a
-    range-partitioned sort, so a publisher with a third of all rows is still split over many tasks.
+    The hash is md5(seed|entry_id|page_no|match_no). Each task keeps at most `per` rows of a
+    publisher before the shuffle, so a publisher with a third of all rows is no burden.
     """
     h = hex_md5_order(
         seed, F.col("entry_id").cast("string"), F.col("page_no").cast("string"), F.col("match_no").cast("string")
     )
     rows = contacts_with_publisher.select("publisher", "entry_id", "page_no", "match_no", "email", h.alias("_h"))
-    ranked = rank_within(rows, ["publisher"], ["_h", "entry_id", "page_no", "match_no"], "_rank")
+    first = Window.partitionBy("publisher").orderBy("_h", "entry_id", "page_no", "match_no")
+    ranked = rows.withColumn("_rank", F.row_number().over(first))
     return ranked.where(F.col("_rank") <= per).select("publisher", "entry_id", "page_no", "match_no", "email")
 
 

@@ -24,6 +24,7 @@ SELECTOR_SCHEMA = T.StructType(
         T.StructField("capture_id", T.LongType()),
         T.StructField("contact_no", T.IntegerType()),
         T.StructField("contact", T.StringType()),
+        T.StructField("error", T.StringType()),
     ]
 )
 
@@ -41,31 +42,34 @@ def html_emails(landing_pages: DataFrame) -> DataFrame:
 def _selector_rows(container: str, target: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            ids, nos, texts = [], [], []
+            ids, nos, texts, errors = [], [], [], []
             for cid, html in zip(pdf["capture_id"], pdf["html"]):
                 try:
                     found = select_texts(html, container, target)
-                except Exception:
-                    # One malformed page must not stop the partition; it simply yields no contact.
-                    found = []
-                for i, t in enumerate(found, start=1):
+                    rows = [(i, t, None) for i, t in enumerate(found, start=1)]
+                except Exception as e:
+                    # One malformed page must not stop the partition; it gives one row with its error.
+                    rows = [(0, None, f"{type(e).__name__}: {e}")]
+                for i, t, error in rows:
                     ids.append(cid)
                     nos.append(i)
                     texts.append(t)
+                    errors.append(error)
             # Explicit dtypes: an empty batch would otherwise give a float column for the texts.
             yield pd.DataFrame(
                 {
                     "capture_id": pd.Series(ids, dtype="int64"),
                     "contact_no": pd.Series(nos, dtype="int32"),
                     "contact": pd.Series(texts, dtype="object"),
+                    "error": pd.Series(errors, dtype="object"),
                 }
             )
 
     return run
 
 
-def selector_text(landing_pages: DataFrame, container: str = "e-address", target: str = "anchor-text") -> DataFrame:
-    """capture_id, contact_no, contact: the text of each contact panel, as is (no e-mail pattern).
+def _parsed_panels(landing_pages: DataFrame, container: str = "e-address", target: str = "anchor-text") -> DataFrame:
+    """capture_id, contact_no, contact, error: each contact panel, or the error of a page that fails.
 
     Pages reach Python in Arrow batches; on large markup, cap their size with
     ``spark.sql.execution.arrow.maxBytesPerBatch`` (the result does not depend on it).
@@ -81,6 +85,16 @@ def selector_text(landing_pages: DataFrame, container: str = "e-address", target
     return pages.mapInPandas(_selector_rows(container, target), SELECTOR_SCHEMA)
 
 
+def selector_text(landing_pages: DataFrame, container: str = "e-address", target: str = "anchor-text") -> DataFrame:
+    """capture_id, contact_no, contact: the text of each contact panel, as is (no e-mail pattern)."""
+    return _parsed_panels(landing_pages, container, target).where("error is null").drop("error")
+
+
+def failed_landing_pages(landing_pages: DataFrame, container: str = "e-address", target: str = "anchor-text") -> DataFrame:
+    """capture_id, error: captures whose markup could not be parsed."""
+    return _parsed_panels(landing_pages, container, target).where("error is not null").select("capture_id", "error")
+
+
 def latest_captures(landing_pages: DataFrame, environment: str) -> DataFrame:
     """doi, capture_id of the latest capture per key in one environment (ties by larger capture_id)."""
     g = landing_pages.where(F.col("environment") == environment).groupBy("doi").agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail.functions import metadata as M
+from mailtrail.operators.joins import left_join_spread
 from mailtrail.operators.sheet import sheet_keys
 
 DEFAULT_NEEDLE = "Elsevier"
@@ -127,7 +128,7 @@ def resolve_keys(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
 def missed_keys(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
     """entry_id, key, reason ('no_key', 'never_looked_up', 'not_found') for lines that do not resolve."""
     latest = latest_lookups(oa_metadata).select(F.col("doi").alias("key"), "http_status")
-    joined = sheet_keys(doi_list).join(latest, "key", "left")
+    joined = left_join_spread(sheet_keys(doi_list), latest.withColumnRenamed("key", "_known"), "key", "_known", "entry_id")
     reason = (
         F.when(F.col("key").isNull(), "no_key")
         .when(F.col("http_status").isNull(), "never_looked_up")
@@ -143,7 +144,7 @@ def line_metadata(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
     pdf_url, landing_url, chosen_url. Unresolved lines carry nulls.
     """
     fields = latest_found_fields(oa_metadata).select(F.col("doi").alias("key"), "lookup_id", *FIELD_COLUMNS)
-    joined = sheet_keys(doi_list).join(fields, "key", "left")
+    joined = left_join_spread(sheet_keys(doi_list), fields.withColumnRenamed("key", "_known"), "key", "_known", "entry_id").drop("_known")
     return joined.withColumn("resolved", F.col("lookup_id").isNotNull())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtrail.functions.times import duration_text, seconds_between, utc_date
+from mailtrail.operators.joins import left_join_spread
 from mailtrail.operators.fetches import first_success, response_host, response_word
 from mailtrail.operators.metadata import DEFAULT_NEEDLE, line_metadata, publisher_text
 from mailtrail.operators.pages import document_stats, page_facts
@@ -56,7 +57,7 @@ def decide_items(
         fs, (lines["key"] == fs["doi"]) & (lines["chosen_url"] == fs["url"]), "left"
     ).drop("doi", "url")
     fails = page_failures(pdf_pages).withColumnRenamed("fetch_id", "_ff")
-    d = with_fetch.join(fails, with_fetch["deciding_fetch_id"] == fails["_ff"], "left").drop("_ff")
+    d = left_join_spread(with_fetch, fails, "deciding_fetch_id", "_ff", "entry_id").drop("_ff")
 
     pub = publisher_text(on_missing)
     word = response_word(F.col("d_status"), F.col("d_content_type"))
@@ -103,7 +104,7 @@ OUTCOME_COLUMNS = ["entry_id", "key", "status", "n_emails", "host", "download_s"
 def with_email_counts(items: DataFrame, facts: DataFrame) -> DataFrame:
     """Add n_emails: the deciding document's match count for pdf statuses, else 0."""
     counts = document_stats(facts).select(F.col("fetch_id").alias("_cf"), F.col("n_emails").alias("_n"))
-    j = items.join(counts, items["deciding_fetch_id"] == counts["_cf"], "left")
+    j = left_join_spread(items, counts, "deciding_fetch_id", "_cf", "entry_id")
     n = F.when(F.col("status").isin(*PDF_STATUSES), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0))
     return j.withColumn("n_emails", n.cast("long")).drop("_cf", "_n")
 
@@ -115,9 +116,10 @@ def item_outcomes(
     pdf_pages: DataFrame,
     needle: str = DEFAULT_NEEDLE,
     keep_internal: bool = False,
+    on_missing: str = "keep",
 ) -> DataFrame:
     """One outcome per sheet line: entry_id, key, status, n_emails, host, download_s, processing_s, total_s."""
-    items = decide_items(doi_list, oa_metadata, fetch_log, pdf_pages, needle)
+    items = decide_items(doi_list, oa_metadata, fetch_log, pdf_pages, needle, on_missing)
     out = with_email_counts(items, page_facts(pdf_pages))
     return out if keep_internal else out.select(*OUTCOME_COLUMNS)
 
@@ -271,17 +273,19 @@ LOG_WORDS = {
 }
 
 
-def outcome_log(items_with_counts: DataFrame, ordinals: DataFrame) -> DataFrame:
-    """entry_id, ordinal, line: the runs' log line for every line that reached the fetch stage.
+def outcome_log(items_with_counts: DataFrame, ordinals: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """entry_id, ordinal, line: the log line that the runs print for a sheet line.
 
     A line reaches the fetch stage when it resolved, parsed, passed the publisher rule and has a
-    chosen URL; the others never had a log line. The text is
+    chosen URL. Unknown keys and excluded publishers have short lines of their own; lines without a
+    key, without a URL, or whose body does not parse have none. At the fetch stage the text is
     ``[DOI <ordinal>] | Status: <word> | Emails encontrados: <n> | Host: <host or None> |
     Download: <s> | Processamento: <s> | Total: <s> | DOI: <key>`` with the durations as in
     elapsed_text. ``ordinals`` holds entry_id, ordinal (the global line number).
     """
+    short = F.col("status").isin("key_not_found", "publisher_excluded")
     reached = items_with_counts.where(
-        F.col("publisher").isNotNull()
+        (short & F.col("key").isNotNull()) | F.col("publisher").isNotNull()
         & F.col("chosen_url").isNotNull()
         & ~F.col("status").isin("key_not_found", "publisher_excluded", "no_url")
     )
@@ -296,4 +300,9 @@ def outcome_log(items_with_counts: DataFrame, ordinals: DataFrame) -> DataFrame:
         F.lit(" | Total: "), duration_text(F.col("total_s"), NOT_PROCESSED),
         F.lit(" | DOI: "), F.col("key"),
     )
+    line = (
+        F.when(F.col("status") == "key_not_found", F.concat(F.lit("Página vazia para DOI "), F.col("key")))
+        .when(F.col("status") == "publisher_excluded", F.concat(F.lit("[DOI "), F.col("ordinal").cast("string"), F.lit(f"] | {needle} | DOI: "), F.col("key")))
+        .otherwise(line)
+    )
     return j.select("entry_id", "ordinal", line.alias("line"))

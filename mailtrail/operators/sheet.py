@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mailtrail.operators.joins import left_join_spread
 from mailtrail.functions.keys import hex_md5_order, looks_like_doi, normalize_key
 from mailtrail.operators.ranking import global_rank
 
@@ -69,7 +70,7 @@ def key_sheet_validation(doi_list: DataFrame) -> DataFrame:
     """
     keys = sheet_keys(doi_list)
     first_line = keys.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("entry_id").alias("_first"))
-    joined = keys.join(first_line, "key", "left")
+    joined = left_join_spread(keys, first_line.withColumnRenamed("key", "_seen"), "key", "_seen", "entry_id")
     check = (
         F.when(F.col("key").isNull(), "null_key")
         .when(~looks_like_doi(F.col("key")), "not_doi")

@@ -8,6 +8,8 @@ the batch cuts, so a batch only touches the partitions of its own lines:
    gives the same rows in any batch);
 2. for each touched day, the new content is the day's existing rows of other lines plus the
    batch's rows: a reprocessed line replaces its earlier rows, never adds to them;
+   A day that had rows and has none left gets one row without entry_id, so that it is overwritten
+   too; ``standing_table`` leaves these marks out;
 3. write that content to a staging folder, then overwrite exactly those day partitions of the
    target (dynamic partition overwrite). Rerunning a batch rewrites the same content: a no-op.
 """
@@ -74,9 +76,11 @@ def merge_into(
     touched = batch_ids.select(PARTITION).distinct()
     new = rows
     if _exists(spark, target):
-        current = spark.read.schema(rows.schema).parquet(target)
-        keep = current.join(touched, PARTITION, "left_semi").join(batch_ids.select("entry_id"), "entry_id", "left_anti")
+        current = spark.read.schema(rows.schema).parquet(target).join(touched, PARTITION, "left_semi")
+        keep = current.where(F.col("entry_id").isNotNull()).join(batch_ids.select("entry_id"), "entry_id", "left_anti")
         new = keep.unionByName(rows)
+        emptied = current.select(PARTITION).distinct().join(new.select(PARTITION), PARTITION, "left_anti")
+        new = new.unionByName(emptied, allowMissingColumns=True)
     staging = scratch.path("merge-staging") if scratch is not None else scratch_path(spark, "merge-staging")
     # Range-partitioned on (day, line): each task writes one or a few neighbouring days, so the
     # file count stays near tasks + days, and a day holding a third of the lines still spans many
@@ -91,6 +95,12 @@ def merge_into(
     )
 
 
+def standing_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a standing table, in the columns of the DDL string ``schema``; none if it is empty."""
+    rows = spark.read.schema(f"{schema}, {PARTITION} date").parquet(path)
+    return rows.where(F.col("entry_id").isNotNull()).drop(PARTITION)
+
+
 def run_batch_increment(
     spark: SparkSession,
     t: Tables,
@@ -133,4 +143,4 @@ def incremental_contacts_merge(spark: SparkSession, data_dir: str, cuts: list[da
     bounds = batch_bounds(cuts)
     for start, end in bounds + bounds[-1:]:
         run_batch_increment(spark, t, start, end, contacts_path, outcomes_path)
-    return spark.read.parquet(contacts_path).select(*C.CONTACT_COLUMNS)
+    return standing_table(spark, contacts_path, C.CONTACTS)

@@ -91,8 +91,8 @@ def write_contacts(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Replace the target with the contacts table and read it back with the same schema."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).option("encoding", "UTF-8").csv(path)
-        return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
+        writer.option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
+        return df.sparkSession.read.schema(df.schema).option("header", True).option("escape", '"').csv(path)
     writer.format(fmt).save(path)
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
@@ -102,12 +102,11 @@ def write_contacts_sheet(rows: DataFrame, path: str) -> None:
     sheet = rows.select(
         F.col("email").alias(CSV_HEADER[0]), F.col("origin").alias(CSV_HEADER[1]), F.col("item").alias(CSV_HEADER[2])
     )
-    sheet.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    sheet.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
 
 
 def _only_lines(df: DataFrame, lines: DataFrame) -> DataFrame:
-    # The capped line set is at most n rows (the cap is the feature), so broadcasting it is safe.
-    return df.join(F.broadcast(lines.select("entry_id")), "entry_id", "left_semi")
+    return df.join(lines.select("entry_id"), "entry_id", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -125,13 +124,13 @@ def capped_frames(t: Tables, lines: DataFrame, needle: str = ME.DEFAULT_NEEDLE)
     A line's decision depends only on its key's lookups, the fetches of its key and the pages of
     its deciding fetch. So the sheet, lookups, fetches and landing pages are cut to the capped
     lines' keys, and the pages to their deciding fetches, before anything is parsed, decided or
-    matched. Keys and deciding fetches number at most n (the cap), so those semi-joins broadcast
+    matched. Keys and deciding fetches number at most n (the cap), so Spark can broadcast those semi-joins
     them and each input is filtered where it is scanned. The page-failure cut uses every fetch of
     those keys, which has no such bound, so it is left to AQE; it reads only the narrow
     (fetch_id, page_no, error) columns.
     """
     sheet = _only_lines(t.doi_list, lines)
-    keys = F.broadcast(S.sheet_keys(sheet).where(F.col("key").isNotNull()).select(F.col("key").alias("doi")).distinct())
+    keys = S.sheet_keys(sheet).where(F.col("key").isNotNull()).select(F.col("key").alias("doi")).distinct()
     meta = t.oa_metadata.join(keys, "doi", "left_semi")
     fetches = t.fetch_log.join(keys, "doi", "left_semi")
     landing = t.landing_pages.join(keys, "doi", "left_semi")
@@ -139,7 +138,7 @@ def capped_frames(t: Tables, lines: DataFrame, needle: str = ME.DEFAULT_NEEDLE)
     failures = t.pdf_pages.join(fetches.select("fetch_id"), "fetch_id", "left_semi")
     cut = Tables(sheet, meta, fetches, failures, landing)
     items = O.decide_items(sheet, meta, fetches, failures, needle)
-    deciding = F.broadcast(items.where(F.col("deciding_fetch_id").isNotNull()).select(F.col("deciding_fetch_id").alias("fetch_id")))
+    deciding = items.where(F.col("deciding_fetch_id").isNotNull()).select(F.col("deciding_fetch_id").alias("fetch_id"))
     facts = P.page_facts(t.pdf_pages.join(deciding, "fetch_id", "left_semi"))
     return CappedFrames(cut, items, facts)
 
@@ -161,7 +160,7 @@ def sequential_capped_run(
             "entry_id", "email", "origin", F.lit(None).cast("int").alias("page_no"), F.col("contact_no").alias("match_no")
         )
     )
-    labelled = both.join(F.broadcast(lines.select("entry_id", "ordinal")), "entry_id", "inner")
+    labelled = both.join(lines.select("entry_id", "ordinal"), "entry_id", "inner")
     return labelled.orderBy("ordinal", F.col("page_no").asc_nulls_first(), "match_no").select(
         "entry_id", S.ordinal_label("ordinal").alias("item"), "email", "origin", "page_no", "match_no"
     )
@@ -211,7 +210,7 @@ def resolved_cap_run(t: Tables, n: int = 50, needle: str = ME.DEFAULT_NEEDLE) ->
     lines = ME.first_n_resolved(t.doi_list, t.oa_metadata, n)
     c = capped_frames(t, lines, needle)
     docs = C.document_contacts(c.items, c.facts, keep_pages_before_failure=True)
-    j = docs.join(F.broadcast(lines.select("entry_id", "ordinal")), "entry_id", "inner")
+    j = docs.join(lines.select("entry_id", "ordinal"), "entry_id", "inner")
     return j.select("entry_id", S.ordinal_label("ordinal").alias("item"), "email", "origin", "page_no", "match_no")
 
 

@@ -563,7 +563,9 @@ INCREMENTAL_CONTACTS_MERGE_SQL = CONTACT_EXTRACTION_BATCH_SQL
 
 OUTCOME_LOG_SQL = _ITEMS + """
 SELECT io.entry_id, o.ordinal,
-  '[DOI ' || o.ordinal || '] | Status: ' ||
+  CASE io.status WHEN 'key_not_found' THEN 'Página vazia para DOI ' || io.key
+    WHEN 'publisher_excluded' THEN '[DOI ' || o.ordinal || '] | Elsevier | DOI: ' || io.key
+  ELSE '[DOI ' || o.ordinal || '] | Status: ' ||
   CASE io.status WHEN 'pdf_ok' THEN 'pdf normal' WHEN 'pdf_retry_ok' THEN 'pdf fallback' WHEN 'not_found' THEN 'página vazia'
     WHEN 'not_pdf' THEN 'não é pdf' WHEN 'bad_status' THEN 'inválido' WHEN 'retry_failed' THEN 'fallback falhou'
     WHEN 'processing_failed' THEN 'processamento falhou' ELSE io.status END ||
@@ -571,8 +573,8 @@ SELECT io.entry_id, o.ordinal,
   ' | Download: ' || CASE WHEN download_s IS NULL THEN 'Não baixou' ELSE printf('%.2fs', round(CAST(CAST(download_s AS VARCHAR) AS DECIMAL(38, 12)), 2)) END ||
   ' | Processamento: ' || CASE WHEN processing_s IS NULL THEN 'Não processou' ELSE printf('%.2fs', round(CAST(CAST(processing_s AS VARCHAR) AS DECIMAL(38, 12)), 2)) END ||
   ' | Total: ' || CASE WHEN total_s IS NULL THEN 'Não processou' ELSE printf('%.2fs', round(CAST(CAST(total_s AS VARCHAR) AS DECIMAL(38, 12)), 2)) END ||
-  ' | DOI: ' || io.key AS line
+  ' | DOI: ' || io.key END AS line
 FROM io JOIN (SELECT entry_id, row_number() OVER (ORDER BY entry_id) AS ordinal FROM doi_list) o ON o.entry_id = io.entry_id
 JOIN lines l ON l.entry_id = io.entry_id
-WHERE l.resolved AND l.parsed AND l.pub IS NOT NULL AND l.chosen_url IS NOT NULL
-  AND io.status NOT IN ('key_not_found', 'publisher_excluded', 'no_url')"""
+WHERE (io.status IN ('key_not_found', 'publisher_excluded') AND io.key IS NOT NULL)
+  OR (l.resolved AND l.parsed AND l.pub IS NOT NULL AND l.chosen_url IS NOT NULL AND io.status <> 'no_url')"""

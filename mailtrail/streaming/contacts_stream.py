@@ -5,11 +5,11 @@ log are static: the lines whose deciding fetch is a PDF response are computed on
 small table, and joined to every micro-batch (stream-static join on fetch_id).
 
 Guarantees:
-* append-only output, exactly once: the Parquet file sink records committed files in its own log
-  and the checkpoint records source offsets, so a restart neither loses nor repeats rows;
-* pages delivered twice count once: de-duplication on (fetch_id, page_no) within a watermark of
-  ``lateness`` on extracted_at, which also bounds the de-duplication state;
-* late pages count: the watermark delay is larger than the lateness the log shows (days).
+* append-only output, exactly once: every micro-batch has a folder of its own, which a replay after a
+  restart writes anew, and the checkpoint records source offsets;
+* pages delivered twice count once: each micro-batch leaves out the contacts that earlier ones
+  wrote. The output itself is the memory, so there is no state and no limit on lateness;
+* late pages count, however late.
 
 A page counts when it arrives, so a document with a failed page still gives the rows of its
 other pages (unlike the batch job, which waits for the whole document).
@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailtrail.functions.emails import find_emails
-from mailtrail.operators.contacts import CONTACT_COLUMNS, origin_label
+from mailtrail.operators.contacts import CONTACT_COLUMNS, CONTACTS, origin_label
 from mailtrail.operators.fetches import response_word
 from mailtrail.operators.metadata import DEFAULT_NEEDLE
 from mailtrail.operators.outcomes import PDF_STATUSES, decide_items
 from mailtrail.session import scratch_path
 from mailtrail.sources import FETCH_LOG, PDF_PAGES, Tables
 
-DEFAULT_LATENESS = "4 days"
+#: Longer than the four days that fetch rows may come late: the watermark also cuts what is exactly as late as it.
+DEFAULT_LATENESS = "5 days"
+#: What makes a contact row: no two pages or matches share these.
+ROW_KEY = ["entry_id", "fetch_id", "page_no", "match_no"]
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,13 +64,9 @@ def _static_items(t: Tables, needle: str) -> DataFrame:
     return t.doi_list.sparkSession.read.schema(items.schema).parquet(path)
 
 
-def stream_matches(pages: DataFrame, items: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Match rows of arriving pages of PDF items, re-delivered pages dropped, extracted_at kept."""
-    fresh = (
-        pages.withWatermark("extracted_at", lateness)
-        .dropDuplicatesWithinWatermark(["fetch_id", "page_no"])
-        .where(F.col("error").isNull())
-    )
+def stream_matches(pages: DataFrame, items: DataFrame) -> DataFrame:
+    """Match rows of arriving pages of PDF items, extracted_at kept; a re-delivered page gives them again."""
+    fresh = pages.where(F.col("error").isNull())
     # Outer form plus a position filter: same rows, and no inferred size filter that would run
     # the pattern again before the explode.
     m = (
@@ -88,15 +87,22 @@ def start_contact_stream(
     checkpoint_path: str,
     glob: str = "*.parquet",
     needle: str = DEFAULT_NEEDLE,
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the append-only contact stream into a Parquet folder."""
     pages = file_stream(spark, pages_folder, PDF_PAGES, glob)
-    rows = stream_matches(pages, _static_items(t, needle), lateness).select(*CONTACT_COLUMNS)
-    writer = rows.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint_path)
+    rows = stream_matches(pages, _static_items(t, needle)).select(*CONTACT_COLUMNS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(ROW_KEY)
+        if batch_id:
+            written = batch.sparkSession.read.schema(f"{CONTACTS}, batch_id long").parquet(output_path)
+            new = new.join(written.where(F.col("batch_id") < batch_id), ROW_KEY, "left_anti").select(*CONTACT_COLUMNS)
+        _batch_writer(output_path)(new, batch_id)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(output_path)
+    return writer.start()
 
 
 def contact_extraction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ def contact_extraction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "stream-contacts"), scratch_path(spark, "stream-contacts-ckpt")
     q = start_contact_stream(spark, t, data_dir, out, ckpt, glob="pdf_pages.parquet")
     q.awaitTermination()
-    return spark.read.parquet(out).select(*CONTACT_COLUMNS)
+    return spark.read.schema(CONTACTS).parquet(out)
 
 
 def _batch_writer(path: str):
@@ -124,24 +130,22 @@ def start_first_sightings(
     checkpoint_path: str,
     glob: str = "*.parquet",
     needle: str = DEFAULT_NEEDLE,
-    lateness: str = DEFAULT_LATENESS,
 ) -> StreamingQuery:
-    """Stream of (key, address, first_seen) updates with state bounded by an event-time watermark.
+    """Stream of (key, address, first_seen): the first sighting of each pair within each micro-batch.
 
-    State is kept per (key, address, UTC day of extracted_at) and dropped once the watermark passes
-    the day; each micro-batch writes its updated groups. The minimum over a pair's rows is its
-    first sighting (see ``first_sightings``).
+    The minimum over a pair's rows is its first sighting (see ``first_sightings``), so nothing has to
+    be remembered between batches, and pages count however late or often they come.
     """
     pages = file_stream(spark, pages_folder, PDF_PAGES, glob)
-    m = stream_matches(pages, _static_items(t, needle), lateness)
-    agg = m.groupBy("key", F.lower(F.col("email")).alias("address"), F.window("extracted_at", "1 day")).agg(
-        F.min("extracted_at").alias("first_seen")
-    )
+    m = stream_matches(pages, _static_items(t, needle)).select("key", F.lower(F.col("email")).alias("address"), "extracted_at")
+    save = _batch_writer(output_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        save(batch.groupBy("key", "address").agg(F.min("extracted_at").alias("first_seen")), batch_id)
+
     return (
-        agg.select("key", "address", "first_seen")
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_batch_writer(output_path))
+        m.writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
