@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtrail.llm.bpe import decode, encode, read_vocabulary
+from mailtrail.llm.bpe import encode, read_vocabulary
 from mailtrail.llm.language import UNKNOWN, identify_language, learn_languages
 from mailtrail.llm.mixing import mixed_texts
 from mailtrail.llm.near_copies import near_copy_classes
@@ -48,8 +48,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, their number, and the text they stand for."""
     content = read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = encode(docs.select("doc_id", "lang", "source", "text"), content).drop("text")
-    return decode(ids, content).withColumn("n_tokens", F.size("ids").cast("long"))
+    return encode(docs.select("doc_id", "lang", "source", "text"), content, decoded=True).drop("text")
 
 
 STAGES = [

@@ -22,13 +22,13 @@ from unicodedata import normalize
 
 from pyspark.sql import DataFrame
 
-from mailtrail.llm.text_batches import with_columns
+from mailtrail.llm.text_batches import pieces, with_columns
 from mailtrail.session import ship_package_to_workers
 
 ship_package_to_workers()
 
 #: Pieces of text whose encodings a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 #: Characters outside scripts whose case, composition and white space are the same in all versions of
 #: Unicode and do not depend on their neighbours; texts with any go through the vocabulary's own rules.
 UNSETTLED = re.compile("[^\\x00-\\x1b\\x20-\\u024f\\u0410-\\u044f\\u2010-\\u2027\\u3041-\\u3096\\u30a1-\\u30fa\\u4e00-\\u9fa5\\uac00-\\ud7a3]")
@@ -171,54 +171,49 @@ def read_vocabulary(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def _pieces(values, size):
-    """Runs of values of about ``size`` characters or items in all, one value at least."""
-    run, held = [], 0
-    for v in values:
-        run.append(v)
-        held += len(v)
-        if held >= size:
-            yield run
-            run, held = [], 0
-    if run:
-        yield run
+def _codec_task(content, encodes, decodes):
+    """Add the columns that ``encode`` and ``decode`` promise."""
 
-
-def _encode(content):
     def task(batches):
-        import pyarrow as pa
-
-        codec = Codec(content)
-        for batch in batches:
-            at = 0
-            for texts in _pieces([t or "" for t in batch["text"].to_pylist()], 1 << 20):
-                part = batch.slice(at, len(texts))
-                at += len(texts)
-                ids = pa.array(codec.encode(texts), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
-
-    return task
-
+        import gc
 
-def _decode(content):
-    def task(batches):
+        import numpy as np
         import pyarrow as pa
 
         codec = Codec(content)
-        for batch in batches:
-            text = pa.array([codec.decode(ids or []) for ids in batch["ids"].to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, text], [*batch.schema.names, "decoded"])
+        gc.disable()  # the remembered encodings hold no cycles, and searching them for some takes long
+        try:
+            for batch in batches:
+                for part in pieces(batch, "text" if encodes else "ids"):
+                    more = {}
+                    if encodes:
+                        ids = codec.encode([t or "" for t in part["text"].to_pylist()])
+                        more["ids"] = pa.array([np.array(i, "<u4").tobytes() for i in ids], pa.binary())
+                        more["n_tokens"] = pa.array([len(i) for i in ids], pa.int64())
+                    else:
+                        ids = [np.frombuffer(i or b"", "<u4").tolist() for i in part["ids"].to_pylist()]
+                    if decodes:
+                        more["decoded"] = pa.array([codec.decode(i) for i in ids], pa.string())
+                    yield pa.RecordBatch.from_arrays([*part.columns, *more.values()], [*part.schema.names, *more])
+        finally:
+            gc.enable()
 
     return task
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` with ``ids``, the token ids of its column text (null or empty: none), after its own columns."""
-    rows = docs.drop("ids")
-    return rows.mapInArrow(_encode(vocabulary), with_columns(rows.schema, "ids array<int>"))
+def encode(docs: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
+    """``docs`` with ``ids`` and ``n_tokens`` after its own columns.
+
+    ``ids`` are the token ids of the column text as little-endian unsigned 32-bit integers; a null or
+    empty text has none. With ``decoded``, the text that the ids stand for follows, made in the same
+    tasks. Columns of ``docs`` with these names are replaced.
+    """
+    rows = docs.drop("ids", "n_tokens", *["decoded"] * decoded)
+    schema = with_columns(rows.schema, "ids binary, n_tokens bigint" + ", decoded string" * decoded)
+    return rows.mapInArrow(_codec_task(vocabulary, True, decoded), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text of its column ids, after its own columns."""
     rows = encoded.drop("decoded")
-    return rows.mapInArrow(_decode(vocabulary), with_columns(rows.schema, "decoded string"))
+    return rows.mapInArrow(_codec_task(vocabulary, False, True), with_columns(rows.schema, "decoded string"))

@@ -215,9 +215,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, width: int = WIDTH
     dealt = asked.join(plan, "dim").select(
         "dim", "query_id", "embedding", F.pmod(F.xxhash64("query_id"), "blocks").cast("int").alias("block"), F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     )
-    stored = index.join(plan.select("dim", "blocks"), "dim").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    graphs = index.join(plan.select("dim", "blocks"), "dim").select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     keys = ["dim", "shard", "block"]
-    found = dealt.groupBy(keys).cogroup(stored.groupBy(keys)).applyInArrow(_search(k, width), "query_id long, vec_id long, score double")
+    found = dealt.groupBy(keys).cogroup(graphs.groupBy(keys)).applyInArrow(_search(k, width), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtrail.llm.bpe import decode, encode, read_vocabulary
+from mailtrail.llm.bpe import encode, read_vocabulary
 from mailtrail.llm.chat_format import format_conversations, loss_text, read_turns
 from mailtrail.llm.language import identify_language, learn_languages
 from mailtrail.llm.mixing import mix_sources, words_taken
@@ -89,13 +89,8 @@ def bpe_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = No
     ``vocabulary`` is the path of a vocabulary file; by default word_bpe_49k.json in $TOKENIZER_DIR.
     """
     content = read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    both = decode(encode(_read(spark, folder, "documents").select("doc_id", "text"), content).drop("text"), content)
-    # Each id as eight hexadecimal digits, lowest byte first.
-    digits = F.transform("ids", lambda i: F.lpad(F.hex(i), 8, "0"))
-    turned = F.regexp_replace(F.array_join(digits, ""), "(..)(..)(..)(..)", "$4$3$2$1")
-    return both.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.unhex(turned), 256).alias("ids_sha256"), _digest(F.col("decoded")).alias("decoded_sha256")
-    )
+    both = encode(_read(spark, folder, "documents").select("doc_id", "text"), content, decoded=True)
+    return both.select("doc_id", "n_tokens", _digest(F.col("ids")).alias("ids_sha256"), _digest(F.col("decoded")).alias("decoded_sha256"))
 
 
 def read_back_conversations(conversations: DataFrame) -> DataFrame:

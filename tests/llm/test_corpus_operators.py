@@ -144,7 +144,7 @@ def test_round_trip_digests(spark):
 def test_encoding_odd_rows(spark):
     content = read_vocabulary(VOCABULARY)
     df = spark.createDataFrame([(None, "x"), ("", "y"), (" \n", None)], "text string, ids string")
-    assert [r.ids for r in encode(df, content).collect()] == [[], [], []]
+    assert [r.ids for r in encode(df, content).collect()] == [b"", b"", b""]
     assert {r.decoded for r in decode(encode(df, content), content).collect()} == {""}
     assert encode(df.limit(0), content).count() == 0
 
