@@ -34,6 +34,8 @@ BINS = 1 << 16
 BANDS = 12
 ROWS = 4
 CROWD = 256
+#: Shingles of a text that are sampled at a time, so that the work stays in the processor's cache.
+BLOCK = 1024
 SEED = 20260105
 
 
@@ -74,7 +76,26 @@ def _sample(rarity):
         r = rng.gamma(2, 1, BINS).astype("f4")
         log_c = np.log(rng.gamma(2, 1, BINS)).astype("f4")
         shift = rng.random(BINS).astype("f4")
+        level = log_c - r * (1 - shift)
         pick = rng.integers(1 << 62, size=BANDS * ROWS, dtype="u8") * 2 + 1
+        every = np.arange(BANDS * ROWS)
+
+        def draw(value, log_w):
+            """Each sample of one text, as a hash of the shingle drawn and its step."""
+            least, drawn = np.full(BANDS * ROWS, np.inf, "f4"), np.zeros(BANDS * ROWS, "u8")
+            for a in range(0, len(value), BLOCK):
+                own = value[a : a + BLOCK]
+                at = ((own * pick[:, None]) >> 48).view("i8")
+                rk = r[at]
+                step = np.floor(log_w[a : a + BLOCK] / rk + shift[at])
+                log_a = level[at] - rk * step
+                first = log_a.argmin(axis=1)
+                found = log_a[every, first]
+                name = own[first] + step[every, first].astype("i8").view("u8") * SPREAD
+                drawn = np.where(found < least, name, drawn)
+                least = np.minimum(found, least)
+            return drawn
+
         for batch in batches:
             for piece in pieces(batch):
                 words, of = word_hashes(piece["text"])
@@ -82,17 +103,8 @@ def _sample(rarity):
                 if not len(value):
                     continue
                 starts = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
-                log_w, low = np.log(w).astype("f4"), value & 0xFFFFFFFF
-                drawn = np.empty((BANDS * ROWS, len(starts)), "u8")
-                for k, m in enumerate(pick):
-                    at = (value * m) >> 48
-                    rk = r[at]
-                    step = np.floor(log_w / rk + shift[at])
-                    log_a = log_c[at] - rk * (step - shift[at] + 1)
-                    order = log_a.view("i4").astype("i8")
-                    order = np.where(order < 0, order ^ 0x7FFFFFFF, order) << 32
-                    name = (low * 0x9E3779B1 + step.astype("i8").astype("u8") * 0x85EBCA77) & 0xFFFFFFFF
-                    drawn[k] = (np.minimum.reduceat(order | name.astype("i8"), starts) & 0xFFFFFFFF).astype("u8")
+                log_w = np.log(w).astype("f4")
+                drawn = np.stack([draw(value[a:b], log_w[a:b]) for a, b in zip(starts, [*starts[1:], len(value)], strict=True)], axis=1)
                 bands = np.zeros((BANDS, len(starts)), "u8")
                 for k in range(BANDS * ROWS):
                     bands[k // ROWS] = mix(bands[k // ROWS] * SPREAD + drawn[k] + k)

@@ -33,11 +33,12 @@ def word_hashes(column):
     starts, stops = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, "u8"), np.zeros(0, "i8")
-    sizes = stops - starts
-    power = np.cumprod(np.full(4096, SPREAD, "u8"))
-    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    values = (data[inside[1:-1]].astype("u8") + 1) * power[place & 4095]
-    return mix(np.add.reduceat(values, np.cumsum(sizes) - sizes)), np.searchsorted(ends, starts, side="right")
+    # A word's hash is a difference of running sums over all bytes, divided by the power at its start.
+    n = len(data)
+    sums = np.cumsum((data.astype("u8") + 1) * np.cumprod(np.full(n, SPREAD, "u8")))
+    at_start = np.cumprod(np.full(n, pow(SPREAD, -1, 1 << 64), "u8"))[starts]
+    values = (sums[stops - 1] - np.where(starts > 0, sums[starts - 1], np.uint64(0))) * at_start
+    return mix(values), np.searchsorted(ends, starts, side="right")
 
 
 def shingles(words, of, weight):
