@@ -48,8 +48,9 @@ def _count_words(batches):
     for batch in batches:
         for piece in pieces(batch):
             words, of = word_hashes(piece["text"])
-            seen = np.unique(of * BINS + (words >> 48).astype("i8"))
-            total += np.bincount(seen % BINS, minlength=BINS)
+            seen = np.sort(of * BINS + (words >> 48).astype("i8"))
+            new = np.diff(seen, prepend=-1) != 0
+            total += np.bincount(seen[new] % BINS, minlength=BINS)
     bins = np.flatnonzero(total)
     yield pa.RecordBatch.from_pydict({"bin": bins, "n": total[bins]})
 
