@@ -8,8 +8,8 @@ padded with -1. The graph table has one row per shard and can be written and sea
 
 A shard is small enough that the neighbours of each level are found exactly, in blocks, before the
 links are chosen; this takes work in proportion to the table. A search walks each shard's graph from
-the top for many queries at once and keeps the ``WIDTH`` best vectors met; the shards' results are
-merged by score. For largest inner products, vectors are lengthened by one component that gives all
+the top for many queries at once. The upper levels only lead to ``ENTRIES`` good places to start from;
+on the base level it keeps the ``WIDTH`` best vectors met. The shards' results are merged by score. For largest inner products, vectors are lengthened by one component that gives all
 of a shard the same norm, which makes the order by distance the order by inner product.
 """
 
@@ -29,6 +29,8 @@ QUERIES = 4096
 THIN = 16
 LINKS = 40
 WIDTH = 160
+#: Vectors kept on each level above the base.
+ENTRIES = 16
 INDEX = "dim int, shard int, ids array<array<bigint>>, vectors array<double>, levels array<int>, links array<int>"
 
 
@@ -189,7 +191,7 @@ def _search(k, width):
                 links = np.full((n + 1, LINKS), n, "i4")
                 part = flat[end - size : end]
                 links[part[:, 0]] = np.where(part[:, 1:] < 0, n, part[:, 1:])
-                best, _ = _walk(vectors, links, short, best, width)
+                best, _ = _walk(vectors, links, short, best, width if size == sizes[0] else min(width, ENTRIES))
             for name, own, found in zip(names[at : at + 256], query, best, strict=True):
                 found = found[found < n]
                 scores = exact[found] @ own
