@@ -111,7 +111,7 @@ def contact_extraction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "stream-contacts"), scratch_path(spark, "stream-contacts-ckpt")
     q = start_contact_stream(spark, t, data_dir, out, ckpt, glob="pdf_pages.parquet")
     q.awaitTermination()
-    return spark.read.schema(CONTACTS).parquet(out)
+    return spark.read.schema(CONTACTS).parquet(out).select(*CONTACT_COLUMNS)
 
 
 def _batch_writer(path: str):
