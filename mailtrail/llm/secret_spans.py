@@ -1,10 +1,12 @@
 """Where texts hold secrets: named assignments, access keys, long hexadecimal strings, and strings of
 high entropy.
 
-For the last, candidates are long runs of token characters with a digit among them. A window slides over
-each candidate, and Shannon's entropy of the characters in it is kept up to date from the counts of
-the character that leaves and the one that enters. The threshold depends on the candidate's character
-class. An allow-list suppresses well-known harmless strings; it does not touch the other kinds.
+For the last, candidates are long runs of token characters. A window slides over each candidate, and
+Shannon's entropy of the characters in it is kept up to date from the counts of the character that
+leaves and the one that enters. The threshold depends on the candidate's character class: 99 % of
+random strings of that class reach it, even when they are no longer than the window. Whole words reach it
+too, so names and paths made of them need a digit and more entropy. An allow-list suppresses
+well-known harmless strings; it does not touch the other kinds.
 
 Everything runs in built-in functions on the text's own row: there is no shuffle.
 """
@@ -20,8 +22,20 @@ ACCESS = "AKIA[A-Z0-9]+"
 HEX = "[0-9a-f]{16,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
-#: Character classes, the narrowest first, and the bits per character that a window must reach.
-CLASSES = (("^[0-9]+$", 3.1), ("^[0-9A-Fa-f-]+$", 3.2), ("^[0-9A-Za-z+/_=-]+$", 3.9))
+#: A name before a candidate's value, which has a character class of its own.
+NAME = "^[A-Za-z_-]+=(?=.{20})"
+#: Words in any usual case, joined by separators, and numbers of up to four digits that end a part. Inside
+#: a part, one small letter after a capital is a word only if it is a common one, as in sortByName.
+SHORT = "A[nst]|B[ey]|Do|Go|I[dfnst]|M[ey]|No|O[fnr]|To|Up|We"
+WORDS = rf"^(?=.*[A-Za-z]{{3}})(?:[A-Z]?[a-z]{{2,}}+|{SHORT}|[A-Z]|(?<![A-Za-z0-9])[a-z]|[+/_=-]++|[0-9]{{1,4}}+(?![A-Za-z0-9]))++$"
+#: Character classes, the first that fits counts, and the bits per character that a window must reach.
+CLASSES = (
+    ("^[0-9]+$", 2.5),
+    ("^[0-9A-Fa-f-]+$", 2.9),
+    (WORDS, 3.9),
+    ("^(?:[0-9a-z+/_=-]+|[0-9A-Z+/_=-]+)$", 3.4),
+    ("^[0-9A-Za-z+/_=-]+$", 3.64),
+)
 #: UUIDs, names and paths that end in a short number, and values that say that they are examples.
 ALLOWED = r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|^[a-z/_-]*[0-9]{0,4}$|(?i:example|placeholder|changeme|xxxx)"
 KINDS = ("assign", "access", "hex", "entropy")
@@ -52,11 +66,12 @@ def peak_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), start, slide, lambda s: s["peak"])
 
 
-def _is_random(value: Column) -> Column:
-    enough = F.lit(False)
+def _is_random(found: Column) -> Column:
+    value = F.regexp_replace(found, NAME, "")
+    least = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
-        enough = F.when(value.rlike(pattern), peak_entropy(value) >= bits).otherwise(enough)
-    return value.rlike("[0-9]") & ~value.rlike(ALLOWED) & enough
+        least = F.when(value.rlike(pattern), F.lit(bits)).otherwise(least)
+    return (found.rlike("[0-9]") | ~found.rlike(WORDS)) & ~found.rlike(ALLOWED) & (peak_entropy(value) >= least)
 
 
 _TESTS = {
