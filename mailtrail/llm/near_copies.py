@@ -10,8 +10,11 @@
 3. Documents are gathered with the smallest document of each bucket they are in, and similarity is
    computed exactly from their texts. Only pairs that are not yet in one group are compared, so a
    crowd of copies takes one comparison per document. Crowds of more than ``CROWD`` documents are
-   dealt into parts that are each compared with the crowd's first document; documents that still
-   stand apart from the largest group of their crowd are then compared with all its parts.
+   dealt into parts that are each compared with the crowd's first document.
+4. Documents of such crowds that are not in one group yet are thinned by their rarest shingles: two
+   similar documents must share one of those that lie before the last ``threshold`` of their weight. Many
+   documents around one licence or template drop out here. What stays is compared in full, each
+   task taking about ``CROWD`` documents of a crowd and as many that stand apart from its largest group.
 
 Documents with equal weighted shingles are gathered before sampling and count as copies.
 """
@@ -34,6 +37,8 @@ BINS = 1 << 16
 BANDS = 12
 ROWS = 4
 CROWD = 256
+#: Size of the table that orders shingles by how many documents hold them.
+SHINGLE_BINS = 1 << 18
 #: Shingles of a text that are sampled at a time, so that the work stays in the processor's cache.
 BLOCK = 1024
 SEED = 20260105
@@ -176,6 +181,73 @@ def _verify(parts: DataFrame, docs: DataFrame, rarity, threshold: float) -> Data
     return stored(parts.join(texts, "doc_id").groupBy("part").applyInArrow(task, "doc_id long, hub long"), "document-links")
 
 
+def _count_shingles(batches):
+    """Per task: how many distinct shingles of its documents fall into each bin."""
+    import numpy as np
+    import pyarrow as pa
+
+    total = np.zeros(SHINGLE_BINS, "i8")
+    for batch in batches:
+        for piece in pieces(batch):
+            words, of = word_hashes(piece["text"])
+            value = shingles(words, of, np.ones(len(words)))[0]
+            total += np.bincount((value % SHINGLE_BINS).astype("i8"), minlength=SHINGLE_BINS)
+    bins = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"bin": bins, "n": total[bins]})
+
+
+def _rarest(rarity, held, threshold):
+    """The task that lists the shingles of each document, rarest first, until less than ``threshold`` of its weight is left."""
+
+    def task(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        for batch in batches:
+            for piece in pieces(batch):
+                words, of = word_hashes(piece["text"])
+                value, text, weight = shingles(words, of, np.array(rarity, "f4")[words >> 48])
+                order = np.lexsort((value, held[(value % SHINGLE_BINS).astype("i8")], text))
+                value, weight = value[order], weight[order]
+                total = np.bincount(text, weight, len(piece))
+                before = np.cumsum(weight) - weight - (np.cumsum(total) - total)[text]
+                first = before <= (1 - threshold) * total[text] * (1 + 1e-6) + 1e-6
+                at = pa.array(text[first])
+                yield pa.RecordBatch.from_arrays([piece["doc_id"].take(at), piece["label"].take(at), pa.array(value[first].view("i8"))], ["doc_id", "label", "value"])
+
+    return task
+
+
+def _may_link(texts: DataFrame, rarity, threshold: float) -> DataFrame:
+    """doc_id of all ``texts`` (doc_id, label, text) that can be similar to one with another label."""
+    import numpy as np
+
+    counts = texts.select("text").mapInArrow(_count_shingles, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n"))
+    found = np.array([tuple(r) for r in counts.collect()], "i8").reshape(-1, 2)
+    held = np.zeros(SHINGLE_BINS, "i8")
+    held[found[:, 0]] = found[:, 1]
+    rarest = stored(texts.mapInArrow(_rarest(rarity, held, threshold), "doc_id long, label long, value long"), "rarest-shingles")
+    met = rarest.groupBy("value").agg(F.min("label").alias("one"), F.max("label").alias("other")).where("one <> other").select("value")
+    return join_spread(rarest.select("doc_id", "value"), met, ["value"], "doc_id").select("doc_id").distinct()
+
+
+def _meetings(crowds: DataFrame) -> DataFrame:
+    """Parts (part, doc_id, label) of bounded size in which all documents of a crowd (hub, doc_id, label) with different labels meet."""
+    groups = crowds.groupBy("hub", "label").agg(F.count(F.lit(1)).alias("n"))
+    main = groups.groupBy("hub").agg(
+        F.max_by("label", F.struct("n", "label")).alias("main"),
+        F.ceil(F.sum("n") / CROWD).alias("parts"),
+        F.ceil((F.sum("n") - F.max("n")) / CROWD).alias("blocks"),
+    )
+    dealt = crowds.join(main.where("blocks > 0"), "hub")
+    dealt = dealt.withColumns({"at": F.pmod(F.xxhash64("doc_id"), "parts"), "block": F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks")})
+    zero, one = F.lit(0).cast("long"), F.lit(1)
+    every = dealt.withColumn("block", F.explode(F.sequence(zero, F.col("blocks") - one)))
+    apart = dealt.where("label <> main").withColumn("at", F.explode(F.sequence(zero, F.col("parts") - one)))
+    part = F.struct("hub", "at", "block").alias("part")
+    return every.select(part, "doc_id", "label").unionByName(apart.select(part, "doc_id", "label")).distinct()
+
+
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id, class_id, kept: one row for each row of ``docs`` (doc_id, text; other columns ignored).
 
@@ -212,17 +284,14 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Crowds grow with the corpus: texts come to them by the same join at every size.
     links = _verify(first.hint("merge"), known, rarity, threshold)
 
-    large = placed.where("parts > 1").select("hub", "parts", "part", "doc_id")
-    labels = connected_components(links, "doc_id", "hub")
-    large = large.join(labels, F.col("doc_id") == F.col("node"), "left").select("hub", "parts", "part", "doc_id", F.coalesce("component", "doc_id").alias("label"))
-    large = stored(large, "large-crowds")
-    groups = large.groupBy("hub", "label").agg(F.count(F.lit(1)).alias("n"))
-    main = groups.groupBy("hub").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    apart = large.join(main, "hub").where("label <> main")
-    spread = apart.select("doc_id", "label", "hub", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("at"))
-    spread = spread.select(F.struct("hub", F.col("at").cast("long").alias("at")).alias("part"), "doc_id", "label")
-    again = large.join(main.select("hub"), "hub", "left_semi").select("part", "doc_id", "label").unionByName(spread).distinct()
-    more = _verify(again, known, rarity, threshold)
+    large = placed.where("parts > 1").select("hub", "doc_id")
+    labels = connected_components(links, "doc_id", "hub").withColumnRenamed("node", "doc_id")
+    large = stored(large.join(labels, "doc_id", "left").select("hub", "doc_id", F.coalesce("component", "doc_id").alias("label")), "large-crowds")
+    mixed = large.groupBy("hub").agg(F.min("label").alias("one"), F.max("label").alias("other")).where("one <> other").select("hub")
+    mixed = large.join(mixed, "hub", "left_semi")
+    texts = stored(mixed.select("doc_id", "label").distinct().join(known.select("doc_id", F.lower("text").alias("text")), "doc_id"), "crowd-texts")
+    open_ = stored(mixed.join(_may_link(texts, rarity, threshold), "doc_id", "left_semi"), "open-crowds")
+    more = _verify(_meetings(open_), texts.select("doc_id", "text"), rarity, threshold)
 
     every = copies.unionByName(links).unionByName(more)
     classes = connected_components(every, "doc_id", "hub")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mailtrail.llm import queries
+from mailtrail.llm import near_copies, queries
 from mailtrail.llm.bpe import Codec, decode, encode, read_vocabulary
 from mailtrail.llm.language import identify_language, learn_languages
 from mailtrail.llm.mixing import BLOCK_WORDS, _permuted, mix_sources, mixed_texts, words_taken
@@ -182,6 +182,40 @@ def test_near_copies_are_grouped_and_others_are_not(spark):
     assert near_copy_classes(df.limit(0)).count() == 0
 
 
+def test_documents_around_one_template_are_compared_in_bounded_tasks(spark, monkeypatch):
+    rng = random.Random(4)
+    vocabulary = words(rng, 1500)
+    template = rng.choices(vocabulary, k=100)
+    texts = [rng.choices(vocabulary, k=100) + template for _ in range(6000)]
+    for k in range(0, 400, 2):  # some of them have a near copy
+        texts[5999 - k] = [*texts[k][:50], f"changed{k}", *texts[k][51:]]
+    compared, verify = [], near_copies._verify
+
+    def counted(parts, *rest):
+        compared.append(parts.groupBy("part").count().agg(F.max("count"), F.sum("count")).first())
+        return verify(parts, *rest)
+
+    monkeypatch.setattr(near_copies, "_verify", counted)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_copy_classes(df).collect()}
+    assert got == {i: 5999 - i if i >= 5600 and i % 2 else i for i in range(6000)}
+    assert compared[0][1] > 2 * near_copies.CROWD
+    assert (compared[1][1] or 0) < 100
+
+
+def test_documents_that_differ_in_label_meet_in_bounded_parts(spark):
+    rows = [(0, i, i if i % 3 else 0) for i in range(1500)]
+    parts = defaultdict(list)
+    for r in near_copies._meetings(spark.createDataFrame(rows, "hub long, doc_id long, label long")).collect():
+        parts[r.part].append(r.doc_id)
+    met = np.zeros((1500, 1500), bool)
+    for own in parts.values():
+        assert len(own) < 3 * near_copies.CROWD
+        met[np.ix_(own, own)] = True
+    label = np.array([r[2] for r in rows])
+    assert met[label[:, None] != label[None, :]].all()
+
+
 def unit(v):
     return v / np.linalg.norm(v, axis=-1, keepdims=True)
 
