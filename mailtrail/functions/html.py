@@ -40,8 +40,10 @@ class _Element:
 
 
 class _SelectorParser(HTMLParser):
-    def __init__(self, container: str, target: str) -> None:
+    def __init__(self, container: str, target: str, icon: frozenset[str] | None = None) -> None:
         super().__init__(convert_charrefs=True)
+        self.icon = icon
+        self.icons = 0
         self.container = container
         self.target = target
         self.stack: list[_Element] = []
@@ -56,6 +58,8 @@ class _SelectorParser(HTMLParser):
 
     def _open(self, tag: str, attrs, void: bool) -> None:
         classes = self._classes(attrs)
+        if self.icon and tag == "svg" and self.icon <= classes:
+            self.icons += 1
         collector = None
         if self.target in classes:
             waiting = [e.panel for e in self.stack if e.panel is not None and e.panel["collector"] is None]
@@ -100,15 +104,22 @@ class _SelectorParser(HTMLParser):
             c.parts.append(data)
 
 
-def select_texts(html: str | None, container: str = "e-address", target: str = "anchor-text") -> list[str]:
-    """Texts of the first target descendant of each container element, in document order."""
+def read_panels(
+    html: str | None, container: str = "e-address", target: str = "anchor-text", icon: frozenset[str] | None = None
+) -> tuple[list[str], int]:
+    """(texts of the first target descendant of each container element, number of icons).
+
+    Texts stand in document order. Icons are the svg elements that have all classes in ``icon``.
+    """
     if html is None:
-        return []
-    parser = _SelectorParser(container, target)
+        return [], 0
+    parser = _SelectorParser(container, target, icon)
     parser.feed(html)
     parser.close()
-    out = []
-    for p in parser.panels:
-        if p["collector"] is not None:
-            out.append(_SPACE_RUN.sub(" ", "".join(p["collector"].parts)).strip())
-    return out
+    found = (p["collector"].parts for p in parser.panels if p["collector"] is not None)
+    return [_SPACE_RUN.sub(" ", "".join(parts)).strip() for parts in found], parser.icons
+
+
+def select_texts(html: str | None, container: str = "e-address", target: str = "anchor-text") -> list[str]:
+    """Texts of the first target descendant of each container element, in document order."""
+    return read_panels(html, container, target)[0]

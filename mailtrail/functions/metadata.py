@@ -14,18 +14,47 @@ from pyspark.sql import functions as F
 def parse_body(body: Column) -> Column:
     """VARIANT of the body, or null when it is not one JSON value and nothing else.
 
-    The body is read as the only item of an array, since the parsers ignore what follows a value. A
-    field name that stands twice in the object counts with its last value, which only the map form
-    can read.
+    The parsers ignore what follows a value. So the body is read as the first item of an array whose
+    second one is the body's own hash: text that closes the array early, or adds an item, leaves
+    another value there. A field name that stands twice in an object counts with its last value;
+    only maps can read such bodies, so they take a second way, which keeps the fields that this module reads.
     """
-    listed = F.concat(F.lit("["), body, F.lit("]"))
+    mark = F.xxhash64(body)
+    listed = F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]"))
     items = F.try_parse_json(listed)
-    one = F.when(F.try_variant_get(items, "$[1]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
-    maps = F.from_json(listed, "array<map<string,variant>>")
-    fields = F.map_entries(F.get(maps, F.lit(0)))
-    last = F.filter(fields, lambda e, i: ~F.exists(F.slice(fields, i + 2, F.size(fields)), lambda x: x["key"] == e["key"]))
-    repeated = F.when(F.size(maps) == 1, F.to_variant_object(F.map_from_entries(last)))
-    return F.coalesce(one, repeated)
+    return F.when(items.isNull(), _last_named(body)).when(
+        F.try_variant_get(items, "$[1]", "bigint") == mark, F.try_variant_get(items, "$[0]", "variant")
+    )
+
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _last_entries(fields: Column) -> Column:
+    """Map entries with each name once, with its last value."""
+    return F.filter(fields, lambda e, i: ~F.exists(F.slice(fields, i + 2, F.size(fields)), lambda x: x["key"] == e["key"]))
+
+
+def _last_named(body: Column) -> Column:
+    """The object that a body is in which names stand twice, at the top or one level below; else null.
+
+    Values are typed where only top-level names repeat. Where names repeat further down, values come as
+    text: objects are read once more, anything else counts as a string.
+    """
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+    texts = F.from_json(listed, "array<map<string,string>>", _STRICT)
+    typed = F.from_json(listed, "array<map<string,variant>>", _STRICT)
+
+    def value(text: Column) -> Column:
+        inner = F.map_from_entries(_last_entries(F.map_entries(F.from_json(text, "map<string,variant>", _STRICT))))
+        return F.coalesce(F.when(text.startswith("{"), F.to_variant_object(inner)), text.cast("variant"))
+
+    last = F.transform(_last_entries(F.map_entries(F.get(texts, F.lit(0)))), lambda e: F.struct(e["key"], value(e["value"])))
+    top = F.map_from_entries(_last_entries(F.map_entries(F.get(typed, F.lit(0)))))
+    # Text that closes an array early cannot also stand as the value of an object's field.
+    alone = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "map<string,string>", _STRICT).isNotNull()
+    one = (F.size(texts) == 1) & alone & body.rlike(r"^\s*\{")
+    return F.when(one, F.coalesce(F.to_variant_object(top), F.to_variant_object(F.map_from_entries(last))))
 
 
 def is_object(v: Column) -> Column:

@@ -6,7 +6,7 @@ de-duplicates on fetch_id or uses aggregates that a copy does not change (min, m
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailtrail.functions.times import seconds_between
@@ -277,3 +277,26 @@ def host_fetch_sessions(fetch_log: DataFrame, gap_seconds: float = 600.0) -> Dat
     return sessions.select(
         "host", "session_start", "session_end", (F.col("_er") - F.col("_sr") + F.lit(1)).cast("long").alias("attempts")
     )
+
+
+def host_load_refusals(fetch_log: DataFrame, window_seconds: float = 600.0) -> DataFrame:
+    """host, load, fetches, refused: how refusals grow with the requests that a host got just before.
+
+    The load of a fetch is the number of other fetches of its host that started at most ``window_seconds``
+    before it, or at the same instant. Refused are bad statuses and missing answers, but not certificate
+    failures. Time is cut into stretches of one window, and a fetch is also seen in the stretch after its
+    own, so a host with a third of all fetches is counted in many tasks.
+    """
+    width = int(round(window_seconds * 1_000_000))
+    f = distinct_fetches(fetch_log.select("fetch_id", "url", "started_at", "status", "content_type", "error"))
+    word = response_word(F.col("status"), F.col("content_type"))
+    certificate = F.coalesce(F.col("error").startswith(CERTIFICATE_FAILURE), F.lit(False))
+    rows = f.select(
+        url_host(F.col("url")).alias("host"),
+        F.unix_micros("started_at").alias("t"),
+        ((word == "bad_status") | (word == "no_response") & ~certificate).alias("refused"),
+    ).where("host is not null")
+    seen = rows.withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("stretch", F.expr(f"t div {width} + ahead"))
+    just_before = Window.partitionBy("host", "stretch").orderBy("t").rangeBetween(1 - width, 0)
+    loads = seen.withColumn("load", F.count(F.lit(1)).over(just_before) - 1).where("ahead = 0")
+    return loads.groupBy("host", "load").agg(F.count(F.lit(1)).alias("fetches"), F.count_if("refused").alias("refused"))

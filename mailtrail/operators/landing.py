@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailtrail.functions.emails import find_emails
-from mailtrail.functions.html import select_texts
+from mailtrail.functions.html import read_panels, select_texts
 from mailtrail.operators.metadata import DEFAULT_NEEDLE, line_metadata, route
 from mailtrail.session import ship_package_to_workers
 
@@ -19,6 +19,12 @@ ship_package_to_workers()
 # Origin labels of the page branch, by network environment.
 PAGE_ORIGINS = {"institutional": "elsevier institucional", "residential": "elsevier residencial"}
 
+# Classes of the icon that a landing page shows beside each author with an address, by network environment.
+PAGE_ICONS = {
+    "institutional": frozenset({"icon-envelope"}),
+    "residential": frozenset({"icon", "icon-envelope", "react-xocs-author-icon", "u-fill-grey8"}),
+}
+
 SELECTOR_SCHEMA = T.StructType(
     [
         T.StructField("capture_id", T.LongType()),
@@ -103,6 +109,67 @@ def latest_captures(landing_pages: DataFrame, environment: str) -> DataFrame:
     return g.select("doi", F.col("_c.capture_id").alias("capture_id"))
 
 
+def chosen_captures(
+    doi_list: DataFrame, oa_metadata: DataFrame, landing_pages: DataFrame, environment: str, needle: str = DEFAULT_NEEDLE
+) -> DataFrame:
+    """entry_id, key, capture_id for every line routed to the page branch; capture_id is null without a capture."""
+    lines = line_metadata(doi_list, oa_metadata).where(F.col("resolved"))
+    routed = lines.where(route(needle, environment) == "page_" + environment).select("entry_id", "key")
+    captures = latest_captures(landing_pages, environment).withColumnRenamed("doi", "key")
+    return routed.join(captures, "key", "left").select("entry_id", "key", "capture_id")
+
+
+def _page_counts(icon: frozenset[str]):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for cid, html in zip(pdf["capture_id"], pdf["html"]):
+                try:
+                    texts, icons = read_panels(html, icon=icon)
+                    rows.append((cid, icons, len(texts), None))
+                except Exception as e:
+                    # One malformed page must not stop the partition; its outcome records the error.
+                    rows.append((cid, 0, 0, f"{type(e).__name__}: {e}"))
+            out = pd.DataFrame(rows, columns=["capture_id", "icons", "n_contacts", "error"])
+            yield out.astype({"capture_id": "int64", "icons": "int64", "n_contacts": "int64", "error": "object"})
+
+    return run
+
+
+def landing_page_outcomes(
+    doi_list: DataFrame,
+    oa_metadata: DataFrame,
+    landing_pages: DataFrame,
+    environment: str = "residential",
+    needle: str = DEFAULT_NEEDLE,
+) -> DataFrame:
+    """entry_id, key, capture_id, icons, n_contacts, status, error: how every line of the page branch ended.
+
+    status: 'no_capture', 'no_html', 'failed' (the markup could not be read, or fewer contacts than envelope
+    icons, of which the page shows one per author with an address), 'no_contacts' or 'ok'. The markup
+    of each chosen capture is read once, whatever number of lines shares it.
+    """
+    chosen = chosen_captures(doi_list, oa_metadata, landing_pages, environment, needle)
+    markup = landing_pages.where(F.col("environment") == environment).select("capture_id", "html")
+    wanted = markup.join(chosen.select("capture_id").distinct(), "capture_id", "left_semi")
+    counts = wanted.where("html is not null").mapInPandas(
+        _page_counts(PAGE_ICONS[environment]), "capture_id long, icons long, n_contacts long, error string"
+    )
+    j = chosen.join(counts, "capture_id", "left")
+    status = (
+        F.when(F.col("capture_id").isNull(), "no_capture")
+        .when(F.col("icons").isNull(), "no_html")
+        .when(F.col("error").isNotNull() | (F.col("n_contacts") < F.col("icons")), "failed")
+        .when(F.col("n_contacts") == 0, "no_contacts")
+        .otherwise("ok")
+    )
+    zero = F.lit(0).cast("long")
+    return j.select(
+        "entry_id", "key", "capture_id", F.coalesce("icons", zero).alias("icons"), F.coalesce("n_contacts", zero).alias("n_contacts"),
+        status.alias("status"), "error",
+    )
+
+
 def landing_page_contacts(
     doi_list: DataFrame,
     oa_metadata: DataFrame,
@@ -115,11 +182,7 @@ def landing_page_contacts(
     The capture is chosen on narrow columns first; only the chosen captures' markup is parsed,
     once per capture even when its key is on several lines.
     """
-    lines = line_metadata(doi_list, oa_metadata).where(F.col("resolved"))
-    routed = lines.where(route(needle, environment) == "page_" + environment).select("entry_id", "key")
-    chosen = routed.join(latest_captures(landing_pages, environment), routed["key"] == F.col("doi"), "inner").select(
-        "entry_id", "key", "capture_id"
-    )
+    chosen = chosen_captures(doi_list, oa_metadata, landing_pages, environment, needle).where("capture_id is not null")
     # Markup is the wide column: only the environment's captures, two columns, enter the semi-join.
     markup = landing_pages.where(F.col("environment") == environment).select("capture_id", "html")
     wanted = markup.join(chosen.select("capture_id").distinct(), "capture_id", "left_semi")

@@ -36,7 +36,7 @@ def latest_metadata(oa_metadata: DataFrame) -> DataFrame:
 
 
 def parse_fields(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add parsed, publisher_state, publisher, location_state, pdf_url, landing_url, chosen_url.
+    """Add parsed, publisher_state, publisher, location_state, pdf_link_state, pdf_url, landing_url, chosen_url.
 
     Unparsed bodies (not a JSON object) get parsed = false and all other columns null. Each body
     is parsed once into a VARIANT column that every field reads.
@@ -54,6 +54,7 @@ def parse_fields(df: DataFrame, body: str = "body") -> DataFrame:
         .withColumn("publisher_state", when_ok(M.field_state(v, "$.publisher")))
         .withColumn("publisher", when_ok(M.string_field(v, "$.publisher")))
         .withColumn("location_state", when_ok(M.field_state(v, "$.best_oa_location")))
+        .withColumn("pdf_link_state", when_ok(F.when(loc_is_obj, M.field_state(loc, "$.url_for_pdf"))))
         .withColumn("pdf_url", when_ok(F.when(loc_is_obj, M.string_field(loc, "$.url_for_pdf"))).cast("string"))
         .withColumn("landing_url", when_ok(F.when(loc_is_obj, M.string_field(loc, "$.url"))).cast("string"))
         .withColumn("chosen_url", M.first_usable_url(F.col("pdf_url"), F.col("landing_url")))
@@ -83,7 +84,8 @@ def location_candidates(oa_metadata: DataFrame) -> DataFrame:
     )
 
 
-FIELD_COLUMNS = ["parsed", "publisher_state", "publisher", "location_state", "pdf_url", "landing_url", "chosen_url"]
+METADATA_COLUMNS = ["parsed", "publisher_state", "publisher", "location_state", "pdf_url", "landing_url", "chosen_url"]
+FIELD_COLUMNS = [*METADATA_COLUMNS, "pdf_link_state"]
 
 
 def latest_found_fields(oa_metadata: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def latest_found_fields(oa_metadata: DataFrame) -> DataFrame:
 
 def metadata_fields(oa_metadata: DataFrame) -> DataFrame:
     """Parsed fields of the latest found lookup of every doi."""
-    return latest_found_fields(oa_metadata).select("doi", *FIELD_COLUMNS)
+    return latest_found_fields(oa_metadata).select("doi", *METADATA_COLUMNS)
 
 
 def resolved_lines(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
@@ -141,7 +143,7 @@ def line_metadata(doi_list: DataFrame, oa_metadata: DataFrame) -> DataFrame:
     """Every sheet line with its resolution and parsed metadata fields.
 
     Columns: entry_id, key, resolved, lookup_id, parsed, publisher_state, publisher, location_state,
-    pdf_url, landing_url, chosen_url. Unresolved lines carry nulls.
+    pdf_url, landing_url, chosen_url, pdf_link_state. Unresolved lines carry nulls.
     """
     fields = latest_found_fields(oa_metadata).select(F.col("doi").alias("key"), "lookup_id", *FIELD_COLUMNS)
     joined = left_join_spread(sheet_keys(doi_list), fields.withColumnRenamed("key", "_known"), "key", "_known", "entry_id").drop("_known")

@@ -47,7 +47,8 @@ def decide_items(
     """Every sheet line with its status and the deciding fetch.
 
     Columns: entry_id, key, status, publisher (as the rule reads it), metadata_publisher (the
-    field's text, null when missing), chosen_url, deciding_fetch_id, used_retry, word, host,
+    field's text, null when missing), publisher_state, pdf_link_state, chosen_url, deciding_fetch_id and
+    its http_status, used_retry, word, host,
     first_failed_page, pdf_with_failed_page, download_s, processing_s, total_s.
     ``on_missing`` says what a body without a publisher field means (see ``publisher_text``).
     """
@@ -83,8 +84,11 @@ def decide_items(
         status.alias("status"),
         pub.alias("publisher"),
         F.col("publisher").alias("metadata_publisher"),
+        "publisher_state",
+        "pdf_link_state",
         "chosen_url",
         "deciding_fetch_id",
+        F.col("d_status").alias("http_status"),
         used_retry.alias("used_retry"),
         F.when(deciding.isNotNull(), word).alias("word"),
         F.when(deciding.isNotNull(), response_host(word, F.col("d_final_url"))).alias("host"),

@@ -7,16 +7,19 @@ folder (see ``mailtrail.session``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtrail.operators import contacts as C
+from mailtrail.operators import hidden as H
 from mailtrail.operators import landing as L
 from mailtrail.operators import metadata as ME
 from mailtrail.operators import outcomes as O
 from mailtrail.operators import pages as P
+from mailtrail.operators import people as PE
 from mailtrail.operators import sheet as S
 from mailtrail.operators.ranking import global_rank, rank_within
 from mailtrail.functions.keys import hex_md5_order
@@ -105,6 +108,62 @@ def write_contacts_sheet(rows: DataFrame, path: str) -> None:
     sheet.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
 
 
+#: A sheet reads back as it was written: a null field is left out, an empty one is quoted, and text keeps its
+#: line breaks and outer blanks.
+SHEET_OPTIONS = {
+    "header": True, "encoding": "UTF-8", "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False, "maxCharsPerColumn": -1, "lineSep": "\n",
+}
+
+
+def write_sheet(df: DataFrame, path: str) -> DataFrame:
+    """Replace the target with ``df`` as headed UTF-8 CSV files and return them as read back."""
+    df.write.mode("overwrite").options(**SHEET_OPTIONS, nullValue="", emptyValue='""').csv(path)
+    # The reader gives a field that was left out this value first, so it must differ from the empty text.
+    return df.sparkSession.read.schema(df.schema).options(**SHEET_OPTIONS, nullValue="\x00", emptyValue="").csv(path)
+
+
+def run_landing_pages(
+    t: Tables, contacts_path: str, outcomes_path: str, environment: str = "residential", needle: str = ME.DEFAULT_NEEDLE
+) -> DataFrame:
+    """Write the publisher-page branch's contacts and, beside them, how each of its lines ended; return the latter."""
+    L.landing_page_contacts(t.doi_list, t.oa_metadata, t.landing_pages, environment, needle).write.mode("overwrite").parquet(contacts_path)
+    outcomes = L.landing_page_outcomes(t.doi_list, t.oa_metadata, t.landing_pages, environment, needle)
+    outcomes.write.mode("overwrite").parquet(outcomes_path)
+    return outcomes.sparkSession.read.schema(outcomes.schema).parquet(outcomes_path)
+
+
+def run_complete_contacts(t: Tables, path: str, needle: str = ME.DEFAULT_NEEDLE) -> DataFrame:
+    """Write every contact of the sheet from all sources as one table: key, address, source."""
+    spark = t.doi_list.sparkSession
+    with Scratch(spark) as scratch:
+        items, facts = extraction_frames(t, needle, materialize_pages=False)
+        items = materialize(items, "items", scratch)
+        documents = C.document_contacts(items, facts)
+        chosen = items.where(F.col("status").isin(*O.PDF_STATUSES)).select("key", F.col("deciding_fetch_id").alias("fetch_id")).distinct()
+        recovered = H.missed_addresses(t.pdf_pages).join(chosen, "fetch_id")
+        pages = [L.landing_page_contacts(t.doi_list, t.oa_metadata, t.landing_pages, e, needle) for e in ME.ENVIRONMENTS]
+        complete = PE.complete_contacts(documents, recovered, pages[0].unionByName(pages[1]))
+        complete.write.mode("overwrite").parquet(path)
+    return spark.read.schema(complete.schema).parquet(path)
+
+
+def tables_until(t: Tables, instant: str) -> Tables:
+    """The tables as they stood at an instant (a timestamp text in UTC): rows dated later are left out."""
+    at = F.timestamp_seconds(F.lit(_epoch_seconds(instant)))
+    return replace(
+        t,
+        doi_list=t.doi_list.where(F.col("added_at") <= at),
+        oa_metadata=t.oa_metadata.where(F.col("looked_up_at") <= at),
+        fetch_log=t.fetch_log.where(F.col("started_at") <= at),
+        pdf_pages=t.pdf_pages.where(F.col("extracted_at") <= at),
+    )
+
+
+def _epoch_seconds(instant: str) -> float:
+    return datetime.fromisoformat(instant).replace(tzinfo=timezone.utc).timestamp()
+
+
 def _only_lines(df: DataFrame, lines: DataFrame) -> DataFrame:
     return df.join(lines.select("entry_id"), "entry_id", "left_semi")
 

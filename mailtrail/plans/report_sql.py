@@ -578,3 +578,81 @@ FROM io JOIN (SELECT entry_id, row_number() OVER (ORDER BY entry_id) AS ordinal
 JOIN lines l ON l.entry_id = io.entry_id
 WHERE (io.status IN ('key_not_found', 'publisher_excluded') AND io.key IS NOT NULL)
   OR (l.resolved AND l.parsed AND l.pub IS NOT NULL AND l.chosen_url IS NOT NULL AND io.status <> 'no_url')"""
+
+_DOT = r"(?:\.|[ \t]+[dD][oO][tT][ \t]+|[ \t]*[\[(][dD][oO][tT][\])][ \t]*)"
+_WRITTEN = rf"([a-zA-Z0-9._%+-]+)[ \t]*[\[(][aA][tT][\])][ \t]*([a-zA-Z0-9-]+(?:{_DOT}[a-zA-Z0-9-]+)*{_DOT}[a-zA-Z]{{2,}})"
+_BROKEN = r"([a-zA-Z0-9._%+-]+)@[ \t]*\r?\n[ \t]*([a-zA-Z0-9.-]+\.[a-zA-Z]{2,})"
+
+
+def _hidden(form: str, pattern: str, name: str) -> str:
+    return f"""
+SELECT fetch_id, page_no, '{form}' AS form, CAST(i AS INTEGER) AS match_no, a || '@' || regexp_replace(b, '{_DOT}', '.', 'g') AS email
+FROM (SELECT fetch_id, page_no, unnest(regexp_extract_all(text, '{pattern}', 1)) AS a,
+             unnest(regexp_extract_all(text, '{pattern}', 2)) AS b, generate_subscripts(regexp_extract_all(text, '{pattern}', 1), 1) AS i
+      FROM (SELECT DISTINCT * FROM pdf_pages) {name})"""
+
+
+MISSED_ADDRESSES_SQL = _hidden("written", _WRITTEN, "w") + "\nUNION ALL" + _hidden("broken", _BROKEN, "b")
+
+CAPTURE_AUDIT_SQL = (
+    _ITEMS
+    + """,
+pg AS (SELECT fetch_id, count(DISTINCT page_no) AS n, min(page_no) AS a, max(page_no) AS z FROM pdf_pages GROUP BY fetch_id)
+SELECT fetch_id, 'no_fetch' AS problem FROM pg WHERE fetch_id NOT IN (SELECT fetch_id FROM cr)
+UNION ALL SELECT fetch_id, 'no_pages' FROM cr WHERE word = 'pdf' AND fetch_id NOT IN (SELECT fetch_id FROM pg)
+UNION ALL SELECT fetch_id, 'page_gap' FROM pg WHERE a <> 1 OR z <> n
+UNION ALL SELECT fetch_id, 'unknown_key' FROM cr WHERE doi NOT IN (SELECT key FROM sk WHERE key IS NOT NULL)
+UNION ALL SELECT fetch_id, 'other_url' FROM cr LEFT JOIN mf USING (doi) WHERE cr.url IS DISTINCT FROM mf.chosen_url
+UNION ALL SELECT fetch_id, 'no_first_try' FROM cr c WHERE attempt = 2
+  AND NOT EXISTS (SELECT 1 FROM fl f WHERE f.attempt = 1 AND f.doi = c.doi AND f.url = c.url)
+UNION ALL SELECT fetch_id, 'time_order' FROM cr
+  WHERE downloaded_at < started_at OR processed_at < downloaded_at OR processed_at < started_at"""
+)
+
+RESUME_WORKLIST_SQL = (
+    _ITEMS
+    + """,
+us AS (SELECT key, min(chosen_url) AS url FROM lines WHERE resolved AND parsed AND pub IS NOT NULL AND NOT contains(pub, 'Elsevier')
+         AND chosen_url IS NOT NULL GROUP BY key),
+st AS (
+  SELECT k.key, us.url, k.first_entry_id,
+    CASE WHEN k.key NOT IN (SELECT doi FROM oa_metadata) THEN 'lookup'
+         WHEN us.url IS NULL THEN NULL
+         WHEN fs.first_fetch_id IS NULL THEN 'fetch'
+         WHEN fs.used_retry AND fs.retry_fetch_id IS NULL THEN 'retry'
+         WHEN cr.word = 'pdf' AND fs.deciding_fetch_id NOT IN (SELECT fetch_id FROM pdf_pages) THEN 'extract' END AS step
+  FROM (SELECT key, min(entry_id) AS first_entry_id FROM sk WHERE key IS NOT NULL GROUP BY key) k
+  LEFT JOIN us ON us.key = k.key
+  LEFT JOIN fs ON fs.doi = k.key AND fs.url = us.url
+  LEFT JOIN cr ON cr.fetch_id = fs.deciding_fetch_id)
+SELECT key, step, url, first_entry_id FROM st WHERE step IS NOT NULL"""
+)
+
+REVISION_DIFFERENCES_SQL = (
+    _ITEMS
+    + """,
+kept AS (SELECT em.fetch_id, count(*) AS n FROM em LEFT JOIN pf USING (fetch_id)
+         WHERE pf.first_failed_page IS NULL OR em.page_no < pf.first_failed_page GROUP BY em.fetch_id),
+rules AS (
+  SELECT io.entry_id, io.key, io.n_emails, coalesce(kept.n, 0) AS kept,
+    l.publisher_state = 'missing' OR (json_type(l.body, '$.best_oa_location') = 'OBJECT'
+      AND json_type(l.body, '$.best_oa_location.url_for_pdf') IS NULL) AS lacks,
+    io.used_retry AND io.word = 'not_pdf' AS retry_type, io.word = 'pdf' AS is_pdf
+  FROM io JOIN lines l USING (entry_id) LEFT JOIN kept ON kept.fetch_id = io.deciding_fetch_id
+  WHERE l.parsed AND l.pub IS NOT NULL AND NOT contains(l.pub, 'Elsevier') AND io.deciding_fetch_id IS NOT NULL),
+counts AS (SELECT *, CASE WHEN NOT lacks AND (is_pdf OR retry_type) THEN kept ELSE 0 END AS first_emails FROM rules)
+SELECT entry_id, key, first_emails, n_emails AS latest_emails,
+       CASE WHEN lacks THEN 'missing_field' WHEN retry_type THEN 'retry_type' ELSE 'failed_page' END AS cause
+FROM counts WHERE first_emails <> n_emails"""
+)
+
+HOST_LOAD_REFUSALS_SQL = f"""
+WITH f AS (
+  SELECT fetch_id, {_host('url')} AS host, started_at, {_word('status', 'content_type')} AS word, error
+  FROM (SELECT DISTINCT * FROM fetch_log)),
+loads AS (
+  SELECT a.fetch_id, a.host, count(*) - 1 AS load,
+         any_value(a.word = 'bad_status' OR a.word = 'no_response' AND NOT coalesce(starts_with(a.error, 'certificate_verify_failed'), false)) AS refused
+  FROM f a JOIN f b ON a.host = b.host AND b.started_at <= a.started_at AND b.started_at > a.started_at - INTERVAL 10 MINUTE
+  GROUP BY a.fetch_id, a.host)
+SELECT host, load, count(*) AS fetches, count(*) FILTER (refused) AS refused FROM loads GROUP BY host, load"""

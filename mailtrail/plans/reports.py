@@ -10,20 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtrail.operators import checks as CH
 from mailtrail.operators import contacts as C
 from mailtrail.operators import fetches as FE
+from mailtrail.operators import hidden as H
 from mailtrail.operators import landing as L
 from mailtrail.operators import metadata as ME
 from mailtrail.operators import outcomes as O
 from mailtrail.operators import pages as P
+from mailtrail.operators import people as PE
 from mailtrail.operators import sheet as S
-from mailtrail.sources import Tables
+from mailtrail.sources import ARTICLE_AUTHORS, Tables, read_table
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables.read(spark, data_dir)
 
 
+def _authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, f"{data_dir.rstrip('/')}/article_authors.parquet", ARTICLE_AUTHORS)
+
+
 def batch_contacts(t: Tables) -> DataFrame:
     """Contact rows of the batch job (a failed page drops its document)."""
     items = O.decide_items(t.doi_list, t.oa_metadata, t.fetch_log, t.pdf_pages)
@@ -178,6 +185,10 @@ def host_fetch_sessions(spark, data_dir, gap_seconds: float = 600.0):
     return FE.host_fetch_sessions(_t(spark, data_dir).fetch_log, gap_seconds)
 
 
+def host_load_refusals(spark, data_dir, window_seconds: float = 600.0):
+    return FE.host_load_refusals(_t(spark, data_dir).fetch_log, window_seconds)
+
+
 # --- pages -----------------------------------------------------------------------------------
 
 def document_pages(spark, data_dir):
@@ -205,6 +216,26 @@ def approx_page_length_quantiles(spark, data_dir):
     return P.page_length_quantiles(_t(spark, data_dir).pdf_pages)
 
 
+def missed_addresses(spark, data_dir):
+    return H.missed_addresses(_t(spark, data_dir).pdf_pages)
+
+
+def redacted_pages(spark, data_dir):
+    return H.redacted_pages(_t(spark, data_dir).pdf_pages)
+
+
+def address_locations(spark, data_dir, wanted: list[str] | None = None):
+    """Where the sheet, the metadata, the page texts and the landing pages hold an address."""
+    t = _t(spark, data_dir)
+    texts = {
+        "doi_list": (t.doi_list, "entry_id", "title"),
+        "oa_metadata": (t.oa_metadata, "lookup_id", "body"),
+        "pdf_pages": (t.pdf_pages, "fetch_id", "text"),
+        "landing_pages": (t.landing_pages, "capture_id", "html"),
+    }
+    return H.address_locations(texts, wanted)
+
+
 # --- landing pages ---------------------------------------------------------------------------
 
 def html_emails(spark, data_dir):
@@ -220,6 +251,15 @@ def landing_page_contacts(spark, data_dir, environment: str = "residential"):
     return L.landing_page_contacts(t.doi_list, t.oa_metadata, t.landing_pages, environment)
 
 
+def landing_page_outcomes(spark, data_dir, environment: str = "residential"):
+    """Writes the branch's contacts and one outcome per line, failed pages included; returns the outcomes."""
+    from mailtrail.plans.jobs import run_landing_pages
+    from mailtrail.session import scratch_path
+
+    t = _t(spark, data_dir)
+    return run_landing_pages(t, scratch_path(spark, "page-contacts"), scratch_path(spark, "page-outcomes"), environment).drop("error")
+
+
 # --- outcomes --------------------------------------------------------------------------------
 
 def item_outcomes(spark, data_dir):
@@ -275,6 +315,22 @@ def contacts_per_publisher(spark, data_dir):
     return O.contacts_per_publisher(outcomes_with_counts(_t(spark, data_dir)))
 
 
+def revision_differences(spark, data_dir):
+    t = _t(spark, data_dir)
+    items = O.decide_items(t.doi_list, t.oa_metadata, t.fetch_log, t.pdf_pages)
+    return CH.revision_differences(items, P.page_facts(t.pdf_pages), t.pdf_pages)
+
+
+def capture_audit(spark, data_dir):
+    t = _t(spark, data_dir)
+    return CH.capture_audit(t.doi_list, t.oa_metadata, t.fetch_log, t.pdf_pages)
+
+
+def resume_worklist(spark, data_dir):
+    t = _t(spark, data_dir)
+    return CH.resume_worklist(t.doi_list, t.oa_metadata, t.fetch_log, t.pdf_pages)
+
+
 # --- contacts --------------------------------------------------------------------------------
 
 def contact_extraction_batch(spark, data_dir):
@@ -328,6 +384,52 @@ def approx_domain_heavy_hitters(spark, data_dir, share: float = 0.01):
     return C.domain_heavy_hitters(batch_contacts(_t(spark, data_dir)), share)
 
 
+def author_address_match(spark, data_dir):
+    addresses = PE.article_addresses(batch_contacts(_t(spark, data_dir)))
+    return PE.match_authors(addresses, _authors(spark, data_dir)).drop("position")
+
+
+def _stored_contacts(spark, t: Tables) -> DataFrame:
+    """The batch contacts, written once for reports that read them more than once."""
+    from mailtrail.plans.jobs import materialize
+
+    return materialize(batch_contacts(t).select("entry_id", "key", "email"), "contacts")
+
+
+def contact_directory(spark, data_dir):
+    t = _t(spark, data_dir)
+    return PE.contact_directory(_stored_contacts(spark, t), t.doi_list, _authors(spark, data_dir))
+
+
+def outdated_addresses(spark, data_dir):
+    t = _t(spark, data_dir)
+    return PE.outdated_addresses(batch_contacts(t), t.doi_list, _authors(spark, data_dir))
+
+
+def complete_contacts(spark, data_dir):
+    from mailtrail.plans.jobs import run_complete_contacts
+    from mailtrail.session import scratch_path
+
+    return run_complete_contacts(_t(spark, data_dir), scratch_path(spark, "complete-contacts"))
+
+
+def contact_sheet(spark, data_dir):
+    """Writes the key sheet with one contact per line as a headed CSV and returns it as read back."""
+    from mailtrail.plans.jobs import write_sheet
+    from mailtrail.session import scratch_path
+
+    sheet = PE.contact_sheet(_t(spark, data_dir).doi_list, complete_contacts(spark, data_dir), _authors(spark, data_dir))
+    return write_sheet(sheet, scratch_path(spark, "contact-sheet"))
+
+
+def delivery_changes(spark, data_dir, cut: str = "2026-03-01 00:00:00"):
+    """Contacts that were added or removed since the delivery at ``cut`` (an instant in UTC)."""
+    from mailtrail.plans.jobs import tables_until
+
+    t = _t(spark, data_dir)
+    return PE.delivery_changes(batch_contacts(tables_until(t, cut)), batch_contacts(t))
+
+
 # --- jobs ------------------------------------------------------------------------------------
 
 def host_interleave(spark, data_dir, seed: int = 42):

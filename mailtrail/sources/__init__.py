@@ -1,6 +1,7 @@
 """Declared schemas and readers of the input tables."""
 
 from mailtrail.sources.tables import (
+    ARTICLE_AUTHORS,
     DOI_LIST,
     FETCH_LOG,
     LANDING_PAGES,
@@ -10,4 +11,4 @@ from mailtrail.sources.tables import (
     read_table,
 )
 
-__all__ = ["DOI_LIST", "FETCH_LOG", "LANDING_PAGES", "OA_METADATA", "PDF_PAGES", "Tables", "read_table"]
+__all__ = ["ARTICLE_AUTHORS", "DOI_LIST", "FETCH_LOG", "LANDING_PAGES", "OA_METADATA", "PDF_PAGES", "Tables", "read_table"]

@@ -76,6 +76,17 @@ LANDING_PAGES = T.StructType(
     ]
 )
 
+# Author lists, one row per author of an article. Not every run needs them, so they are read on their own.
+ARTICLE_AUTHORS = T.StructType(
+    [
+        T.StructField("author_id", T.LongType()),
+        T.StructField("doi", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("given", T.StringType()),
+        T.StructField("family", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "doi_list": DOI_LIST,
     "oa_metadata": OA_METADATA,

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("doi_list", "oa_metadata", "fetch_log", "pdf_pages", "landing_pages")
+TABLES = ("doi_list", "oa_metadata", "fetch_log", "pdf_pages", "landing_pages", "article_authors")
 
 
 def data_root() -> str:
