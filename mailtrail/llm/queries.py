@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mailtrail.llm.bpe import encode, read_vocabulary
 from mailtrail.llm.chat_format import format_conversations, loss_text, read_turns
+from mailtrail.llm.fill_middle import fill_in_middle, restore
 from mailtrail.llm.language import identify_language, learn_languages
 from mailtrail.llm.mixing import mix_sources, words_taken
 from mailtrail.llm.near_copies import near_copy_classes
@@ -19,6 +20,7 @@ from mailtrail.llm.near_vectors import near_duplicate_vectors
 from mailtrail.llm.neighbours import nearest_neighbours
 from mailtrail.llm.repeated_lines import drop_repeated_lines
 from mailtrail.llm.secret_spans import KINDS, secret_spans, written
+from mailtrail.llm.source_terms import source_divergence
 from mailtrail.llm.url_rules import judge_urls
 
 URL_RULES = (
@@ -115,3 +117,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     prototypes = learn_languages(docs.where(~held_out))
     return identify_language(docs.select("doc_id", "text"), prototypes).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the output and of the text restored from it."""
+    done = fill_in_middle(_read(spark, folder, "documents").select("doc_id", "text"))
+    restored = _digest(restore(F.col("output"), F.col("form")))
+    return done.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", _digest(F.col("output")).alias("output_sha256"), restored.alias("restored_sha256")
+    )
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each source apart."""
+    return source_divergence(_read(spark, folder, "documents"))
