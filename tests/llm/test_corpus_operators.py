@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,13 +121,14 @@ def library():
 
 def test_encoding_equals_the_library(spark):
     rng, alphabet = random.Random(5), [chr(c) for c in (*range(32, 127), *range(0xC0, 0x180), 0x3A3, 0x3C3, 0x301, 0x4E2D, 0x1F600, 0xA0, 0x1C, 0x2028, 0x130)]
-    texts = ["", "a", "don't WE'LL ''s", "<|endoftext|>x<|startoftext|> <|endoftext|", "ΣΑΣ Σ.", "a" * 3000, "\x00 \x85", "aaabaaab" * 50]
+    texts = ["", "a", "don't WE'LL ''s", "<|endoftext|>x<|startoftext|> <|endoftext|", "<|EndOfText|> <|ENDOFTEXT|>", "ΣΑΣ Σ.", "a" * 3000, "\x00 \x85", "aaabaaab" * 50]
     texts += ["".join(rng.choices(alphabet, k=rng.randint(1, 50))) for _ in range(1500)]
     texts += ["".join(rng.choices("abeinrst' ", k=rng.randint(1, 80))) for _ in range(1500)]
     tok, codec = library(), Codec(read_vocabulary(VOCABULARY))
     want = [e.ids for e in tok.encode_batch(texts, add_special_tokens=False)]
-    assert codec.encode(texts) == want
-    assert [codec.decode(i) for i in want] == [tok.decode(i, skip_special_tokens=False) for i in want]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(pa.array(texts)).to_pylist()] == want
+    packed = pa.array([np.array(i, "<u4").tobytes() for i in want])
+    assert codec.decode(packed).to_pylist() == [tok.decode(i, skip_special_tokens=False) for i in want]
 
 
 def test_round_trip_digests(spark):
