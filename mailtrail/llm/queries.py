@@ -18,6 +18,9 @@ from mailtrail.llm.mixing import mix_sources, words_taken
 from mailtrail.llm.near_copies import near_copy_classes
 from mailtrail.llm.near_vectors import near_duplicate_vectors
 from mailtrail.llm.neighbours import nearest_neighbours
+from mailtrail.llm.personal_data import personal_data
+from mailtrail.llm.personal_data import written as written_values
+from mailtrail.llm.personal_examples import KINDS as VALUE_KINDS
 from mailtrail.llm.repeated_lines import drop_repeated_lines
 from mailtrail.llm.secret_spans import KINDS, secret_spans, written
 from mailtrail.llm.source_terms import source_divergence
@@ -131,3 +134,14 @@ def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
 def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language lie apart, and the terms that set each source apart."""
     return source_divergence(_read(spark, folder, "documents"))
+
+
+def found_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: what the patterns find, counted per kind, and where all values lie."""
+    found = personal_data(_read(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: ~s["tagged"])
+
+    def of(kind):
+        return F.size(F.filter(base, lambda s: s["kind"] == VALUE_KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(of, ("email", "ip", "card", "phone")), _digest(written_values(base)).alias("base_sha256"), written_values(F.col("spans")).alias("spans"))
