@@ -3,7 +3,7 @@
 Which terms count is found by refining prefixes. First the documents are counted that hold a term starting
 with each short byte prefix. Prefixes below the threshold are discarded, and with them all terms that start
 so, since no term can stand in more documents than its prefix. What remains is extended, level by level,
-until only complete terms are left. So the long tail of rare strings, which grows with the corpus, is
+and the last extension goes to complete terms, which are counted per source as well. So the long tail of rare strings, which grows with the corpus, is
 neither kept in memory nor shuffled as a whole.
 
 Tasks learn which prefixes remain from a bitmap of fixed size over their hashes. Two prefixes may share a
@@ -12,7 +12,6 @@ bit; a discarded one is then merely counted again, since every level compares ex
 
 from __future__ import annotations
 
-from collections import Counter
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,124 +19,160 @@ from pyspark.sql import functions as F
 
 from mailtrail.llm.spread import join_spread
 from mailtrail.llm.stored import stored
+from mailtrail.llm.text_batches import pieces
 from mailtrail.session import ship_package_to_workers
 
 ship_package_to_workers()
 
-#: Bytes of a prefix on the first level; each level doubles them.
-FIRST_LEVEL = 4
+#: Bytes of the prefixes on each level before complete terms.
+LEVELS = (4, 8)
 #: Bits of the bitmap that tells tasks what remains (2 MB).
 SLOTS = 1 << 24
-#: Different strings that a task counts before it passes the counts on.
-COUNTED = 400_000
+#: Rows of counts that a task gathers before it adds them up, and passes them on if that leaves over half.
+GATHERED = 1_000_000
 #: Ends a complete term, as no term holds it.
 END = b"\0"
-
 #: Bytes that separate terms become blanks; A-Z become lower-case; all others stay.
 _LETTERS = bytes(b if b >= 0x80 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
 
-def _terms(batch, column: str = "text"):
+def _terms(text):
+    """(distinct terms, number of each occurrence's term, number of its row) for an Arrow array of texts."""
+    import numpy as np
     import pyarrow as pa
 
-    return (t.translate(_LETTERS).split() for t in batch[column].cast(pa.binary()).to_pylist())
-
-
-class _Prefixes(dict):
-    """The prefix that a term has on this level, or None if it is complete or was discarded before."""
-
-    def __init__(self, lang: str, size: int, alive: bytes | None) -> None:
-        self.start, self.size, self.alive = lang.encode() + END, size, alive
-
-    def __missing__(self, term: bytes) -> bytes | None:
-        kept = True
-        if self.alive is not None:
-            before = self.size // 2
-            slot = crc32(self.start + term[:before]) % SLOTS
-            kept = len(term) >= before and self.alive[slot >> 3] >> (slot & 7) & 1
-        self[term] = found = (term + END)[: self.size] if kept else None
-        return found
+    text = text.cast(pa.large_binary())
+    ends = np.frombuffer(text.buffers()[1], "i8")[text.offset : text.offset + len(text) + 1]
+    raw = np.frombuffer(text.buffers()[2] or b"", "u1")[ends[0] : ends[-1]]
+    data = np.frombuffer(_LETTERS, "u1")[raw]
+    inside = data != 32
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    starts = (ends[:-1] - ends[0])[ends[1:] > ends[:-1]]
+    first[starts] = inside[starts]  # a text's first term does not go on from the text before
+    at = np.flatnonzero(first)
+    offsets = np.r_[np.cumsum(inside)[at] - 1, inside.sum()] if len(at) else np.zeros(1, "i8")
+    terms = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets.astype("i8")), pa.py_buffer(data[inside])])
+    coded = terms.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy().astype("i8"), np.searchsorted(ends - ends[0], at, "right") - 1
+
+
+def _slots(langs, terms, size: int):
+    """Hashes below SLOTS of the first ``size`` bytes of ``terms``, their end included, and of their languages."""
+    import numpy as np
+    import pyarrow as pa
 
+    coded = langs.dictionary_encode()
+    seeds = np.array([crc32((x or "").encode()) for x in coded.dictionary.to_pylist()], "u8")
+    out = seeds[coded.indices.to_numpy()] if len(seeds) else np.zeros(0, "u8")
+    terms = terms.cast(pa.large_binary())
+    ends = np.frombuffer(terms.buffers()[1], "i8")[terms.offset : terms.offset + len(terms) + 1]
+    data = np.r_[np.frombuffer(terms.buffers()[2] or b"", "u1"), np.uint8(0)]
+    for n in range(size):
+        at = ends[:-1] + n
+        byte = np.where(at < ends[1:], data[np.minimum(at, len(data) - 1)], 0).astype("u8")
+        out = (out ^ byte) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return (out % np.uint64(SLOTS)).astype("i8")
+
+
+def _groups(batch, columns: list[str]):
+    """(distinct groups as Arrow arrays, number of each row's group)."""
+    import numpy as np
+
+    coded = [batch[c].dictionary_encode() for c in columns]
+    number = np.zeros(len(batch), "i8")
+    for c in coded:
+        number = number * len(c.dictionary) + c.indices.to_numpy()
+    _, one, number = np.unique(number, return_index=True, return_inverse=True)
+    return [batch[c].take(one) for c in columns], number
+
+
+def _count(columns: list[str], size: int | None, before: int, alive: bytes | None):
+    """Per group of ``columns`` and term: docs, the documents that hold it, and n, its occurrences.
+
+    Terms are cut to ``size`` bytes, their end included (None: complete terms), and left out if their first
+    ``before`` bytes are not ``alive`` in the language, which is the first column.
+    """
 
-def _count_prefixes(size: int, alive: bytes | None):
-    """Documents per language and prefix: one row per task and prefix, or more where a task sees very many."""
+    def rows(batch):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        terms, term, row = _terms(batch["text"])
+        groups, group = _groups(batch, columns)
+        if size:
+            ended = pc.binary_join_element_wise(terms, pa.scalar(END, terms.type), pa.scalar(b"", terms.type))
+            cut = pc.binary_slice(ended, 0, size).dictionary_encode()
+            terms, term = cut.dictionary, cut.indices.to_numpy().astype("i8")[term]
+        held, times = np.unique(row * len(terms) + term, return_counts=True)
+        key, of, docs = np.unique(group[held // max(len(terms), 1)] * len(terms) + held % max(len(terms), 1), return_inverse=True, return_counts=True)
+        n = np.bincount(of, times, len(key)).astype("i8")
+        found = [terms.take(pa.array(key % max(len(terms), 1))), *(g.take(pa.array(key // max(len(terms), 1))) for g in groups)]
+        table = pa.table([*found[1:], found[0].cast(pa.binary()), pa.array(docs, pa.int64()), pa.array(n)], [*columns, "term", "docs", "n"])
+        if alive is not None:
+            slot = _slots(found[1], found[0], before)
+            table = table.filter(pa.array(np.frombuffer(alive, "u1")[slot >> 3] >> (slot & 7) & 1 == 1))
+        return table
 
-    def rows(counts):
+    def task(batches):
         import pyarrow as pa
 
-        langs = [lang for lang, own in counts.items() for _ in own]
-        prefixes = [p for own in counts.values() for p in own]
-        return pa.RecordBatch.from_pydict(
-            {"lang": pa.array(langs, pa.string()), "prefix": pa.array(prefixes, pa.binary()), "docs": pa.array([n for own in counts.values() for n in own.values()], pa.int64())}
-        )
+        gathered, size = [], 0
+
+        def added():
+            return pa.concat_tables(gathered).group_by([*columns, "term"], use_threads=False).aggregate([("docs", "sum"), ("n", "sum")]).rename_columns([*columns, "term", "docs", "n"])
 
-    def task(batches):
-        counts, cuts = {}, {}
         for batch in batches:
-            for lang, terms in zip(batch["lang"].to_pylist(), _terms(batch), strict=True):
-                if lang not in counts or len(cuts[lang]) > COUNTED:
-                    cuts[lang] = _Prefixes(lang, size, alive)
-                own = counts.setdefault(lang, Counter())
-                found = set(map(cuts[lang].__getitem__, set(terms)))
-                found.discard(None)
-                own.update(found)
-            if sum(map(len, counts.values())) > COUNTED:
-                yield rows(counts)
-                counts = {}
-        yield rows(counts)
+            for part in pieces(batch):
+                gathered.append(rows(part))
+                size += len(gathered[-1])
+                if size > GATHERED:
+                    gathered = [added()]
+                    size = len(gathered[0])
+                    if size > GATHERED // 2:
+                        yield from gathered[0].to_batches()
+                        gathered, size = [], 0
+        if gathered:
+            yield from added().to_batches()
 
     return task
 
 
-def _count_terms(batches):
-    """Occurrences per language, source and term."""
-    import pyarrow as pa
+def _bitmap(prefixes: DataFrame, size: int) -> bytes:
+    """Which slots the hashes of ``prefixes`` (lang, term) of ``size`` bytes fall into, in SLOTS bits."""
+
+    def slots(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(_slots(batch["lang"], batch["term"], size) + 1)], ["slot"])
 
-    def rows(counts):
-        keys = [(*group, term) for group, own in counts.items() for term in own]
-        columns = [pa.array([k[i] for k in keys], t) for i, t in enumerate((pa.string(), pa.string(), pa.binary()))]
-        return pa.RecordBatch.from_arrays([*columns, pa.array([n for own in counts.values() for n in own.values()], pa.int64())], ["lang", "source", "prefix", "n"])
-
-    counts = {}
-    for batch in batches:
-        for lang, source, terms in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), _terms(batch), strict=True):
-            counts.setdefault((lang, source), Counter()).update(terms)
-        if sum(map(len, counts.values())) > COUNTED:
-            yield rows(counts)
-            counts = {}
-    yield rows(counts)
-
-
-def _bitmap(prefixes: DataFrame) -> bytes | None:
-    """Which slots the hashes of ``prefixes`` fall into, at most SLOTS bits; None if there are no prefixes."""
-    key = F.concat(F.encode("lang", "utf-8"), F.lit(bytearray(END)), "prefix")
-    slot = (F.crc32(key) % SLOTS + 1).alias("slot")
-    parts = prefixes.select(slot).groupBy(F.bitmap_bucket_number("slot").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    slot = prefixes.select("lang", "term").mapInArrow(slots, "slot long")
+    parts = slot.groupBy(F.bitmap_bucket_number("slot").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
     found = {r["at"]: bytes(r["bits"]) for r in parts.collect()}
-    if not found:
-        return None
-    size = len(next(iter(found.values())))
-    return b"".join(found.get(n + 1, bytes(size)) for n in range(SLOTS // 8 // size))
+    part = 4096  # bytes of one part, as Spark's bitmap functions make them
+    return b"".join(found.get(n + 1, bytes(part)) for n in range(SLOTS // 8 // part))
 
 
-def frequent_terms(docs: DataFrame, least_docs: int = 30) -> DataFrame:
-    """lang, prefix: the terms that at least ``least_docs`` documents of a language hold, as UTF-8 bytes.
+def term_counts(docs: DataFrame, least_docs: int = 30, levels: tuple[int, ...] = LEVELS) -> DataFrame:
+    """lang, source, term, n: occurrences of the terms that at least ``least_docs`` documents of a language hold.
 
-    ``docs`` has lang and text without nulls. A term is a run of the letters A-Z, in lower case, and of characters
-    beyond ASCII.
+    ``docs`` has lang, source and text without nulls. A term is a run of the letters A-Z, in lower case, and of
+    characters beyond ASCII, given as UTF-8 bytes. ``levels`` are the lengths of the prefixes that are counted
+    first; more levels suit texts with many long rare strings. The result does not depend on them.
     """
-    kept, alive, size = None, None, FIRST_LEVEL
-    while True:
-        counted = docs.select("lang", "text").mapInArrow(_count_prefixes(size, alive), "lang string, prefix binary, docs long")
-        level = counted.groupBy("lang", "prefix").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
-        level = stored(level.select("lang", "prefix"), f"prefixes-{size}")
-        complete = F.substring("prefix", -1, 1) == F.lit(bytearray(END))
-        ended = level.where(complete).select("lang", F.expr("substring(prefix, 1, octet_length(prefix) - 1)").alias("prefix"))
-        kept = ended if kept is None else kept.unionByName(ended)
-        alive = _bitmap(level.where(~complete))
-        if alive is None:
-            return kept
-        size *= 2
+    alive, before = None, 0
+    for size in levels:
+        counted = docs.select("lang", "text").mapInArrow(_count(["lang"], size, before, alive), "lang string, term binary, docs long, n long")
+        alive = _bitmap(counted.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs), size)
+        before = size
+    task = _count(["lang", "source"], None, before, alive)
+    counted = docs.select("lang", "source", "text").mapInArrow(task, "lang string, source string, term binary, docs long, n long")
+    counts = stored(counted.groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n")), "terms")
+    kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs)
+    return counts.drop("docs").join(kept, ["lang", "term"], "left_semi")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -158,10 +193,8 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50) -> D
     the row; lists of sources are the only groups that are gathered.
     """
     rows = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    kept = stored(frequent_terms(rows, least_docs), "frequent-terms")
-    counted = rows.mapInArrow(_count_terms, "lang string, source string, prefix binary, n long")
-    counts = counted.groupBy("lang", "source", "prefix").agg(F.sum("n").alias("n")).join(kept, ["lang", "prefix"], "left_semi")
-    counts = stored(counts, "term-counts")
+    counts = stored(term_counts(rows, least_docs), "term-counts")
+    kept = counts.select("lang", "term").distinct()
 
     groups = rows.select("lang", "source").distinct().join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
     sources = groups.groupBy("lang").agg(
@@ -169,8 +202,8 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50) -> D
     )
     langs = stored(sources.join(kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms")), "lang", "left"), "term-sources")
 
-    per_term = counts.groupBy("lang", "prefix").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("by"), F.sum("n").alias("n"))
-    wide = join_spread(per_term, langs, ["lang"], "prefix")
+    per_term = counts.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("by"), F.sum("n").alias("n"))
+    wide = join_spread(per_term, langs, ["lang"], "term")
     found = F.transform("sources", lambda s: F.coalesce(F.try_element_at("by", s["source"]), F.lit(0)))
     shares = F.zip_with("sources", "found", lambda s, n: _share(n, s["total"], F.col("terms")))
     wide = wide.withColumn("found", found).withColumn("shares", shares).withColumn("whole", _share(F.col("n"), F.col("total"), F.col("terms")))
@@ -183,9 +216,9 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50) -> D
     pairs = every.where("i != j").join(sums, ["lang", "i", "j"], "left")
     pairs = pairs.select("lang", "source", F.lit("pair").alias("part"), F.col("o.source").alias("item"), F.coalesce("f", F.lit(0)).cast("long").alias("value"))
 
-    each = wide.select("lang", "prefix", "whole", F.inline(F.arrays_zip("sources", "found", "shares")))
+    each = wide.select("lang", "term", "whole", F.inline(F.arrays_zip("sources", "found", "shares")))
     above = each.where((F.col("found") > 0) & (F.col("shares") > F.col("whole")))
-    terms = above.select("lang", F.col("sources.source").alias("source"), F.lit("term").alias("part"), F.decode("prefix", "utf-8").alias("item"), (F.col("shares") - F.col("whole")).alias("value"))
+    terms = above.select("lang", F.col("sources.source").alias("source"), F.lit("term").alias("part"), F.decode("term", "utf-8").alias("item"), (F.col("shares") - F.col("whole")).alias("value"))
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     ranked = [r.withColumn("rank", F.row_number().over(order)) for r in (pairs, terms)]
