@@ -23,6 +23,8 @@ ship_package_to_workers()
 DIMENSIONS = 1024
 SEED = 20260105
 UNKNOWN = "und"
+#: Different letter triples whose vectors are held at once (64 MB).
+TRIPLES = 1 << 14
 
 
 def _letter(code: int):
@@ -55,15 +57,19 @@ def _profiles(texts: list[str], letters: dict):
             letters[c] = _letter(c)
     table = np.stack([letters[c] for c in alphabet])
     first, second, third = seen // len(alphabet) ** 2, seen // len(alphabet) % len(alphabet), seen % len(alphabet)
-    vectors = (np.roll(table, 2, 1)[first] * np.roll(table, 1, 1)[second] * table[third]).astype("f4")
     out = np.zeros((len(texts), DIMENSIONS), "f4")
     ends = np.searchsorted(of, np.arange(len(texts) + 1))
-    for at in range(0, len(texts), 64):
-        to = min(at + 64, len(texts))
-        part = slice(ends[at], ends[to])
-        cells = (of[part] - at) * len(seen) + number[part]
-        counts = np.bincount(cells, minlength=(to - at) * len(seen)).reshape(to - at, len(seen))
-        out[at:to] = counts.astype("f4") @ vectors
+    # Triples are numbered in the order in which they come up, so most of a text's lie in few blocks.
+    for block in range(0, len(seen), TRIPLES):
+        part = slice(block, block + TRIPLES)
+        vectors = (np.roll(table, 2, 1)[first[part]] * np.roll(table, 1, 1)[second[part]] * table[third[part]]).astype("f4")
+        inside = np.flatnonzero((number >= block) & (number < block + TRIPLES)) if len(seen) > TRIPLES else np.arange(len(number))
+        text, triple = of[inside], number[inside] - block
+        cuts = np.searchsorted(text, np.arange(0, len(texts) + 64, 64))
+        for at, (a, b) in zip(range(0, len(texts), 64), zip(cuts, cuts[1:], strict=False), strict=False):
+            to = min(at + 64, len(texts))
+            counts = np.bincount((text[a:b] - at) * len(vectors) + triple[a:b], minlength=(to - at) * len(vectors))
+            out[at:to] += counts.reshape(to - at, len(vectors)).astype("f4") @ vectors
     return out, np.diff(ends) > 0
 
 

@@ -169,10 +169,19 @@ def mixed_texts(docs: DataFrame, weights=WEIGHTS, most: int = MOST) -> DataFrame
         return F.when((F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["b"] == x["a"]), longer).otherwise(F.concat(done, F.array(x)))
 
     none = F.expr("cast(array() as array<struct<a: bigint, b: bigint>>)")
-    runs = runs.select("doc_id", F.explode(F.aggregate("runs", none, join)).alias("run"))
+    runs = runs.select(F.col("doc_id").alias("_id"), F.aggregate("runs", none, join).alias("_runs"))
+    runs = runs.groupBy("_id").agg(F.flatten(F.collect_list("_runs")).alias("_runs"))
+
+    def add(done, run):
+        part = F.slice(done["words"], run["a"].cast("int") + 1, (run["b"] - run["a"]).cast("int"))
+        return F.struct(done["words"].alias("words"), F.array_append(done["texts"], F.array_join(part, "")).alias("texts"))
+
+    # The text is split once, as the start of the walk over its runs; a plain column would be split for each run.
     words = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), NEXT_WORD)
-    text = F.array_join(F.slice(words, F.col("run.a").cast("int") + 1, (F.col("run.b") - F.col("run.a")).cast("int")), "")
-    mixed = docs.join(runs, "doc_id").withColumn("text", text)
+    start = F.struct(words.alias("words"), F.expr("cast(array() as array<string>)").alias("texts"))
+    texts = F.aggregate("_runs", start, add, lambda done: done["texts"])
+    joined = docs.join(runs, F.col("doc_id").eqNullSafe(F.col("_id")))
+    mixed = joined.select(*[F.explode(texts).alias("text") if c == "text" else c for c in docs.columns])
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*docs.columns)

@@ -78,5 +78,5 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = LEAST_LENGTH, least
     maps = keep_bitmaps(docs, least_length, least_documents).alias("m")
     rows = docs.withColumn("_hash", F.xxhash64("text")).alias("d")
     joined = rows.join(maps, F.col("d.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("d._hash") == F.col("m._text")), "left")
-    split = joined.select("d.*", lines_of("d.text").alias("_all"), "m.gone", F.coalesce("m.dropped", F.lit(0)).alias("_n_dropped"))
-    return split.select(*docs.columns, kept_lines("_all", "gone").alias("_lines"), F.size("_all").cast("long").alias("_n_lines"), "_n_dropped")
+    split = joined.select("d.*", lines_of("d.text").alias("_all"), F.col("m.gone").alias("_gone"), F.coalesce("m.dropped", F.lit(0)).alias("_n_dropped"))
+    return split.select(*docs.columns, kept_lines("_all", "_gone").alias("_lines"), F.size("_all").cast("long").alias("_n_lines"), "_n_dropped")

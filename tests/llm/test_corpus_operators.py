@@ -275,3 +275,30 @@ def test_fewer_candidates_than_asked_for(spark):
     got = [(r.query_id, r["rank"], r.vec_id, r.score) for r in nearest_neighbours(df).orderBy("rank").collect()]
     assert got == [(0, 1, 1, 1.0), (0, 2, 3, 1.0), (0, 3, 2, 0.5)]
     assert nearest_neighbours(df.limit(0)).count() == 0
+
+
+def test_mixed_texts_hold_the_words_that_were_drawn(spark):
+    rows = [(i, " ".join(f"w{i}_{k}" for k in range(n)) + " ", s, i) for i, (n, s) in enumerate([(3, "a"), (70000, "a"), (5, "b"), (40000, "b"), (900, None), (0, "a")])]
+    df = spark.createDataFrame([*rows, (None, "no id here", "c", 7), (9, None, "a", 8)], "doc_id long, text string, source string, run long")
+    documents, drawn = mix_sources(df)
+    taken = {r.doc_id: r.taken for r in words_taken(documents, drawn).collect()}
+    got = Counter()
+    for r in mixed_texts(df).collect():
+        words = r.text.split()
+        assert r.doc_id is None or all(w.startswith(f"w{r.doc_id}_") for w in words)
+        assert [int(w.split("_")[1]) for w in words] == list(range(int(words[0].split("_")[1]), int(words[0].split("_")[1]) + len(words))) if r.doc_id is not None else True
+        got[r.doc_id] += len(words)
+    assert got == Counter({k: n for k, n in taken.items() if n})
+
+
+def test_many_different_letters_give_the_same_profile_in_blocks(monkeypatch):
+    from mailtrail.llm import language
+
+    monkeypatch.setattr(language, "TRIPLES", 700)
+    rng = random.Random(3)
+    texts = ["".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(n)) for n in (3000, 1, 2000)] + ["the cat", ""]
+    whole, _ = language._profiles(texts, {})
+    for i, text in enumerate(texts):
+        letters = [language._letter(ord(c) if c.isalpha() else 0).astype(int) for c in f" {text} "]
+        want = sum((np.roll(a, 2) * np.roll(b, 1) * c for a, b, c, m in zip(letters, letters[1:], letters[2:], text, strict=False) if m.isalpha()), np.zeros(language.DIMENSIONS))
+        assert np.array_equal(whole[i], want)
