@@ -34,14 +34,38 @@ from mailtrail.sources import Tables
 PARTITION = "added_day"
 
 
+def standing_page_facts(spark: SparkSession, pdf_pages: DataFrame, path: str) -> DataFrame:
+    """The facts of every page from the standing table at ``path``, which is first extended by new pages.
+
+    A page is searched for addresses once, in the run that first sees it. New pages are told by their ids;
+    then only pages from the earliest new one's extraction time on are read whole, and their texts
+    stay out of the shuffle. A run that finds no new page reads no text.
+    """
+    page = ["fetch_id", "page_no"]
+    if not _exists(spark, path):
+        P.page_facts(pdf_pages).write.parquet(path)
+    else:
+        known = spark.read.parquet(path).select(*page)
+        new = pdf_pages.select(*page, "extracted_at").join(known, page, "left_anti")
+        since = new.agg(F.min("extracted_at")).first()[0]
+        if since is not None:
+            recent = P.page_facts(pdf_pages.where(F.col("extracted_at") >= F.lit(since)))
+            recent.join(known, page, "left_anti").write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def process_lines(
-    t: Tables, lines: DataFrame, needle: str = DEFAULT_NEEDLE, scratch: Scratch | None = None
+    t: Tables,
+    lines: DataFrame,
+    needle: str = DEFAULT_NEEDLE,
+    scratch: Scratch | None = None,
+    page_facts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(contacts, outcomes) of the sheet lines in ``lines``, both with the line's added_day.
 
-    Only the page facts of the batch's deciding fetches are kept: the pattern runs on the map side
-    and the narrow facts are semi-joined on those fetch ids, so no page text is shuffled. The
-    batch's item decisions and page facts (narrow: ids, flags, match arrays) are written once
+    Only the page facts of the batch's deciding fetches are kept. ``page_facts`` are those of all pages,
+    such as ``standing_page_facts``; without them the pages are searched here, on the map side, and the
+    narrow facts are semi-joined on the fetch ids, so no page text is shuffled. The batch's item decisions and page facts (narrow: ids, flags, match arrays) are written once
     below the checkpoint folder, so both outputs and both merges read them instead of deciding
     and matching again.
     """
@@ -56,7 +80,11 @@ def process_lines(
     decided = O.decide_items(sheet, meta, fetches, t.pdf_pages, needle).join(days, "entry_id")
     items = materialize(decided, "batch-items", scratch)
     fetch_ids = items.where(F.col("deciding_fetch_id").isNotNull()).select(F.col("deciding_fetch_id").alias("fetch_id"))
-    facts = materialize(P.page_facts(t.pdf_pages, fetch_ids), "batch-page-facts", scratch)
+    if page_facts is None:
+        own = P.page_facts(t.pdf_pages, fetch_ids)
+    else:
+        own = page_facts.join(fetch_ids.distinct(), "fetch_id", "left_semi")
+    facts = materialize(own, "batch-page-facts", scratch)
     contacts = C.document_contacts(items, facts).join(items.select("entry_id", PARTITION), "entry_id", "inner")
     outcomes = O.with_email_counts(items, facts).select(*O.OUTCOME_COLUMNS, PARTITION)
     return contacts, outcomes
@@ -109,8 +137,12 @@ def run_batch_increment(
     contacts_path: str,
     outcomes_path: str,
     needle: str = DEFAULT_NEEDLE,
+    facts_path: str | None = None,
 ) -> None:
-    """Process the sheet lines with start <= added_at < end and merge them into the standing tables."""
+    """Process the sheet lines with start <= added_at < end and merge them into the standing tables.
+
+    With ``facts_path``, page facts are kept in a standing table too, so each page is searched only once.
+    """
     cond = F.lit(True)
     if start is not None:
         cond = cond & (F.col("added_at") >= F.lit(start))
@@ -118,7 +150,8 @@ def run_batch_increment(
         cond = cond & (F.col("added_at") < F.lit(end))
     lines = t.doi_list.where(cond).select("entry_id", utc_date(F.col("added_at")).alias(PARTITION))
     with Scratch(spark) as scratch:
-        contacts, outcomes = process_lines(t, lines, needle, scratch)
+        facts = standing_page_facts(spark, t.pdf_pages, facts_path) if facts_path else None
+        contacts, outcomes = process_lines(t, lines, needle, scratch, facts)
         merge_into(spark, outcomes, lines, outcomes_path, scratch)
         merge_into(spark, contacts, lines, contacts_path, scratch)
 
@@ -140,7 +173,8 @@ def incremental_contacts_merge(spark: SparkSession, data_dir: str, cuts: list[da
     t = Tables.read(spark, data_dir)
     cuts = sheet_thirds(t.doi_list) if cuts is None else cuts
     contacts_path, outcomes_path = scratch_path(spark, "standing-contacts"), scratch_path(spark, "standing-outcomes")
+    facts_path = scratch_path(spark, "standing-page-facts")
     bounds = batch_bounds(cuts)
     for start, end in bounds + bounds[-1:]:
-        run_batch_increment(spark, t, start, end, contacts_path, outcomes_path)
+        run_batch_increment(spark, t, start, end, contacts_path, outcomes_path, facts_path=facts_path)
     return standing_table(spark, contacts_path, C.CONTACTS)

@@ -321,3 +321,18 @@ def test_bodies_that_are_one_json_object(spark):
     got = {r.body: (r.ok, r.url) for r in parsed.select("body", F.coalesce(is_object(F.col("v")), F.lit(False)).alias("ok"), F.try_variant_get("v", "$.best_oa_location.url", "string").alias("url")).collect()}
     assert {b for b, (ok, _) in got.items() if ok} == set(good)
     assert got[good[3]][1] == "b"
+
+
+def test_standing_page_facts_grow_by_new_pages_only(spark, tmp_path):
+    from mailtrail.operators.pages import page_facts
+    from mailtrail.plans.incremental import standing_page_facts
+    from mailtrail.sources import PDF_PAGES, read_table
+
+    pages = read_table(spark, f"{scale_dir('odd')}/pdf_pages.parquet", PDF_PAGES)
+    path, page = str(tmp_path / "facts"), ["fetch_id", "page_no"]
+    early = pages.where(F.pmod(F.xxhash64(*page), F.lit(3)) > 0)  # the others come late
+    first = standing_page_facts(spark, early, path).count()
+    for _ in range(2):
+        both = standing_page_facts(spark, pages, path)
+        assert sorted(map(str, both.collect())) == sorted(map(str, page_facts(pages).collect()))
+    assert first == early.select(*page).distinct().count() < both.count()
