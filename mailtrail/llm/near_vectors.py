@@ -7,16 +7,21 @@ random rotation. Its error is at most ``sqrt(1 - f^2) / f * sqrt(1 - cos^2)``, s
 the threshold only when its estimate plus that bound does. Only such pairs are computed exactly;
 the bound always holds, so codes alone never lose a link.
 
-Vectors meet in cells instead of in all pairs: each vector joins the ``CELLS_EACH`` best cells out
-of ``PIVOTS`` x ``PIVOTS``, by its inner products with two sets of random directions. Two vectors at
-cosine 0.9 share a cell with probability 0.998, closer ones more surely; this does not depend on
-the data. A pair is counted in the smallest cell that it shares. Cells of more than ``BLOCK``
+Vectors meet in cells instead of in all pairs: each vector joins its best cells, by its inner
+products with two sets of random directions, a cell for each pair of directions. The number of
+cells grows with the table, so that a cell of a table without crowds holds about 256 vectors at any
+size and the pairs compared grow little faster than the table. Each vector then joins a few more
+cells (``_grid``), so that two vectors at cosine 0.9 share one with probability 0.998 at every size,
+closer ones more surely; this does not depend on the data. A pair is counted in the smallest cell
+that it shares. Cells of more than ``BLOCK``
 vectors are dealt into blocks, and every pair of blocks is one task, so a crowded cell costs time
 but no task grows with it. Exact copies are gathered first and count through one of them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,19 +33,31 @@ from mailtrail.session import ship_package_to_workers
 
 ship_package_to_workers()
 
+#: Directions in each set and cells of each vector for tables of up to ``SMALL`` rows.
 PIVOTS = 64
 CELLS_EACH = 16
+SMALL = 65536
 BLOCK = 1024
 SEED = 20260105
 
 
-def _directions(dim: int):
-    """The rotation and the two pivot sets for vectors of ``dim`` components."""
+def _grid(rows: int) -> tuple[int, int]:
+    """Directions in each set and cells of each vector for a table of ``rows`` vectors.
+
+    With d times as many directions, a vector needs the cube root of d times as many cells for near
+    vectors to meet as surely as before. The exponents follow from that and from cells of one size.
+    """
+    growth = max(1.0, rows / SMALL)
+    return round(PIVOTS * growth**0.6), math.ceil(CELLS_EACH * growth**0.2)
+
+
+def _directions(dim: int, count: int = PIVOTS):
+    """The rotation and the two sets of ``count`` directions for vectors of ``dim`` components."""
     import numpy as np
 
     rng = np.random.default_rng([SEED, dim])
     rotation, _ = np.linalg.qr(rng.standard_normal((dim, dim)))
-    pivots = rng.standard_normal((2, PIVOTS, dim))
+    pivots = rng.standard_normal((2, count, dim))
     return rotation, pivots / np.linalg.norm(pivots, axis=2, keepdims=True)
 
 
@@ -51,44 +68,55 @@ def _unit(vectors):
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _best_cells(unit, pivots):
-    """For each vector, its best cells in ascending order (int16)."""
+def _best_cells(unit, pivots, each):
+    """For each vector, its ``each`` best cells in ascending order."""
     import numpy as np
 
-    near = 8  # the sixteen best sums lie among the eight best of either set
-    first, second = unit @ pivots[0].T, unit @ pivots[1].T
-    i, j = np.argsort(-first, axis=1)[:, :near], np.argsort(-second, axis=1)[:, :near]
-    total = np.take_along_axis(first, i, 1)[:, :, None] + np.take_along_axis(second, j, 1)[:, None, :]
-    cells = (i[:, :, None] * PIVOTS + j[:, None, :]).reshape(len(unit), -1)
-    best = np.argsort(-total.reshape(len(unit), -1), axis=1)[:, :CELLS_EACH]
-    return np.sort(np.take_along_axis(cells, best, 1), axis=1).astype("i2")
+    count, near = pivots.shape[1], each // 2  # the best sums lie among the best half as many of either set
+    out = np.empty((len(unit), each), "i4")
+    step = max(1, (1 << 21) // (count + near * near))
+    for at in range(0, len(unit), step):
+        some = unit[at : at + step]
+        first, second = some @ pivots[0].T, some @ pivots[1].T
+        i, j = np.argpartition(-first, near - 1, axis=1)[:, :near], np.argpartition(-second, near - 1, axis=1)[:, :near]
+        total = np.take_along_axis(first, i, 1)[:, :, None] + np.take_along_axis(second, j, 1)[:, None, :]
+        cells = (i[:, :, None] * count + j[:, None, :]).reshape(len(some), -1)
+        best = np.argpartition(-total.reshape(len(some), -1), each - 1, axis=1)[:, :each]
+        out[at : at + step] = np.sort(np.take_along_axis(cells, best, 1), axis=1)
+    return out
 
 
-def _sketch(batches):
-    """Add each vector's dimension, cells, sign code and correction factor."""
-    import numpy as np
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    known = {}
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        lengths = pc.list_value_length(table["embedding"])
-        for dim in pc.unique(lengths).to_pylist():
-            part = table.filter(pc.equal(lengths, dim)).combine_chunks()
-            rotation, pivots = known.setdefault(dim, _directions(dim))
-            unit = _unit(matrix(part["embedding"].combine_chunks()))
-            turned = unit @ rotation
-            out = {
-                "rep": part["rep"],
-                "copies": part["copies"],
-                "embedding": part["embedding"],
-                "dim": pa.array(np.full(len(unit), dim, "i4")),
-                "cells": pa.array(list(_best_cells(unit, pivots).astype("i4"))),
-                "code": pa.array([x.tobytes() for x in np.packbits(turned >= 0, axis=1)], pa.binary()),
-                "factor": pa.array(np.abs(turned).sum(axis=1) / np.sqrt(dim)),
-            }
-            yield from pa.table(out).to_batches()
+def _sketch_in(count, each):
+    """The step that adds each vector's dimension, cells, sign code and correction factor."""
+
+    def sketch(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        known = {}
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            lengths = pc.list_value_length(table["embedding"])
+            for dim in pc.unique(lengths).to_pylist():
+                part = table.filter(pc.equal(lengths, dim)).combine_chunks()
+                if dim not in known:
+                    known[dim] = _directions(dim, count)
+                rotation, pivots = known[dim]
+                unit = _unit(matrix(part["embedding"].combine_chunks()))
+                turned = unit @ rotation
+                out = {
+                    "rep": part["rep"],
+                    "copies": part["copies"],
+                    "embedding": part["embedding"],
+                    "dim": pa.array(np.full(len(unit), dim, "i4")),
+                    "cells": pa.array(list(_best_cells(unit, pivots, each))),
+                    "code": pa.array([x.tobytes() for x in np.packbits(turned >= 0, axis=1)], pa.binary()),
+                    "factor": pa.array(np.abs(turned).sum(axis=1) / np.sqrt(dim)),
+                }
+                yield from pa.table(out).to_batches()
+
+    return sketch
 
 
 def _local_roots(n, i, j):
@@ -118,7 +146,8 @@ def _links_in(threshold):
         rep, copies = table["rep"].to_numpy(), table["copies"].to_numpy()
         block, factor = table["block"].to_numpy(), table["factor"].to_numpy()
         unit = _unit(matrix(table["embedding"].combine_chunks()))
-        cells = matrix(table["cells"].combine_chunks(), "i2")
+        cells = matrix(table["cells"].combine_chunks(), "i4")
+        step = max(1, (1 << 23) // cells.shape[1] ** 2)
         code = np.frombuffer(b"".join(table["code"].to_pylist()), "u1").reshape(len(rep), -1)
         signs = (np.unpackbits(code, axis=1, count=dim).astype("f4") * 2 - 1) / np.sqrt(dim)
         turned = (unit @ _directions(dim)[0]).astype("f4")
@@ -133,12 +162,12 @@ def _links_in(threshold):
             i, j = some[i], columns[j]
             if left == right:
                 i, j = i[i < j], j[i < j]
-            for k in range(0, len(i), 1 << 15):
-                a, b = i[k : k + (1 << 15)], j[k : k + (1 << 15)]
+            for k in range(0, len(i), step):
+                a, b = i[k : k + step], j[k : k + step]
                 near = np.einsum("nd,nd->n", unit[a], unit[b]) >= threshold
                 a, b = a[near], b[near]
                 shared = cells[a][:, :, None] == cells[b][:, None, :]
-                here = np.where(shared.any(axis=2), cells[a], np.iinfo("i2").max).min(axis=1) == cell
+                here = np.where(shared.any(axis=2), cells[a], np.iinfo("i4").max).min(axis=1) == cell
                 a, b = a[here], b[here]
                 links += np.bincount(a, copies[b], len(rep)).astype("i8") + np.bincount(b, copies[a], len(rep)).astype("i8")
                 pairs.append(np.stack([a, b]))
@@ -165,7 +194,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
     )
     item = distinct.schema["embedding"].dataType.simpleString()
     schema = f"rep long, copies long, embedding {item}, dim int, cells array<int>, code binary, factor double"
-    sketches = distinct.where("rep is not null").select("rep", "copies", "embedding").mapInArrow(_sketch, schema)
+    sketches = distinct.where("rep is not null").select("rep", "copies", "embedding").mapInArrow(_sketch_in(*_grid(rows.count())), schema)
     sketches = stored(sketches, "vector-sketches")
 
     placed = sketches.select("*", F.explode("cells").alias("cell"))

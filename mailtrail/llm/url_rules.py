@@ -65,8 +65,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     judged = best.select("url", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("verdict"))
     rows = pages.drop("host", "path", "rule", "verdict")
     own = [F.col(f"p.{c}") for c in rows.columns]
+    # Rows that no rule can fit, null urls among them, get keys that spread them over the join's tasks.
+    key = F.when(F.col("url").contains("://"), F.col("url")).otherwise(F.spark_partition_id().cast("string"))
     return (
-        rows.alias("p")
-        .join(judged.alias("j"), F.col("p.url") == F.col("j.url"), "left")
+        rows.select(F.struct("*").alias("p"), key.alias("key"))
+        .join(judged.alias("j"), F.col("key") == F.col("j.url"), "left")
         .select(*own, host_of("p.url").alias("host"), path_of("p.url").alias("path"), "j.rule", F.coalesce("j.verdict", F.lit(default)).alias("verdict"))
     )

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mailtrail.llm import near_copies, queries
+from mailtrail.llm import near_copies, near_vectors, queries
 from mailtrail.llm.bpe import Codec, decode, encode, read_vocabulary
 from mailtrail.llm.language import identify_language, learn_languages
 from mailtrail.llm.mixing import BLOCK_WORDS, _permuted, mix_sources, mixed_texts, words_taken
@@ -250,6 +250,25 @@ def test_vector_links_equal_brute_force(spark):
     assert near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("rows", [1000, 1_000_000, 100_000_000])
+def test_near_vectors_meet_in_cells_of_every_size(rows):
+    count, each = near_vectors._grid(rows)
+    a, b = unit(np.random.default_rng(2).standard_normal((2, 3000, 48)))
+    b = 0.9 * a + np.sqrt(1 - 0.81) * unit(b - (a * b).sum(axis=1, keepdims=True) * a)
+    pivots = near_vectors._directions(48, count)[1]
+    x, y = near_vectors._best_cells(a, pivots, each), near_vectors._best_cells(b, pivots, each)
+    assert np.mean([len(np.intersect1d(i, j)) > 0 for i, j in zip(x, y, strict=True)]) >= 0.993
+    assert rows * each / count**2 < 300
+
+
+def test_finer_cells_find_the_same_links(spark, monkeypatch):
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vector_rows())], "vec_id long, embedding array<float>")
+    coarse = near_duplicate_vectors(df).agg(F.sum("n_links")).first()[0]
+    monkeypatch.setattr(near_vectors, "SMALL", 100)
+    fine = near_duplicate_vectors(df).agg(F.sum("n_links")).first()[0]
+    assert fine == pytest.approx(coarse, rel=0.002)
+
+
 def test_neighbours_recall(spark):
     values = vector_rows().astype("f8")
     values[7] *= 1000
