@@ -9,7 +9,7 @@ the bound always holds, so codes alone never lose a link.
 
 Vectors meet in cells instead of in all pairs: each vector joins its best cells, by its inner
 products with two sets of random directions, a cell for each pair of directions. The number of
-cells grows with the table, so that a cell of a table without crowds holds about 256 vectors at any
+cells grows with the table, so that a cell of a table without crowds holds at most about ``BLOCK`` vectors at any
 size and the pairs compared grow little faster than the table. Each vector then joins a few more
 cells (``_grid``), so that two vectors at cosine 0.9 share one with probability 0.998 at every size,
 closer ones more surely; this does not depend on the data. A pair is counted in the smallest cell
@@ -36,7 +36,7 @@ ship_package_to_workers()
 #: Directions in each set and cells of each vector for tables of up to ``SMALL`` rows.
 PIVOTS = 64
 CELLS_EACH = 16
-SMALL = 65536
+SMALL = 262144
 BLOCK = 1024
 SEED = 20260105
 
@@ -138,6 +138,8 @@ def _local_roots(n, i, j):
 def _links_in(threshold):
     """The task for one pair of blocks of one cell: links and group of each vector that has any."""
 
+    rotations = {}
+
     def task(key, table):
         import numpy as np
         import pyarrow as pa
@@ -150,7 +152,9 @@ def _links_in(threshold):
         step = max(1, (1 << 23) // cells.shape[1] ** 2)
         code = np.frombuffer(b"".join(table["code"].to_pylist()), "u1").reshape(len(rep), -1)
         signs = (np.unpackbits(code, axis=1, count=dim).astype("f4") * 2 - 1) / np.sqrt(dim)
-        turned = (unit @ _directions(dim)[0]).astype("f4")
+        if dim not in rotations:
+            rotations[dim] = _directions(dim)[0]
+        turned = (unit @ rotations[dim]).astype("f4")
         error = np.sqrt(np.maximum(0, 1 - factor**2)) / factor * np.sqrt(1 - threshold**2)
         rows, columns = np.flatnonzero(block == left), np.flatnonzero(block == right)
         links = np.zeros(len(rep), "i8")

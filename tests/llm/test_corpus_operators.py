@@ -258,7 +258,7 @@ def test_near_vectors_meet_in_cells_of_every_size(rows):
     pivots = near_vectors._directions(48, count)[1]
     x, y = near_vectors._best_cells(a, pivots, each), near_vectors._best_cells(b, pivots, each)
     assert np.mean([len(np.intersect1d(i, j)) > 0 for i, j in zip(x, y, strict=True)]) >= 0.993
-    assert rows * each / count**2 < 300
+    assert rows * each / count**2 < 1.05 * near_vectors.BLOCK
 
 
 def test_finer_cells_find_the_same_links(spark, monkeypatch):
