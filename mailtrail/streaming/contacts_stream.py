@@ -8,7 +8,9 @@ Guarantees:
 * append-only output, exactly once: every micro-batch has a folder of its own, which a replay after a
   restart writes anew, and the checkpoint records source offsets;
 * pages delivered twice count once: each micro-batch leaves out the contacts that earlier ones
-  wrote. The output itself is the memory, so there is no state and no limit on lateness;
+  wrote. The output itself is the memory, so there is no state and no limit on lateness. It is laid
+  out by the week of extraction, which a page keeps when it is delivered again, and a micro-batch
+  reads only the weeks of its own pages;
 * late pages count, however late.
 
 A page counts when it arrives, so a document with a failed page still gives the rows of its
@@ -17,7 +19,7 @@ other pages (unlike the batch job, which waits for the whole document).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +35,7 @@ from mailtrail.sources import FETCH_LOG, PDF_PAGES, Tables
 DEFAULT_LATENESS = "5 days"
 #: What makes a contact row: no two pages or matches share these.
 ROW_KEY = ["entry_id", "fetch_id", "page_no", "match_no"]
+SIGHTINGS = "key string, address string, first_seen timestamp"
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -91,14 +94,13 @@ def start_contact_stream(
 ) -> StreamingQuery:
     """Start the append-only contact stream into a Parquet folder."""
     pages = file_stream(spark, pages_folder, PDF_PAGES, glob)
-    rows = stream_matches(pages, _static_items(t, needle)).select(*CONTACT_COLUMNS)
+    rows = stream_matches(pages, _static_items(t, needle)).select(*CONTACT_COLUMNS, _week("extracted_at").alias("week"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(ROW_KEY)
-        if batch_id:
-            written = batch.sparkSession.read.schema(f"{CONTACTS}, batch_id long").parquet(output_path)
-            new = new.join(written.where(F.col("batch_id") < batch_id), ROW_KEY, "left_anti").select(*CONTACT_COLUMNS)
-        _batch_writer(output_path)(new, batch_id)
+        new = batch.dropDuplicates(ROW_KEY).persist()
+        earlier = _earlier_rows(new, output_path, batch_id, CONTACTS)
+        _batch_writer(output_path, "week")(new.join(earlier, ROW_KEY, "left_anti"), batch_id)
+        new.unpersist()
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -114,10 +116,27 @@ def contact_extraction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CONTACTS).parquet(out).select(*CONTACT_COLUMNS)
 
 
-def _batch_writer(path: str):
+def _week(time: str) -> Column:
+    """Weeks since 1970 in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(time) / (7 * 24 * 3600)).cast("int")
+
+
+def _earlier_rows(new: DataFrame, path: str, batch_id: int, schema: str, reach: int = 0) -> DataFrame:
+    """What earlier micro-batches wrote for the weeks of ``new``, and for ``reach`` weeks around each."""
+    spark = new.sparkSession
+    if not batch_id:
+        return spark.createDataFrame([], schema)
+    weeks = {r.week + d for r in new.select("week").distinct().collect() for d in range(-reach, reach + 1)}
+    written = spark.read.schema(f"{schema}, batch_id long, week int").parquet(path)
+    return written.where((F.col("batch_id") < batch_id) & F.col("week").isin(weeks)).drop("batch_id", "week")
+
+
+def _batch_writer(path: str, *parts: str):
     def write(df: DataFrame, batch_id: int) -> None:
+        # Few files for each part, however many tasks hold its rows; a large part is still split.
+        rows = df.hint("rebalance", *parts) if parts else df
         # Overwriting the batch's own folder makes a replayed batch idempotent.
-        df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        rows.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/batch_id={batch_id}")
 
     return write
 
@@ -131,17 +150,25 @@ def start_first_sightings(
     glob: str = "*.parquet",
     needle: str = DEFAULT_NEEDLE,
 ) -> StreamingQuery:
-    """Stream of (key, address, first_seen): the first sighting of each pair within each micro-batch.
+    """Stream of (key, address, first_seen): each pair once, when its first page comes.
 
-    The minimum over a pair's rows is its first sighting (see ``first_sightings``), so nothing has to
-    be remembered between batches, and pages count however late or often they come.
+    A micro-batch leaves out the pairs that earlier ones wrote. It looks for them in the weeks next to
+    its own pages only, since the pages of a document are extracted together, so what it has to read
+    does not grow with the age of the stream. A pair is written again only when a late page is from
+    before its first sighting, with the earlier time, or when its pages lie over a week apart. No page
+    is dropped for being late, and ``first_sightings`` settles both cases by the smallest time.
     """
     pages = file_stream(spark, pages_folder, PDF_PAGES, glob)
     m = stream_matches(pages, _static_items(t, needle)).select("key", F.lower(F.col("email")).alias("address"), "extracted_at")
-    save = _batch_writer(output_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        save(batch.groupBy("key", "address").agg(F.min("extracted_at").alias("first_seen")), batch_id)
+        new = batch.groupBy("key", "address").agg(F.min("extracted_at").alias("first_seen"))
+        new = new.withColumn("week", _week("first_seen")).persist()
+        earlier = _earlier_rows(new, output_path, batch_id, SIGHTINGS, reach=1)
+        known = earlier.groupBy("key", "address").agg(F.min("first_seen").alias("known"))
+        news = new.join(known, ["key", "address"], "left").where("known is null or first_seen < known").drop("known")
+        _batch_writer(output_path, "week")(news, batch_id)
+        new.unpersist()
 
     return (
         m.writeStream.option("checkpointLocation", checkpoint_path)
@@ -152,8 +179,8 @@ def start_first_sightings(
 
 
 def first_sightings(spark: SparkSession, output_path: str) -> DataFrame:
-    """key, address, first_seen from the update stream's batches."""
-    return spark.read.parquet(output_path).groupBy("key", "address").agg(F.min("first_seen").alias("first_seen"))
+    """key, address, first_seen from the stream's output, the earliest time where a late page gave a new one."""
+    return spark.read.schema(SIGHTINGS).parquet(output_path).groupBy("key", "address").agg(F.min("first_seen").alias("first_seen"))
 
 
 def stream_dedup_contacts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -372,6 +373,16 @@ def test_first_sightings_survive_a_restart(spark):
     want = duck_rows(duck(folder), STREAM_DEDUP_CONTACTS_SQL)
     assert 0 < first < len(got)
     assert got == want
+    # The written folder itself repeats a pair only for an earlier page that came late, or one of over a week later.
+    times = defaultdict(list)
+    for r in spark.read.parquet(out).orderBy("batch_id").collect():
+        times[r.key, r.address].append(r.first_seen)
+    assert all(b < a or b - a > timedelta(weeks=1) for seen in times.values() for a, b in zip(seen, seen[1:]))
+    # The same pages once more: nothing is written.
+    rows = spark.read.parquet(out).count()
+    pq.write_table(pq.read_table(os.path.join(folder, "pdf_pages.parquet")), os.path.join(src, "again.parquet"))
+    start_first_sightings(spark, t, src, out, ckpt).awaitTermination()
+    assert spark.read.parquet(out).count() == rows
 
 
 def test_location_candidates_read_only_string_links(spark):
