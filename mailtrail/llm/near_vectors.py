@@ -9,8 +9,9 @@ the bound always holds, so codes alone never lose a link.
 
 Vectors meet in cells instead of in all pairs: each vector joins its best cells, by its inner
 products with two sets of random directions, a cell for each pair of directions. The number of
-cells grows with the table, so that a cell of a table without crowds holds at most about ``BLOCK`` vectors at any
-size and the pairs compared grow little faster than the table. Each vector then joins a few more
+cells grows with the table, so that a cell of a table without crowds holds about ``BLOCK`` vectors on average
+at any size. Cells are uneven, so the pairs compared grow with about the power 1.35 of the table,
+not with its square. Each vector then joins a few more
 cells (``_grid``), so that two vectors at cosine 0.9 share one with probability 0.998 at every size,
 closer ones more surely; this does not depend on the data. A pair is counted in the smallest cell
 that it shares. Cells of more than ``BLOCK``
