@@ -39,13 +39,22 @@ SIGHTINGS = "key string, address string, first_seen timestamp"
 
 
 def file_stream(spark: SparkSession, folder: str, schema, glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``folder``, reading the files whose names match ``glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """A Parquet file stream over ``folder``, reading the files whose names match ``glob``.
+
+    ``folder`` may also be a single file. The recursive lookup allows that: without it the stream takes its
+    path as the root of a partitioned table, which has to be a folder.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def _table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: one file, or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def pdf_items(t: Tables, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """entry_id, key, fetch_id, origin of lines whose deciding fetch is a PDF response.
 
@@ -111,7 +120,7 @@ def contact_extraction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the contact stream over the folder's page table until caught up; return the sink's rows."""
     t = Tables.read(spark, data_dir)
     out, ckpt = scratch_path(spark, "stream-contacts"), scratch_path(spark, "stream-contacts-ckpt")
-    q = start_contact_stream(spark, t, data_dir, out, ckpt, glob="pdf_pages.parquet")
+    q = start_contact_stream(spark, t, _table_path(data_dir, "pdf_pages"), out, ckpt, glob="*")
     q.awaitTermination()
     return spark.read.schema(CONTACTS).parquet(out).select(*CONTACT_COLUMNS)
 
