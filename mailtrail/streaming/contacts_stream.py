@@ -195,7 +195,7 @@ def first_sightings(spark: SparkSession, output_path: str) -> DataFrame:
 def stream_dedup_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables.read(spark, data_dir)
     out, ckpt = scratch_path(spark, "first-seen"), scratch_path(spark, "first-seen-ckpt")
-    start_first_sightings(spark, t, data_dir, out, ckpt, glob="pdf_pages.parquet").awaitTermination()
+    start_first_sightings(spark, t, _table_path(data_dir, "pdf_pages"), out, ckpt, glob="*").awaitTermination()
     return first_sightings(spark, out)
 
 

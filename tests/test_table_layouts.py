@@ -32,3 +32,8 @@ def folder(spark, tmp_path_factory):
 def test_contact_stream_reads_part_files(spark, folder):
     got = {(r.page_no, r.match_no, r.email) for r in ST.contact_extraction_stream(spark, folder).collect()}
     assert got == {(1, 1, "a@x.example"), (2, 1, "A@x.example"), (2, 2, "b@x.example")}
+
+
+def test_first_sightings_read_part_files(spark, folder):
+    got = sorted(tuple(r) for r in ST.stream_dedup_contacts(spark, folder).collect())
+    assert got == [("10.1000/a", "a@x.example", T0), ("10.1000/a", "b@x.example", T0)]
