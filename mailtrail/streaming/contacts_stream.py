@@ -233,7 +233,7 @@ def hourly_fetch_counts(spark: SparkSession, output_path: str) -> DataFrame:
 
 def windowed_fetch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "hourly-fetches"), scratch_path(spark, "hourly-fetches-ckpt")
-    start_hourly_fetch_counts(spark, data_dir, out, ckpt, glob="fetch_log.parquet").awaitTermination()
+    start_hourly_fetch_counts(spark, _table_path(data_dir, "fetch_log"), out, ckpt, glob="*").awaitTermination()
     return hourly_fetch_counts(spark, out)
 
 

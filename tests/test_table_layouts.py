@@ -37,3 +37,7 @@ def test_contact_stream_reads_part_files(spark, folder):
 def test_first_sightings_read_part_files(spark, folder):
     got = sorted(tuple(r) for r in ST.stream_dedup_contacts(spark, folder).collect())
     assert got == [("10.1000/a", "a@x.example", T0), ("10.1000/a", "b@x.example", T0)]
+
+
+def test_hourly_counts_read_part_files(spark, folder):
+    assert [tuple(r) for r in ST.windowed_fetch_counts(spark, folder).collect()] == [(T0, "pdf", 2)]
