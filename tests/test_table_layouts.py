@@ -1,11 +1,13 @@
-"""Tables stored as several part files. All rows are made up for the tests."""
+"""Tables stored as several part files, and documents with very many pages. All rows are made up for the tests."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from mailtrail.operators.pages import document_pages
 from mailtrail.sources.tables import DOI_LIST, FETCH_LOG, LANDING_PAGES, OA_METADATA, PDF_PAGES
 from mailtrail.streaming import contacts_stream as ST
 
@@ -41,3 +43,25 @@ def test_first_sightings_read_part_files(spark, folder):
 
 def test_hourly_counts_read_part_files(spark, folder):
     assert [tuple(r) for r in ST.windowed_fetch_counts(spark, folder).collect()] == [(T0, "pdf", 2)]
+
+
+def test_pages_of_a_long_document_are_spread(spark):
+    n = 20000
+    pages = spark.range(n).select(
+        F.lit(1).cast("long").alias("fetch_id"), F.col("id").cast("int").alias("page_no"), F.lit("t").alias("text"),
+        F.lit(None).cast("string").alias("error"), F.lit(T0).alias("extracted_at"),
+    )
+    pages = pages.union(pages.where("page_no < 100")).union(spark.createDataFrame([(2, None, None, "e", T0)], PDF_PAGES))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = document_pages(pages).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert [tuple(r)[:5] for r in rows if r.fetch_id == 2] == [(2, None, "", True, 1)]
+    long = [r for r in rows if r.fetch_id == 1]
+    assert sorted(r.page_no for r in long) == list(range(n)) and {r.n_pages for r in long} == {n}
+    assert max(sum(r.task == t for r in long) for t in {r.task for r in long}) < n / 2
