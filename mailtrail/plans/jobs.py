@@ -183,13 +183,13 @@ def capped_frames(t: Tables, lines: DataFrame, needle: str = ME.DEFAULT_NEEDLE)
     A line's decision depends only on its key's lookups, the fetches of its key and the pages of
     its deciding fetch. So the sheet, lookups, fetches and landing pages are cut to the capped
     lines' keys, and the pages to their deciding fetches, before anything is parsed, decided or
-    matched. Keys and deciding fetches number at most n (the cap), so Spark can broadcast those semi-joins
-    them and each input is filtered where it is scanned. The page-failure cut uses every fetch of
-    those keys, which has no such bound, so it is left to AQE; it reads only the narrow
-    (fetch_id, page_no, error) columns.
+    matched. Keys and deciding fetches number at most n (the cap), so they are broadcast and each input
+    is filtered where it is scanned: no page text, metadata body or markup is exchanged, however many
+    pages one document has. The page-failure cut uses every fetch of those keys, which has no such
+    bound, so it is left to AQE; it reads only the narrow (fetch_id, page_no, error) columns.
     """
     sheet = _only_lines(t.doi_list, lines)
-    keys = S.sheet_keys(sheet).where(F.col("key").isNotNull()).select(F.col("key").alias("doi")).distinct()
+    keys = F.broadcast(S.sheet_keys(sheet).where(F.col("key").isNotNull()).select(F.col("key").alias("doi")).distinct())
     meta = t.oa_metadata.join(keys, "doi", "left_semi")
     fetches = t.fetch_log.join(keys, "doi", "left_semi")
     landing = t.landing_pages.join(keys, "doi", "left_semi")
@@ -198,7 +198,7 @@ def capped_frames(t: Tables, lines: DataFrame, needle: str = ME.DEFAULT_NEEDLE)
     cut = Tables(sheet, meta, fetches, failures, landing)
     items = O.decide_items(sheet, meta, fetches, failures, needle)
     deciding = items.where(F.col("deciding_fetch_id").isNotNull()).select(F.col("deciding_fetch_id").alias("fetch_id"))
-    facts = P.page_facts(t.pdf_pages.join(deciding, "fetch_id", "left_semi"))
+    facts = P.page_facts(t.pdf_pages.join(F.broadcast(deciding), "fetch_id", "left_semi"))
     return CappedFrames(cut, items, facts)
 
 

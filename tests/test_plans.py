@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import pytest
 
+from mailtrail.plans import jobs as J
 from mailtrail.plans import reports as R
+from mailtrail.sources import Tables
 from tests.conftest import scale_dir
 
 WIDE = {"text", "html", "body"}
@@ -137,3 +139,16 @@ def test_the_pattern_runs_once_per_text(spark, name):
     """One evaluation of the address pattern in the plan: no inferred filter repeats it."""
     plan = getattr(R, name)(spark, scale_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize("job", ["resolved_cap_run"])
+def test_capped_runs_filter_page_texts_where_they_are_scanned(spark, job):
+    """Even when Spark expects no table to be small, page texts are cut to the run's documents without a shuffle."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        result = getattr(J, job)(Tables.read(spark, scale_dir("sf0.01")))
+        found = [shuffled_wide_columns(df) for df in (result if isinstance(result, tuple) else [result])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not any("text" in wide for exchanges in found for _, wide in exchanges), found
