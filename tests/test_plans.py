@@ -141,7 +141,7 @@ def test_the_pattern_runs_once_per_text(spark, name):
     assert plan.count("regexp_extract_all") == 1
 
 
-@pytest.mark.parametrize("job", ["resolved_cap_run", "sequential_capped_run"])
+@pytest.mark.parametrize("job", ["resolved_cap_run", "sequential_capped_run", "shuffled_capped_run"])
 def test_capped_runs_filter_page_texts_where_they_are_scanned(spark, job):
     """Even when Spark expects no table to be small, page texts are cut to the run's documents without a shuffle."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
